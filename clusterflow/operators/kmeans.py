@@ -7,9 +7,9 @@ moves all groups that have not converged yet:
 1. the centroids of each group are packed into one small row (k vectors) and broadcast
    after a size check, so assigning points is a map-side hash join with no shuffle of the
    points;
-2. members are summed per (group, cluster, coordinate) with partial aggregation, so each
-   task ships at most k·d partial sums per group whatever the group's size;
-3. the new centroids, their shifts and the convergence flags (a few rows per group) are
+2. members are summed per (group, cluster) in one aggregation with map-side partial sums,
+   so each task ships at most k rows per group whatever the group's size;
+3. the new centroids, their shifts and the convergence flags (one row per group) are
    written to the job's folder below ``spark.checkpoint.dir`` and read back. The plan of the
    next round therefore starts from a small table instead of the whole history, a lost
    executor never replays rounds, and a stopped fit resumes from its last round on disk.
@@ -67,15 +67,44 @@ def assign(
     )
 
 
-def member_means(assigned: DataFrame, group_cols: list[str]) -> DataFrame:
-    """``(<group>, cluster, size, mean)``: member count and coordinate-wise mean per cluster."""
-    keys = [*group_cols, "cluster"]
+# Widths up to this are summed as one aggregate column per coordinate; wider vectors are
+# exploded into (coordinate, value) rows first.
+UNROLL_WIDTH_LIMIT = 256
+
+
+def max_width(points: DataFrame) -> int:
+    """Largest vector width in ``points`` (one small aggregate job)."""
+    return int(points.agg(F.max(F.size("features"))).first()[0] or 0)
+
+
+def member_sums(assigned: DataFrame, keys: list[str], width: int | None = None) -> DataFrame:
+    """``(<keys>, size, sums)``: member count and coordinate-wise sum of ``features`` per key.
+
+    One aggregation with map-side partial sums, so each task sends at most one row per key.
+    Vectors of one key must share a width.
+    """
+    if width is None:
+        width = max_width(assigned)
+    if width <= UNROLL_WIDTH_LIMIT:
+        parts = [F.sum(F.try_element_at("features", F.lit(i + 1))).alias(f"_s{i}") for i in range(width)]
+        agg = assigned.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("size"), F.max(F.size("features")).alias("_w"), *parts
+        )
+        sums = F.slice(F.array(*[F.col(f"_s{i}") for i in range(width)]), 1, F.col("_w")) if width else F.array()
+        return agg.select(*keys, "size", sums.cast("array<double>").alias("sums"))
     cells = assigned.select(*keys, F.posexplode("features").alias("dim", "value"))
-    sums = cells.groupBy(*keys, "dim").agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    return sums.groupBy(*keys).agg(
+    per_dim = cells.groupBy(*keys, "dim").agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    return per_dim.groupBy(*keys).agg(
         F.max("_n").alias("size"),
-        F.array_sort(F.collect_list(F.struct("dim", "_sum"))).alias("_sums"),
-    ).select(*keys, "size", F.transform("_sums", lambda s: s["_sum"] / F.col("size")).alias("mean"))
+        F.transform(F.array_sort(F.collect_list(F.struct("dim", "_sum"))), lambda c: c["_sum"]).alias("sums"),
+    )
+
+
+def member_means(assigned: DataFrame, group_cols: list[str], width: int | None = None) -> DataFrame:
+    """``(<group>, cluster, size, mean)``: member count and coordinate-wise mean per cluster."""
+    keys = [*group_cols, "cluster"]
+    sums = member_sums(assigned, keys, width)
+    return sums.select(*keys, "size", F.transform("sums", lambda v: v / F.col("size")).alias("mean"))
 
 
 def update_centroids(
@@ -138,6 +167,14 @@ class LloydResult:
 _ROUND_DIR = re.compile(r"^round=(\d+)$")
 
 
+def _done_rounds(spark, work_dir: str) -> list[int]:
+    return sorted(
+        int(m.group(1))
+        for name in list_dirs(spark, work_dir)
+        if (m := _ROUND_DIR.match(name)) and completed(spark, os.path.join(work_dir, name))
+    )
+
+
 def lloyd(
     points: DataFrame,
     seeds: DataFrame,
@@ -155,67 +192,107 @@ def lloyd(
     the first round in which every centroid moved less than ``eps``, or after ``max_iter``
     rounds. Only groups that have seeds and at least one point are fitted.
 
-    With ``work_dir`` naming a folder that holds rounds of an earlier, stopped run of the
-    same fit, the fit resumes from its last completed round.
+    The state is one row per group holding its k centroids, so a round is one aggregation
+    over the points plus work on a table with one row per group. With ``work_dir`` naming
+    the folder of an earlier, stopped run of the same fit, it resumes from the last round
+    on disk.
     """
     spark = points.sparkSession
     g = list(group_cols)
     pts = points.select(*g, "features").persist(StorageLevel.MEMORY_AND_DISK)
     work_dir = work_dir or new_work_dir(spark, "lloyd")
-    max_iter_col = F.col(max_iter) if isinstance(max_iter, str) else F.lit(int(max_iter))
-    eps_col = F.col(eps) if isinstance(eps, str) else F.lit(float(eps))
+    width = max_width(pts)
 
-    done_rounds = sorted(
-        int(m.group(1))
-        for name in list_dirs(spark, work_dir)
-        if (m := _ROUND_DIR.match(name)) and completed(spark, os.path.join(work_dir, name))
-    )
-    if done_rounds:
-        r = done_rounds[-1]
+    rounds_on_disk = _done_rounds(spark, work_dir)
+    if rounds_on_disk:
+        r = rounds_on_disk[-1]
         state = spark.read.parquet(os.path.join(work_dir, f"round={r}"))
     else:
         r = 0
+        max_iter_col = F.col(max_iter) if isinstance(max_iter, str) else F.lit(int(max_iter))
+        eps_col = F.col(eps) if isinstance(eps, str) else F.lit(float(eps))
+        params = seeds.select(*g, max_iter_col.cast("int").alias("_max_iter"), eps_col.cast("double").alias("_eps"))
+        params = params.groupBy(*g).agg(F.min("_max_iter").alias("_max_iter"), F.min("_eps").alias("_eps"))
         fitted_groups = pts.select(*g).distinct()
-        start = seeds.join(fitted_groups, g, "left_semi").select(
-            *g,
-            F.col("cluster").cast("int").alias("cluster"),
-            F.col("centroid"),
-            F.col("centroid").alias("prev_centroid"),
-            F.lit(0).alias("rounds"),
-            F.lit(False).alias("converged"),
-            max_iter_col.cast("int").alias("_max_iter"),
-            eps_col.cast("double").alias("_eps"),
+        start = (
+            pack_centroids(seeds.join(fitted_groups, g, "left_semi"), g)
+            .join(params, g)
+            .select(
+                *g,
+                F.col("_cents").alias("cents"),
+                F.col("_cents").alias("prev"),
+                F.lit(0).alias("rounds"),
+                F.lit(False).alias("converged"),
+                "_max_iter",
+                "_eps",
+            )
         )
         state = save(start, os.path.join(work_dir, "round=0"))
-    broadcast = _broadcastable(state)
+    broadcast = (
+        state.agg(F.sum(F.aggregate("cents", F.lit(0), lambda acc, c: acc + F.size(c["centroid"])))).first()[0] or 0
+    ) <= BROADCAST_CELL_LIMIT
 
-    def running(s: DataFrame) -> DataFrame:
-        return s.filter(~F.col("converged") & (F.col("rounds") < F.col("_max_iter")))
-
-    while running(state).limit(1).count() > 0:
+    running = ~F.col("converged") & (F.col("rounds") < F.col("_max_iter"))
+    while state.filter(running).limit(1).count() > 0:
         r += 1
-        active = running(state)
-        moved = update_centroids(pts, active.select(*g, "cluster", "centroid"), g, broadcast)
-        group_shift = moved.groupBy(*g).agg(F.max("shift").alias("_max_shift"))
+        active = state.filter(running)
+        packed = active.select(*g, F.col("cents").alias("_cents"))
+        if broadcast:
+            packed = F.broadcast(packed)
+        assigned = (
+            pts.join(packed, g)
+            .select(*g, "features", nearest(F.col("features"), F.col("_cents"))["cluster"].alias("cluster"))
+        )
+        sums = member_sums(assigned, [*g, "cluster"], width)
+        by_group = sums.groupBy(*g).agg(
+            F.map_from_entries(F.collect_list(F.struct("cluster", F.struct("size", "sums")))).alias("_m")
+        )
+        moved = F.transform(
+            "cents",
+            lambda c: F.struct(
+                c["cluster"].alias("cluster"),
+                F.coalesce(
+                    F.transform(
+                        F.try_element_at(F.col("_m"), c["cluster"])["sums"],
+                        lambda v: v / F.try_element_at(F.col("_m"), c["cluster"])["size"],
+                    ),
+                    c["centroid"],
+                ).alias("centroid"),
+            ),
+        )
         stepped = (
-            active.select(*g, "cluster", F.col("centroid").alias("prev_centroid"), "_max_iter", "_eps")
-            .join(moved.select(*g, "cluster", "centroid"), [*g, "cluster"])
-            .join(group_shift, g)
+            active.join(by_group, g, "left")
+            .withColumn("_new", moved)
+            .withColumn(
+                "_shift",
+                F.array_max(F.zip_with("cents", "_new", lambda a, b: dist(a["centroid"], b["centroid"]))),
+            )
             .select(
                 *g,
-                "cluster",
-                "centroid",
-                "prev_centroid",
+                F.col("_new").alias("cents"),
+                F.col("cents").alias("prev"),
                 F.lit(r).alias("rounds"),
-                (F.col("_max_shift") < F.col("_eps")).alias("converged"),
+                (F.col("_shift") < F.col("_eps")).alias("converged"),
                 "_max_iter",
                 "_eps",
             )
         )
-        finished = state.join(active.select(*g).distinct(), g, "left_anti")
-        state = save(finished.unionByName(stepped), os.path.join(work_dir, f"round={r}"))
+        state = save(state.filter(~running).unionByName(stepped), os.path.join(work_dir, f"round={r}"))
     pts.unpersist()
-    return LloydResult(state.drop("_max_iter", "_eps"), g, work_dir)
+    model = state.select(
+        *g,
+        F.explode(F.arrays_zip(F.col("cents").alias("c"), F.col("prev").alias("p"))).alias("_z"),
+        "rounds",
+        "converged",
+    ).select(
+        *g,
+        F.col("_z.c.cluster").alias("cluster"),
+        F.col("_z.c.centroid").alias("centroid"),
+        F.col("_z.p.centroid").alias("prev_centroid"),
+        "rounds",
+        "converged",
+    )
+    return LloydResult(model, g, work_dir)
 
 
 def fit_report(points: DataFrame, result: LloydResult) -> DataFrame:
