@@ -60,7 +60,7 @@ def canonical(features: Column) -> Column:
 
 def fmt4(x: Column) -> Column:
     """A number with exactly four decimals, no thousands separator, '-' for negatives."""
-    return F.format_number(x, "0.0000")
+    return F.call_function("format_number", x, F.lit("0.0000"))
 
 
 def fmt4_line(features: Column) -> Column:
