@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..runtime import table
+from ..runtime import materialize, table
 from ..sources import point_files as pf
 from ..sources import run_requests as rr
 
@@ -19,8 +19,8 @@ def _files(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def file_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(file_id, id, features)`` of every accepted points file."""
-    return pf.file_points(*_files(spark, base_dir))
+    """``(file_id, id, features)`` of every accepted points file, computed once per job."""
+    return materialize(pf.file_points(*_files(spark, base_dir)))
 
 
 def points_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

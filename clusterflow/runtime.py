@@ -58,6 +58,16 @@ def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that a job reads many times, so that their whole plan is
+    not rerun by every action and a lost executor does not replay it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
