@@ -201,3 +201,23 @@ def gram_partials(batches):
             d = gram.shape[0]
             ii, jj = np.divmod(np.arange(d * d, dtype=np.int64), d)
             yield _cells(int(key), ii, jj, gram.reshape(-1))
+
+
+def row_label_distance_sums(batches):
+    """As ``label_distance_sums`` for rectangular tiles (rows ``i`` against all points ``j``):
+    emits only the row side."""
+    for g, _, ids_i, x_i, _, ids_j, x_j, a_j in _tiles(batches):
+        dist = np.sqrt(sq_distances(x_i, x_j))
+        lj = a_j[:, 0].astype(np.int64)
+        labels = np.unique(lj)
+        sums = np.stack([dist[:, lj == lab].sum(axis=1) for lab in labels], axis=1)
+        n, k = sums.shape
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.full(n * k, g, dtype=np.int64)),
+                pa.array(np.repeat(ids_i, k)),
+                pa.array(np.tile(labels, n)),
+                pa.array(sums.reshape(-1)),
+            ],
+            names=["g", "id", "label", "dist_sum"],
+        )

@@ -94,6 +94,33 @@ def tiles(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     )
 
 
+def rect_tiles(rows: DataFrame, cols: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Tiles pairing every block of ``rows`` with every block of ``cols`` in the same group.
+
+    Used when only some points (``rows``) need their distances to all points (``cols``);
+    work is linear in the size of ``cols``.
+    """
+    blocks_i, counts_i = point_blocks(rows, block_rows)
+    blocks_j, counts_j = point_blocks(cols, block_rows)
+    pairs = counts_i.select("g", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bi")).join(
+        counts_j.select("g", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bj")), "g"
+    )
+    spark = rows.sparkSession
+    n_tiles = counts_i.join(counts_j.select("g", F.col("nb").alias("nbj")), "g").agg(
+        F.sum(F.col("nb") * F.col("nbj"))
+    ).first()[0] or 0
+    parts = max(1, min(int(n_tiles), MAX_TILE_PARTITIONS, 4 * spark.sparkContext.defaultParallelism))
+    side_i = blocks_i.select(
+        "g", F.col("b").alias("bi"), F.col("ids").alias("ids_i"), F.col("x").alias("x_i"), F.col("aux").alias("aux_i")
+    )
+    side_j = blocks_j.select(
+        "g", F.col("b").alias("bj"), F.col("ids").alias("ids_j"), F.col("x").alias("x_j"), F.col("aux").alias("aux_j")
+    )
+    return pairs.repartition(parts, "g", "bi", "bj").join(side_i, ["g", "bi"]).join(side_j, ["g", "bj"]).select(
+        "g", "bi", "bj", "ids_i", "x_i", "aux_i", "ids_j", "x_j", "aux_j"
+    )
+
+
 def run(points: DataFrame, kernel, schema: str | StructType | DataType, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Apply a tile kernel to every tile of ``points`` (``g, id, features[, aux]``)."""
     return tiles(points, block_rows).mapInArrow(kernel, schema)

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from ..functions.vectors import canonical
 from ..operators import kmeans as km
+from ..operators import seeding
+from ..operators import silhouette as sil
 from ..operators.positions import first_rows, with_positions
-from ..runtime import small, table
+from ..runtime import materialize, small, table
 from ..sources import feature_rows as fr
 
 DATASET = ["dataset_id"]
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fr.clean_points(table(spark, base_dir, "feature_rows"), table(spark, base_dir, "datasets"))
+    """The clean points, computed once per job and read back from the checkpoint folder."""
+    return materialize(fr.clean_points(table(spark, base_dir, "feature_rows"), table(spark, base_dir, "datasets")))
 
 
 def _seeds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,3 +211,115 @@ def tag_cluster_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of clean points per dataset, provider tag and first-k k-means label."""
     labelled = _labelled(spark, base_dir)
     return labelled.groupBy("dataset_id", "tag", "cluster").agg(F.count(F.lit(1)).alias("points"))
+
+
+# -------------------------------------------------------------- distance-weighted seeding
+
+
+def _k_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fr.dataset_dims(table(spark, base_dir, "datasets")).select("dataset_id", "k")
+
+
+def _points_by_id(clean: DataFrame) -> DataFrame:
+    return clean.select("dataset_id", F.col("point_id").alias("id"), "features")
+
+
+def seed_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """D and D / sum(D) of every clean point that is not one of its dataset's first k points."""
+    clean = _clean(spark, base_dir)
+    seeds = first_k_seeds_of(clean, table(spark, base_dir, "datasets")).withColumnRenamed("point_id", "id")
+    probs = seeding.seed_probabilities(_points_by_id(clean), seeds, DATASET)
+    return probs.select(F.col("id").alias("point_id"), "dataset_id", "distance", "probability")
+
+
+def uniform_pick(spark: SparkSession, base_dir: str, seed: int = seeding.DEFAULT_SEED) -> DataFrame:
+    """One clean point per dataset drawn uniformly at random (reproducible by seed)."""
+    picked = seeding.uniform_pick(_points_by_id(_clean(spark, base_dir)), DATASET, "id", seed)
+    return picked.select("dataset_id", F.col("id").alias("point_id"))
+
+
+def weighted_pick(spark: SparkSession, base_dir: str, seed: int = seeding.DEFAULT_SEED) -> DataFrame:
+    """One candidate per dataset drawn with the probabilities of ``seed_probabilities``."""
+    probs = seed_probabilities(spark, base_dir).withColumnRenamed("point_id", "id")
+    picked = seeding.weighted_pick(probs, DATASET, "probability", "id", seed)
+    return picked.select("dataset_id", F.col("id").alias("point_id"))
+
+
+def _pp_seeds(spark: SparkSession, base_dir: str, seed: int) -> tuple[DataFrame, seeding.Seeds]:
+    clean = _clean(spark, base_dir)
+    drawn = seeding.kmeans_pp_seeds(_points_by_id(clean), _k_of(spark, base_dir), DATASET, "id", seed)
+    return clean, drawn
+
+
+def kmeans_pp_seeds(spark: SparkSession, base_dir: str, seed: int = seeding.DEFAULT_SEED) -> DataFrame:
+    """k seeds per dataset: one uniform draw, then draws weighted by distance to the chosen."""
+    _, drawn = _pp_seeds(spark, base_dir, seed)
+    return drawn.seeds.select("dataset_id", "cluster", F.col("id").alias("point_id"), "centroid")
+
+
+def kmeans_pp(spark: SparkSession, base_dir: str, seed: int = seeding.DEFAULT_SEED) -> DataFrame:
+    """k-means of every dataset from distance-weighted seeds: seed ids and final centroids."""
+    clean, drawn = _pp_seeds(spark, base_dir, seed)
+    result = km.lloyd(clean, drawn.seeds.select("dataset_id", "cluster", "centroid"), DATASET, 400, 0.001)
+    seed_ids = drawn.seeds.select("dataset_id", "cluster", F.col("id").alias("seed_point_id"))
+    return result.centroids().join(seed_ids, ["dataset_id", "cluster"]).select(
+        "dataset_id", "cluster", "seed_point_id", "centroid", "rounds", "converged"
+    )
+
+
+ELBOW_MAX_K = 10
+
+
+def elbow_curve(spark: SparkSession, base_dir: str, seed: int = seeding.DEFAULT_SEED) -> DataFrame:
+    """Inertia of k-means for k = 1..10 on every dataset.
+
+    Seeds follow k-means++ with squared-distance weights, drawn once for the largest k;
+    the model for k starts from the first k of them. All (dataset, k) models are fitted
+    together, one Spark job per round. Only k below the dataset's point count is fitted.
+    """
+    clean = _clean(spark, base_dir)
+    points = _points_by_id(clean)
+    sizes = points.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
+    top_k = sizes.select("dataset_id", F.least(F.lit(ELBOW_MAX_K), F.col("_n") - 1).cast("int").alias("k")).filter(
+        F.col("k") >= 1
+    )
+    drawn = seeding.kmeans_pp_seeds(points, top_k, DATASET, "id", seed, power=2.0)
+    ks = top_k.select("dataset_id", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("k"))
+    seeds = drawn.seeds.join(ks, "dataset_id").filter(F.col("cluster") < F.col("k")).select(
+        "dataset_id", "k", "cluster", "centroid"
+    )
+    training = points.join(ks, "dataset_id").select("dataset_id", "k", "features")
+    result = km.lloyd(training, seeds, ["dataset_id", "k"], 400, 0.001)
+    assigned = km.assign(training, result.final_centroids(), ["dataset_id", "k"])
+    return assigned.groupBy("dataset_id", "k").agg(F.sum("d2").alias("inertia")).select(
+        "dataset_id", F.col("k").cast("int").alias("k"), "inertia"
+    )
+
+
+# ------------------------------------------------------------------------------ silhouettes
+
+
+def _tagged(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean = _clean(spark, base_dir).filter(F.col("tag").isNotNull())
+    return clean.select(F.col("dataset_id").alias("g"), F.col("point_id").alias("id"), "features", F.col("tag").alias("label"))
+
+
+def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact mean silhouette of every dataset under the provider's tags."""
+    scores = sil.exact(_tagged(spark, base_dir))
+    return scores.select(F.col("g").alias("dataset_id"), "n", F.col("labels").alias("tags"), "silhouette")
+
+
+def silhouette_estimate(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """Estimated mean silhouette under the tags, within 0.02 of the exact value with
+    probability 0.99; ``exact`` tells whether the dataset was small enough to score whole."""
+    scores = sil.estimate(_tagged(spark, base_dir), seed)
+    return scores.select(F.col("g").alias("dataset_id"), "n", F.col("labels").alias("tags"), "silhouette", "exact")
+
+
+def kmeans_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact mean silhouette of every dataset under its first-k k-means labels."""
+    labelled = _labelled(spark, base_dir)
+    points = labelled.select(F.col("dataset_id").alias("g"), F.col("point_id").alias("id"), "features", F.col("cluster").alias("label"))
+    scores = sil.exact(points)
+    return scores.select(F.col("g").alias("dataset_id"), "n", "labels", "silhouette")

@@ -18,9 +18,21 @@ def _files(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return table(spark, base_dir, "point_files"), table(spark, base_dir, "point_lines")
 
 
-def file_points(spark: SparkSession, base_dir: str) -> DataFrame:
+def verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict of every uploaded file, computed once per job."""
+    return materialize(pf.file_verdicts(*_files(spark, base_dir)))
+
+
+def file_points(spark: SparkSession, base_dir: str, judged: DataFrame | None = None) -> DataFrame:
     """``(file_id, id, features)`` of every accepted points file, computed once per job."""
-    return materialize(pf.file_points(*_files(spark, base_dir)))
+    judged = judged if judged is not None else verdicts(spark, base_dir)
+    return materialize(pf.file_points(*_files(spark, base_dir), judged))
+
+
+def keyed_points(spark: SparkSession, base_dir: str, judged: DataFrame | None = None) -> DataFrame:
+    """``(left_file_id, key, position, features)`` of every accepted keyed pair, computed once."""
+    judged = judged if judged is not None else verdicts(spark, base_dir)
+    return materialize(pf.keyed_points(*_files(spark, base_dir), judged))
 
 
 def points_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +52,7 @@ def keyed_pair_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keyed_pair_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept, repeated, unmatched and matched key counts per accepted keyed pair."""
-    return pf.keyed_pair_report(*_files(spark, base_dir))
+    return pf.keyed_pair_report(*_files(spark, base_dir), verdicts(spark, base_dir))
 
 
 def points_to_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,8 +61,16 @@ def points_to_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validated_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every run request with its verdict and resolved parameters."""
-    return rr.validate_runs(table(spark, base_dir, "run_requests"), *_files(spark, base_dir))
+    """Every run request with its verdict and resolved parameters, computed once per job."""
+    point_files, point_lines = _files(spark, base_dir)
+    judged = verdicts(spark, base_dir)
+    sizes = rr.input_sizes(
+        point_files,
+        judged,
+        keyed_points(spark, base_dir, judged),
+        pf.pair_status(point_files, point_lines, judged),
+    )
+    return materialize(rr.validate_runs(table(spark, base_dir, "run_requests"), point_files, point_lines, sizes))
 
 
 def run_request_validation(spark: SparkSession, base_dir: str) -> DataFrame:

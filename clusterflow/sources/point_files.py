@@ -110,28 +110,32 @@ def file_verdicts(point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_lines(point_files: DataFrame, point_lines: DataFrame, kinds: list[str]) -> DataFrame:
-    ok = file_verdicts(point_files, point_lines).filter(
+def _accepted_lines(
+    point_files: DataFrame, point_lines: DataFrame, kinds: list[str], verdicts: DataFrame | None = None
+) -> DataFrame:
+    verdicts = verdicts if verdicts is not None else file_verdicts(point_files, point_lines)
+    ok = verdicts.filter(
         (F.col("status") == F.lit("ok")) & F.col("kind").isin(*kinds)
     ).select("file_id")
     return parse_lines(point_files, point_lines).filter(~F.col("blank")).join(ok, "file_id", "left_semi")
 
 
-def file_points(point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
+def file_points(point_files: DataFrame, point_lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Points of every accepted ``points`` file: ``(file_id, id, features)``.
 
     ``id`` is the 0-based index of the line among the file's non-blank lines in line_no
     order, computed without a per-file window (see ``with_positions``).
     """
-    lines = _accepted_lines(point_files, point_lines, [POINTS]).select(
+    lines = _accepted_lines(point_files, point_lines, [POINTS], verdicts).select(
         "file_id", "line_no", F.col("values").alias("features")
     )
     return with_positions(lines, ["file_id"], "line_no", "id").select("file_id", "id", "features")
 
 
-def rejected_files(point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
+def rejected_files(point_files: DataFrame, point_lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Files that yield no points, with the first bad line_no and the reason."""
-    return file_verdicts(point_files, point_lines).filter(F.col("status") != F.lit("ok")).select(
+    verdicts = verdicts if verdicts is not None else file_verdicts(point_files, point_lines)
+    return verdicts.filter(F.col("status") != F.lit("ok")).select(
         "file_id", "kind", "first_bad_line", F.col("status").alias("reason")
     )
 
@@ -159,9 +163,9 @@ def keyed_pairs(point_files: DataFrame) -> DataFrame:
     )
 
 
-def _pair_status(point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
-    """Every pair with the verdicts of both halves and a rejection ``reason`` (null if ok)."""
-    verdicts = file_verdicts(point_files, point_lines)
+def pair_status(point_files: DataFrame, point_lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+    """Every pair ``(left_file_id, right_file_id, reason)``; reason is null for an accepted pair."""
+    verdicts = verdicts if verdicts is not None else file_verdicts(point_files, point_lines)
     left = verdicts.select(F.col("file_id").alias("left_file_id"), F.col("status").alias("_ls"))
     right = verdicts.select(
         F.col("file_id").alias("right_file_id"), F.col("status").alias("_rs"), F.col("kind").alias("_rk")
@@ -179,14 +183,14 @@ def _pair_status(point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_pairs(point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
+def rejected_pairs(point_files: DataFrame, point_lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Pairs that yield no points, with the reason."""
-    return _pair_status(point_files, point_lines).filter(F.col("reason").isNotNull())
+    return pair_status(point_files, point_lines, verdicts).filter(F.col("reason").isNotNull())
 
 
-def _keyed_rows(point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
+def _keyed_rows(point_files: DataFrame, point_lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Non-blank lines of accepted keyed files as ``(file_id, line_no, key, features)``."""
-    lines = _accepted_lines(point_files, point_lines, [KEYS_LEFT, KEYS_RIGHT])
+    lines = _accepted_lines(point_files, point_lines, [KEYS_LEFT, KEYS_RIGHT], verdicts)
     return lines.select(
         "file_id",
         "line_no",
@@ -202,11 +206,14 @@ def _last_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def _matched_sides(point_files: DataFrame, point_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ok_pairs = _pair_status(point_files, point_lines).filter(F.col("reason").isNull()).select(
+def _matched_sides(
+    point_files: DataFrame, point_lines: DataFrame, verdicts: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    verdicts = verdicts if verdicts is not None else file_verdicts(point_files, point_lines)
+    ok_pairs = pair_status(point_files, point_lines, verdicts).filter(F.col("reason").isNull()).select(
         "left_file_id", "right_file_id"
     )
-    per_key = _last_per_key(_keyed_rows(point_files, point_lines))
+    per_key = _last_per_key(_keyed_rows(point_files, point_lines, verdicts))
     left = per_key.join(ok_pairs, per_key.file_id == ok_pairs.left_file_id).select(
         "left_file_id", "right_file_id", "key", F.col("features").alias("lf"), F.col("lines").alias("ll")
     )
@@ -216,23 +223,23 @@ def _matched_sides(point_files: DataFrame, point_lines: DataFrame) -> tuple[Data
     return left, right
 
 
-def keyed_points(point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
+def keyed_points(point_files: DataFrame, point_lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """One point per key present in both files of an accepted pair.
 
     ``(left_file_id, key, position, features)``: a repeated key keeps its last line in each
     file, features are the left columns then the right ones, and ``position`` is the key's
     0-based rank among the pair's kept keys.
     """
-    left, right = _matched_sides(point_files, point_lines)
+    left, right = _matched_sides(point_files, point_lines, verdicts)
     joined = left.join(right, ["left_file_id", "right_file_id", "key"]).select(
         "left_file_id", "key", F.concat("lf", "rf").alias("features")
     )
     return with_positions(joined, ["left_file_id"], "key").select("left_file_id", "key", "position", "features")
 
 
-def keyed_pair_report(point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
+def keyed_pair_report(point_files: DataFrame, point_lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Kept, repeated, unmatched and matched key counts of every accepted pair."""
-    left, right = _matched_sides(point_files, point_lines)
+    left, right = _matched_sides(point_files, point_lines, verdicts)
     keys = ["left_file_id", "right_file_id", "key"]
     both = left.join(right, keys, "full_outer")
     return both.groupBy("left_file_id", "right_file_id").agg(

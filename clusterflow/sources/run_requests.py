@@ -29,33 +29,32 @@ BAD_MAX_ITER = "Invalid maximum iteration!"
 BAD_EPS = "Invalid epsilon!"
 
 
-def input_sizes(point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
+def input_sizes(point_files: DataFrame, verdicts: DataFrame, keyed: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(file_id, pair_file_id, n)`` for every usable input.
 
     A ``points`` file that parses has ``pair_file_id`` null and n = its point count; an
-    accepted keyed pair has its right file as ``pair_file_id`` and n = its matched keys.
+    accepted keyed pair (``pairs`` as from ``point_files.pair_status``) has its right file as
+    ``pair_file_id`` and n = its matched keys in ``keyed``.
     """
-    verdicts = pf.file_verdicts(point_files, point_lines)
     singles = verdicts.filter((F.col("status") == F.lit(OK)) & (F.col("kind") == F.lit(pf.POINTS))).select(
         "file_id", F.lit(None).cast("long").alias("pair_file_id"), F.col("n_points").alias("n")
     )
-    matched = pf.keyed_points(point_files, point_lines).groupBy("left_file_id").agg(F.count(F.lit(1)).alias("n"))
-    ok_pairs = pf.keyed_pairs(point_files).join(
-        pf.rejected_pairs(point_files, point_lines).select("left_file_id"), "left_file_id", "left_anti"
-    )
-    keyed = ok_pairs.join(matched, "left_file_id", "left").select(
+    matched = keyed.groupBy("left_file_id").agg(F.count(F.lit(1)).alias("n"))
+    ok_pairs = pairs.filter(F.col("reason").isNull())
+    sized = ok_pairs.join(matched, "left_file_id", "left").select(
         F.col("left_file_id").alias("file_id"),
         F.col("right_file_id").alias("pair_file_id"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
     )
-    return singles.unionByName(keyed)
+    return singles.unionByName(sized)
 
 
-def validate_runs(run_requests: DataFrame, point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
+def validate_runs(run_requests: DataFrame, point_files: DataFrame, point_lines: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """One row per run: ``(run_id, goal, file_id, status, k, max_iter, eps, n)``.
 
     ``status`` is ``ok`` or the one-line error. ``max_iter`` defaults to 400 and ``eps`` to
-    0.001 for k-means; k-means++ needs an explicit ``eps``.
+    0.001 for k-means; k-means++ needs an explicit ``eps``. ``sizes`` is the table of
+    ``input_sizes``, derived from the files when not given.
     """
     goal = F.col("goal")
     is_kmeans = goal.isin(*KMEANS_GOALS)
@@ -73,7 +72,14 @@ def validate_runs(run_requests: DataFrame, point_files: DataFrame, point_lines:
     e_ok = ~is_pp | (e_num.isNotNull() & (e_num >= 0))
     eps = F.when(is_pp & e_ok, e_num).when(goal == F.lit("kmeans"), F.lit(DEFAULT_EPS))
 
-    sizes = input_sizes(point_files, point_lines)
+    if sizes is None:
+        verdicts = pf.file_verdicts(point_files, point_lines)
+        sizes = input_sizes(
+            point_files,
+            verdicts,
+            pf.keyed_points(point_files, point_lines, verdicts),
+            pf.pair_status(point_files, point_lines, verdicts),
+        )
     runs = run_requests.select(
         "run_id",
         "goal",
@@ -122,10 +128,3 @@ def validate_runs(run_requests: DataFrame, point_files: DataFrame, point_lines:
         F.col("_eps").cast("double").alias("eps"),
         F.col("n").cast("long").alias("n"),
     )
-
-
-def valid_runs(run_requests: DataFrame, point_files: DataFrame, point_lines: DataFrame, goals: list[str]) -> DataFrame:
-    """Runs of the given goals that passed every check."""
-    return validate_runs(run_requests, point_files, point_lines).filter(
-        (F.col("status") == F.lit(OK)) & F.col("goal").isin(*goals)
-    )
