@@ -74,10 +74,13 @@ def tile_list(counts: DataFrame) -> DataFrame:
     pairs = counts.select("g", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bi"), "nb").select(
         "g", "bi", F.explode(F.sequence(F.col("bi"), F.col("nb") - 1)).alias("bj")
     )
-    spark = counts.sparkSession
-    n_tiles = counts.agg(F.sum(F.col("nb") * (F.col("nb") + 1) / 2)).first()[0] or 0
-    parts = max(1, min(int(n_tiles), MAX_TILE_PARTITIONS, 4 * spark.sparkContext.defaultParallelism))
-    return pairs.repartition(parts, "g", "bi", "bj")
+    return pairs.repartition(tile_partitions(counts.sparkSession), "g", "bi", "bj")
+
+
+def tile_partitions(spark) -> int:
+    """Partitions of a tile list: a few per core, so tiles of one group spread over every
+    task slot without counting them first."""
+    return max(1, min(MAX_TILE_PARTITIONS, 4 * spark.sparkContext.defaultParallelism))
 
 
 def tiles(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -105,11 +108,7 @@ def rect_tiles(rows: DataFrame, cols: DataFrame, block_rows: int = BLOCK_ROWS) -
     pairs = counts_i.select("g", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bi")).join(
         counts_j.select("g", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bj")), "g"
     )
-    spark = rows.sparkSession
-    n_tiles = counts_i.join(counts_j.select("g", F.col("nb").alias("nbj")), "g").agg(
-        F.sum(F.col("nb") * F.col("nbj"))
-    ).first()[0] or 0
-    parts = max(1, min(int(n_tiles), MAX_TILE_PARTITIONS, 4 * spark.sparkContext.defaultParallelism))
+    parts = tile_partitions(rows.sparkSession)
     side_i = blocks_i.select(
         "g", F.col("b").alias("bi"), F.col("ids").alias("ids_i"), F.col("x").alias("x_i"), F.col("aux").alias("aux_i")
     )
