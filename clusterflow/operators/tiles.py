@@ -45,13 +45,13 @@ def _block_counts(points: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def point_blocks(points: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
+def point_blocks(points: DataFrame, block_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Cut ``(g, id, features[, aux])`` into blocks.
 
     Returns ``(blocks, counts)``: blocks are ``(g, b, ids, x, aux)`` with rows sorted by id
     and vectors flattened; counts are ``(g, n, nb)``.
     """
-    counts = _block_counts(points, block_rows)
+    counts = _block_counts(points, block_rows or BLOCK_ROWS)
     aux = F.col("aux") if "aux" in points.columns else F.lit(None).cast("array<double>")
     keyed = points.join(counts.select("g", "nb"), "g").select(
         "g",
@@ -83,7 +83,7 @@ def tile_partitions(spark) -> int:
     return max(1, min(MAX_TILE_PARTITIONS, 4 * spark.sparkContext.defaultParallelism))
 
 
-def tiles(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def tiles(points: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Tiles ``(g, bi, bj, ids_i, x_i, aux_i, ids_j, x_j, aux_j)`` over ``(g, id, features[, aux])``."""
     blocks, counts = point_blocks(points, block_rows)
     side_i = blocks.select(
@@ -97,7 +97,7 @@ def tiles(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     )
 
 
-def rect_tiles(rows: DataFrame, cols: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def rect_tiles(rows: DataFrame, cols: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Tiles pairing every block of ``rows`` with every block of ``cols`` in the same group.
 
     Used when only some points (``rows``) need their distances to all points (``cols``);
@@ -120,7 +120,7 @@ def rect_tiles(rows: DataFrame, cols: DataFrame, block_rows: int = BLOCK_ROWS) -
     )
 
 
-def run(points: DataFrame, kernel, schema: str | StructType | DataType, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def run(points: DataFrame, kernel, schema: str | StructType | DataType, block_rows: int | None = None) -> DataFrame:
     """Apply a tile kernel to every tile of ``points`` (``g, id, features[, aux]``)."""
     return tiles(points, block_rows).mapInArrow(kernel, schema)
 
