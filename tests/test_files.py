@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from clusterflow.sources import point_files as pf
 from clusterflow.sources import run_requests as rr
@@ -115,3 +114,31 @@ def test_run_requests(spark, tables):
     assert got[8].status == rr.BAD_EPS
     assert (got[9].status, got[9].k, got[9].max_iter) == ("ok", 2, 50)
     assert got[10].status == rr.GENERIC_ERROR and got[10].n is None
+
+
+@pytest.fixture(scope="module")
+def sf1(data_dir):
+    import os
+
+    return os.path.join(data_dir, "sf0.1")
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["points_file_validation", "points_file_ingest", "degrees", "transpose"],
+)
+def test_file_jobs_match_reference_sql(spark, sf1, name):
+    from support import assert_same, duck
+
+    from clusterflow.plans import files as fl
+    from clusterflow.plans import files_sql as fsql
+    from clusterflow.plans import matrices as mx
+
+    jobs = {
+        "points_file_validation": (fl.points_file_validation, fsql.FILE_VERDICTS),
+        "points_file_ingest": (fl.points_file_ingest, fsql.FILE_POINTS),
+        "degrees": (mx.degrees, fsql.DEGREES),
+        "transpose": (mx.transpose, fsql.TRANSPOSE),
+    }
+    job, query = jobs[name]
+    assert_same(job(spark, sf1), duck(query, sf1))
