@@ -22,7 +22,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.vectors import dist, nearest
@@ -77,27 +77,36 @@ def max_width(points: DataFrame) -> int:
     return int(points.agg(F.max(F.size("features"))).first()[0] or 0)
 
 
-def member_sums(assigned: DataFrame, keys: list[str], width: int | None = None) -> DataFrame:
+def member_sums(
+    assigned: DataFrame, keys: list[str], width: int | None = None, flag_col: str | None = None
+) -> DataFrame:
     """``(<keys>, size, sums)``: member count and coordinate-wise sum of ``features`` per key.
 
     One aggregation with map-side partial sums, so each task sends at most one row per key.
-    Vectors of one key must share a width.
+    Vectors of one key must share a width. With ``flag_col`` the result also has
+    ``flagged``, the number of members whose flag is true.
     """
     if width is None:
         width = max_width(assigned)
+    flagged = [F.count_if(F.col(flag_col)).alias("flagged")] if flag_col else []
     if width <= UNROLL_WIDTH_LIMIT:
         parts = [F.sum(F.try_element_at("features", F.lit(i + 1))).alias(f"_s{i}") for i in range(width)]
         agg = assigned.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("size"), F.max(F.size("features")).alias("_w"), *parts
+            F.count(F.lit(1)).alias("size"), F.max(F.size("features")).alias("_w"), *flagged, *parts
         )
         sums = F.slice(F.array(*[F.col(f"_s{i}") for i in range(width)]), 1, F.col("_w")) if width else F.array()
-        return agg.select(*keys, "size", sums.cast("array<double>").alias("sums"))
+        extra = ["flagged"] if flag_col else []
+        return agg.select(*keys, "size", *extra, sums.cast("array<double>").alias("sums"))
     cells = assigned.select(*keys, F.posexplode("features").alias("dim", "value"))
     per_dim = cells.groupBy(*keys, "dim").agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    return per_dim.groupBy(*keys).agg(
+    wide = per_dim.groupBy(*keys).agg(
         F.max("_n").alias("size"),
         F.transform(F.array_sort(F.collect_list(F.struct("dim", "_sum"))), lambda c: c["_sum"]).alias("sums"),
     )
+    if flag_col:
+        counts = assigned.groupBy(*keys).agg(*flagged)
+        wide = wide.join(counts, keys).select(*keys, "size", "flagged", "sums")
+    return wide
 
 
 def member_means(assigned: DataFrame, group_cols: list[str], width: int | None = None) -> DataFrame:
@@ -302,3 +311,170 @@ def fit_report(points: DataFrame, result: LloydResult) -> DataFrame:
     return result.centroids().join(sizes, [*g, "cluster"]).select(
         *g, "cluster", "centroid", "size", "rounds", "converged"
     )
+
+
+def _entry(c: F.Column) -> F.Column:
+    """The per-cluster aggregates of centroid ``c`` from the group's ``_m`` map."""
+    return F.try_element_at(F.col("_m"), c["cluster"])
+
+
+@dataclass
+class DailyResult:
+    """Per group, day and cluster: ``centroid`` and ``size`` (members under that day's final
+    centroids among the points recorded up to that day)."""
+
+    models: DataFrame
+    work_dir: str
+
+
+_STEP_DIR = re.compile(r"^step=(\d+)$")
+
+
+def lloyd_daily(
+    points: DataFrame,
+    seeds: DataFrame,
+    group_cols: list[str],
+    max_iter: int = 400,
+    eps: float = 0.001,
+    work_dir: str | None = None,
+) -> DailyResult:
+    """Refit every group once per day on the points recorded up to that day, each day
+    warm-started from the previous day's result (the first day from ``seeds``).
+
+    ``points`` is ``(<group>, day int, features)`` with ``day`` the recording day (days since
+    1970-01-01); a group's days run from its first to its last point day. Every step runs one
+    Lloyd round for every unfinished group, each on its own current day, so all groups
+    advance together and a step is one aggregation over the points.
+
+    Sizes need an assignment to a day's final centroids; that assignment is the first round
+    of the next day, so it is counted there for the points of the previous day (one closing
+    step counts the last day). The state, each finished day's centroids and the counts are
+    written per step below ``work_dir``; a stopped refit resumes from its last step.
+    """
+    spark = points.sparkSession
+    g = list(group_cols)
+    work_dir = work_dir or new_work_dir(spark, "daily")
+    pts = points.select(*g, "day", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    width = max_width(pts)
+
+    def step_path(kind: str, s: int) -> str:
+        return os.path.join(work_dir, kind, f"step={s}")
+
+    done = sorted(
+        int(m.group(1))
+        for name in list_dirs(spark, os.path.join(work_dir, "state"))
+        if (m := _STEP_DIR.match(name)) and completed(spark, step_path("state", int(m.group(1))))
+    )
+    if done:
+        s = done[-1]
+        state = spark.read.parquet(step_path("state", s))
+    else:
+        s = 0
+        spans = pts.groupBy(*g).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        start = pack_centroids(seeds, g).join(spans, g).select(
+            *g,
+            F.col("_cents").alias("cents"),
+            F.col("first_day").alias("day"),
+            "first_day",
+            "last_day",
+            F.lit(0).alias("rounds"),
+            F.lit(False).alias("counting"),
+            F.lit(False).alias("done"),
+            F.lit(None).cast("int").alias("model_day"),
+            F.col("_cents").alias("model"),
+            F.lit(None).cast("int").alias("sizes_day"),
+            F.transform("_cents", lambda c: F.struct(c["cluster"].alias("cluster"), F.lit(0).cast("long").alias("size"))).alias("sizes"),
+        )
+        state = save(start, step_path("state", 0))
+    broadcast = (
+        state.agg(F.sum(F.aggregate("cents", F.lit(0), lambda acc, c: acc + F.size(c["centroid"])))).first()[0] or 0
+    ) <= BROADCAST_CELL_LIMIT
+
+    running = state.filter(~F.col("done")).limit(1).count() > 0
+    while running:
+        s += 1
+        active = state.filter(~F.col("done"))
+        packed = active.select(*g, F.col("cents").alias("_cents"), F.col("day").alias("_day"))
+        if broadcast:
+            packed = F.broadcast(packed)
+        assigned = (
+            pts.join(packed, g)
+            .filter(F.col("day") <= F.col("_day"))
+            .select(
+                *g,
+                "features",
+                (F.col("day") <= F.col("_day") - 1).alias("_prev"),
+                nearest(F.col("features"), F.col("_cents"))["cluster"].alias("cluster"),
+            )
+        )
+        sums = member_sums(assigned, [*g, "cluster"], width, "_prev")
+        by_group = sums.groupBy(*g).agg(
+            F.map_from_entries(
+                F.collect_list(F.struct("cluster", F.struct("size", "sums", F.col("flagged").alias("prev_size"))))
+            ).alias("_m")
+        )
+        moved = F.transform(
+            "cents",
+            lambda c: F.struct(
+                c["cluster"].alias("cluster"),
+                F.coalesce(F.transform(_entry(c)["sums"], lambda v: v / _entry(c)["size"]), c["centroid"]).alias("centroid"),
+            ),
+        )
+        prev_sizes = F.transform(
+            "cents",
+            lambda c: F.struct(
+                c["cluster"].alias("cluster"), F.coalesce(_entry(c)["prev_size"], F.lit(0)).cast("long").alias("size")
+            ),
+        )
+        finished = ~F.col("counting") & ((F.col("_shift") < F.lit(eps)) | (F.col("rounds") + 1 >= max_iter))
+        stepped = (
+            active.join(by_group, g, "left")
+            .withColumn("_new", moved)
+            .withColumn(
+                "_shift", F.array_max(F.zip_with("cents", "_new", lambda a, b: dist(a["centroid"], b["centroid"])))
+            )
+            .withColumn("_finished", finished)
+            .select(
+                *g,
+                F.when(F.col("counting"), F.col("cents")).otherwise(F.col("_new")).alias("cents"),
+                F.when(F.col("_finished"), F.col("day") + 1).otherwise(F.col("day")).alias("day"),
+                "first_day",
+                "last_day",
+                F.when(F.col("_finished"), F.lit(0)).otherwise(F.col("rounds") + 1).alias("rounds"),
+                (F.col("_finished") & (F.col("day") + 1 > F.col("last_day"))).alias("counting"),
+                F.col("counting").alias("done"),
+                # The day finished in this step, with its final centroids.
+                F.when(F.col("_finished"), F.col("day")).alias("model_day"),
+                F.when(F.col("_finished"), F.col("_new")).alias("model"),
+                # Members of the previous day's final centroids, counted in a day's first round.
+                F.when((F.col("rounds") == 0) & (F.col("day") > F.col("first_day")), F.col("day") - 1).alias(
+                    "sizes_day"
+                ),
+                F.when((F.col("rounds") == 0) & (F.col("day") > F.col("first_day")), prev_sizes).alias("sizes"),
+            )
+        )
+        carried = state.filter(F.col("done")).select(
+            *stepped.columns[:8],
+            F.lit(None).cast("int").alias("model_day"),
+            F.lit(None).cast(stepped.schema["model"].dataType).alias("model"),
+            F.lit(None).cast("int").alias("sizes_day"),
+            F.lit(None).cast(stepped.schema["sizes"].dataType).alias("sizes"),
+        )
+        # The write also counts the groups left, so no separate job checks for them.
+        left = Observation(f"daily-{s}")
+        nxt = carried.unionByName(stepped).coalesce(1).observe(left, F.count_if(~F.col("done")).alias("active"))
+        state = save(nxt, step_path("state", s))
+        running = (left.get.get("active") or 0) > 0
+    pts.unpersist()
+    steps = spark.read.parquet(os.path.join(work_dir, "state")).filter((F.col("step") >= 1) & (F.col("step") <= s))
+    models = steps.filter(F.col("model_day").isNotNull()).select(
+        *g, F.col("model_day").alias("day"), F.explode("model").alias("_c")
+    ).select(*g, "day", "_c.cluster", F.col("_c.centroid").alias("centroid"))
+    sizes = steps.filter(F.col("sizes_day").isNotNull()).select(
+        *g, F.col("sizes_day").alias("day"), F.explode("sizes").alias("_c")
+    ).select(*g, "day", "_c.cluster", F.col("_c.size").alias("size"))
+    keys = [*g, "day", "cluster"]
+    return DailyResult(
+        models.join(sizes, keys, "left").select(*keys, "centroid", F.coalesce("size", F.lit(0)).cast("long").alias("size")),
+        work_dir,
+    )

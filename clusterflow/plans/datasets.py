@@ -323,3 +323,36 @@ def kmeans_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     points = labelled.select(F.col("dataset_id").alias("g"), F.col("point_id").alias("id"), "features", F.col("cluster").alias("label"))
     scores = sil.exact(points)
     return scores.select(F.col("g").alias("dataset_id"), "n", "labels", "silhouette")
+
+
+# ------------------------------------------------------------------------ daily refits
+
+
+def _recording_day(ts: F.Column) -> F.Column:
+    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+
+
+def kmeans_daily_refresh(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per dataset with seeds and per UTC day from its first to its last recording day: the
+    k-means model fitted on the points recorded so far, warm-started from the day before."""
+    clean = _clean(spark, base_dir)
+    seeds = _seeds(spark, base_dir)
+    points = clean.join(seeds.select("dataset_id").distinct(), "dataset_id", "left_semi").select(
+        "dataset_id", _recording_day(F.col("recorded_at")).alias("day"), "features"
+    )
+    result = km.lloyd_daily(points, seeds, DATASET, 400, 0.001, work_dir)
+    return result.models.select(
+        "dataset_id", F.date_from_unix_date("day").alias("day"), "cluster", "centroid", "size"
+    )
+
+
+def centroid_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance each cluster centre moved from one day's refit to the next."""
+    models = kmeans_daily_refresh(spark, base_dir)
+    today = models.select("dataset_id", "day", "cluster", F.col("centroid").alias("_now"))
+    yesterday = models.select(
+        "dataset_id", F.date_add("day", 1).alias("day"), "cluster", F.col("centroid").alias("_before")
+    )
+    return today.join(yesterday, ["dataset_id", "day", "cluster"]).select(
+        "dataset_id", "day", "cluster", km.dist(F.col("_now"), F.col("_before")).alias("drift")
+    )

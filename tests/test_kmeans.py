@@ -140,3 +140,46 @@ def test_stream_equals_batch_across_micro_batches(spark, sf001, scratch_dir):
     assert [a[:3] for a in assigned] == [e[:3] for e in expected]
     counts = cp.hourly_counts(spark, out).agg(F.sum("points")).first()[0]
     assert counts == len(expected)
+
+
+def numpy_daily(days, x, seeds):
+    out = {}
+    c = seeds.copy()
+    for day in range(days.min(), days.max() + 1):
+        part = x[days <= day]
+        c, _, _, _ = numpy_lloyd(part, c)
+        d2 = ((part[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        sizes = np.bincount(d2.argmin(axis=1), minlength=len(c))
+        for j in range(len(c)):
+            out[(day, j)] = (c[j], sizes[j])
+    return out
+
+
+def test_daily_refit_matches_numpy(spark, scratch_dir):
+    rng = np.random.default_rng(21)
+    groups = {}
+    rows = []
+    for g, n_days in [(1, 5), (2, 3)]:
+        days = np.sort(rng.integers(100, 100 + n_days, size=25))
+        days[0], days[-1] = 100, 100 + n_days - 1
+        x = np.vstack([rng.normal(size=(13, 2)), rng.normal(loc=6, size=(12, 2))])
+        groups[g] = (days, x)
+        rows += [(g, int(d), [float(v) for v in p]) for d, p in zip(days, x)]
+    # Day 102 of group 1 may have no points; the fit still runs for it.
+    pts = spark.createDataFrame(rows, "g long, day int, features array<double>")
+    seeds = np.array([[0.0, 0.0], [1.0, 1.0]])
+    sd = spark.createDataFrame(
+        [(g, j, [float(v) for v in seeds[j]]) for g in groups for j in range(2)], "g long, cluster int, centroid array<double>"
+    )
+    work = os.path.join(scratch_dir, "daily")
+    got = {(r.g, r.day, r.cluster): r for r in km.lloyd_daily(pts, sd, ["g"], work_dir=work).models.collect()}
+    n = 0
+    for g, (days, x) in groups.items():
+        for (day, j), (c, size) in numpy_daily(days, x, seeds).items():
+            r = got[(g, day, j)]
+            assert np.allclose(r.centroid, c, atol=1e-9) and r.size == size
+            n += 1
+    assert n == len(got)
+    # Running again on the finished folder resumes at its end and changes nothing.
+    again = {(r.g, r.day, r.cluster): r.size for r in km.lloyd_daily(pts, sd, ["g"], work_dir=work).models.collect()}
+    assert again == {k: v.size for k, v in got.items()}
