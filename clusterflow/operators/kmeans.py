@@ -242,7 +242,8 @@ def lloyd(
     ) <= BROADCAST_CELL_LIMIT
 
     running = ~F.col("converged") & (F.col("rounds") < F.col("_max_iter"))
-    while state.filter(running).limit(1).count() > 0:
+    more = state.filter(running).limit(1).count() > 0
+    while more:
         r += 1
         active = state.filter(running)
         packed = active.select(*g, F.col("cents").alias("_cents"))
@@ -286,7 +287,11 @@ def lloyd(
                 "_eps",
             )
         )
-        state = save(state.filter(~running).unionByName(stepped), os.path.join(work_dir, f"round={r}"))
+        # The write also counts the groups still running, so no separate job checks for them.
+        left = Observation(f"lloyd-{r}")
+        nxt = state.filter(~running).unionByName(stepped).observe(left, F.count_if(running).alias("running"))
+        state = save(nxt, os.path.join(work_dir, f"round={r}"))
+        more = (left.get.get("running") or 0) > 0
     pts.unpersist()
     model = state.select(
         *g,
