@@ -5,8 +5,9 @@ all points) into a single task. Instead the rows are range-partitioned on (group
 so a hot group is spread over many partitions. Each partition numbers its rows with
 ``monotonically_increasing_id`` (consecutive within a partition once sorted), and a small
 table of per-(partition, group) counts gives each slice its offset, the number of rows of
-the same group in earlier partitions. That table has at most one row per partition and
-group boundary, so it is broadcast.
+the same group in earlier partitions. That table has at most one row per partition and per
+group, so AQE broadcasts it whenever it is small; it is not hinted, because the number of
+groups grows with the data.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def with_positions(
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     return (
-        ranged.join(F.broadcast(offsets.select("_part", *group_cols, "_first", "_offset")), ["_part", *group_cols])
+        ranged.join(offsets.select("_part", *group_cols, "_first", "_offset"), ["_part", *group_cols])
         .withColumn(position_col, (F.col("_row") - F.col("_first") + F.col("_offset")).cast("long"))
         .drop("_part", "_row", "_first", "_offset")
     )
