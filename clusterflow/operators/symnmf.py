@@ -25,7 +25,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.vectors import uniform
@@ -123,23 +123,26 @@ def step(points: DataFrame, scale: DataFrame, h: DataFrame) -> DataFrame:
 class SymNMFResult:
     """Final factors ``(g, id, h)`` and per group ``(g, updates, converged)``."""
 
-    factors: DataFrame
-    groups: DataFrame
+    state: DataFrame
     work_dir: str
 
+    @property
+    def factors(self) -> DataFrame:
+        return self.state.select("g", "id", "h")
+
+    @property
+    def groups(self) -> DataFrame:
+        return self.state.groupBy("g").agg(F.max("updates").alias("updates"), F.min("converged").alias("converged"))
+
     def report(self) -> DataFrame:
-        return self.factors.join(self.groups, "g").select("g", "id", "h", "updates", "converged")
+        return self.state.select("g", "id", "h", "updates", "converged")
 
 
 _ROUND_DIR = re.compile(r"^update=(\d+)$")
 
 
-def _done(spark, work_dir: str) -> list[int]:
-    return sorted(
-        int(m.group(1))
-        for name in list_dirs(spark, work_dir)
-        if (m := _ROUND_DIR.match(name)) and completed(spark, os.path.join(work_dir, name, "groups"))
-    )
+def _sq_change(old: Column, new: Column) -> Column:
+    return F.aggregate(F.zip_with(old, new, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
 
 
 def fit(
@@ -152,62 +155,54 @@ def fit(
 ) -> SymNMFResult:
     """Iterate ``step`` on every group from ``h0`` until its change is below ``tol``.
 
-    Groups stop independently; a group that has stopped is carried along unchanged. With
-    ``work_dir`` naming the folder of an earlier, stopped fit, it resumes from the last
-    update on disk.
+    Groups stop independently; a group that has stopped is carried along unchanged. The
+    state is one table ``(g, id, h, updates, converged)`` written once per update; the same
+    write counts the groups still running. With ``work_dir`` naming the folder of an
+    earlier, stopped fit, it resumes from the last update on disk.
     """
     spark = points.sparkSession
     work_dir = work_dir or new_work_dir(spark, "symnmf")
     pts = points.select("g", "id", "features").persist(StorageLevel.MEMORY_AND_DISK)
     scl = scale.select("g", "id", "value").persist(StorageLevel.MEMORY_AND_DISK)
 
-    done = _done(spark, work_dir)
+    done = sorted(
+        int(m.group(1))
+        for name in list_dirs(spark, work_dir)
+        if (m := _ROUND_DIR.match(name)) and completed(spark, os.path.join(work_dir, name))
+    )
+    running = ~F.col("converged") & (F.col("updates") < F.lit(max_updates))
     if done:
         r = done[-1]
-        h = spark.read.parquet(os.path.join(work_dir, f"update={r}", "h"))
-        groups = spark.read.parquet(os.path.join(work_dir, f"update={r}", "groups"))
+        state = spark.read.parquet(os.path.join(work_dir, f"update={r}"))
     else:
         r = 0
-        h = save(h0.select("g", "id", "h"), os.path.join(work_dir, "update=0", "h"))
-        start = h.select("g").distinct().select("g", F.lit(0).alias("updates"), F.lit(False).alias("converged"))
-        groups = save(start, os.path.join(work_dir, "update=0", "groups"))
-
-    running = ~F.col("converged") & (F.col("updates") < F.lit(max_updates))
-    while groups.filter(running).limit(1).count() > 0:
+        start = h0.select("g", "id", "h", F.lit(0).alias("updates"), F.lit(False).alias("converged"))
+        state = save(start, os.path.join(work_dir, "update=0"))
+    more = state.filter(running).limit(1).count() > 0
+    while more:
         r += 1
-        active = groups.filter(running).select("g")
-        h_active = h.join(active, "g", "left_semi")
-        stepped = step(pts.join(active, "g", "left_semi"), scl.join(active, "g", "left_semi"), h_active)
-        out = os.path.join(work_dir, f"update={r}")
-        new_active = save(stepped, os.path.join(out, "h_active"))
-        change = (
-            h_active.alias("o")
-            .join(new_active.alias("n"), ["g", "id"])
-            .groupBy("g")
-            .agg(
-                F.sum(
-                    F.aggregate(
-                        F.zip_with(F.col("o.h"), F.col("n.h"), lambda a, b: (a - b) * (a - b)),
-                        F.lit(0.0),
-                        lambda acc, v: acc + v,
-                    )
-                ).alias("_change")
-            )
-        )
-        h = save(h.join(active, "g", "left_anti").unionByName(new_active), os.path.join(out, "h"))
-        groups = save(
-            groups.join(change, "g", "left").select(
-                "g",
-                F.when(F.col("_change").isNotNull(), F.col("updates") + 1).otherwise(F.col("updates")).alias("updates"),
-                F.when(F.col("_change").isNotNull(), F.col("_change") < F.lit(tol))
-                .otherwise(F.col("converged"))
-                .alias("converged"),
-            ),
-            os.path.join(out, "groups"),
+        current = state.filter(running)
+        active = current.select("g").distinct()
+        stepped = step(
+            pts.join(active, "g", "left_semi"), scl.join(active, "g", "left_semi"), current.select("g", "id", "h")
+        ).withColumnRenamed("h", "h_new")
+        joined = current.join(stepped, ["g", "id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        change = joined.groupBy("g").agg(F.sum(_sq_change(F.col("h"), F.col("h_new"))).alias("_change"))
+        updated = joined.join(change, "g").select(
+            "g",
+            "id",
+            F.col("h_new").alias("h"),
+            (F.col("updates") + 1).alias("updates"),
+            (F.col("_change") < F.lit(tol)).alias("converged"),
         )
+        left = Observation(f"symnmf-{r}")
+        nxt = state.filter(~running).unionByName(updated).observe(left, F.count_if(running).alias("running"))
+        state = save(nxt, os.path.join(work_dir, f"update={r}"))
+        joined.unpersist()
+        more = (left.get.get("running") or 0) > 0
     pts.unpersist()
     scl.unpersist()
-    return SymNMFResult(h, groups, work_dir)
+    return SymNMFResult(state, work_dir)
 
 
 def hard_labels(h: DataFrame) -> DataFrame:
