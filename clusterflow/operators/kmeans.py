@@ -458,12 +458,20 @@ def lloyd_daily(
                 F.when((F.col("rounds") == 0) & (F.col("day") > F.col("first_day")), prev_sizes).alias("sizes"),
             )
         )
+        # Types come from the state on disk, so building the step forces no extra analysis.
         carried = state.filter(F.col("done")).select(
-            *stepped.columns[:8],
+            *g,
+            "cents",
+            "day",
+            "first_day",
+            "last_day",
+            "rounds",
+            "counting",
+            "done",
             F.lit(None).cast("int").alias("model_day"),
-            F.lit(None).cast(stepped.schema["model"].dataType).alias("model"),
+            F.lit(None).cast(state.schema["model"].dataType).alias("model"),
             F.lit(None).cast("int").alias("sizes_day"),
-            F.lit(None).cast(stepped.schema["sizes"].dataType).alias("sizes"),
+            F.lit(None).cast(state.schema["sizes"].dataType).alias("sizes"),
         )
         # The write also counts the groups left, so no separate job checks for them.
         left = Observation(f"daily-{s}")
