@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.vectors import fmt4, fmt4_line
 from ..operators import graph
 from ..operators import kmeans as km
+from ..operators import seeding
 from ..operators import silhouette as sil
 from ..operators import symnmf as nmf
 from ..runtime import materialize
@@ -54,6 +55,37 @@ def kmeans_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.final_centroids().select(F.col("g").alias(RUN), "cluster", "centroid")
 
 
+def kmeans_pp_runs(spark: SparkSession, base_dir: str, seed: int = seeding.DEFAULT_SEED) -> DataFrame:
+    """Every valid kmeanspp run: the keyed pair joined into points, k seeds drawn by distance
+    weights (reproducible per run and seed), then Lloyd rounds with the run's max_iter and eps.
+    Returns the seed key of every cluster in pick order and the final centroid."""
+    runs = materialize(_runs(spark, base_dir, ["kmeanspp"]))
+    keyed = files.keyed_points(spark, base_dir)
+    points = materialize(
+        runs.select(F.col(RUN).alias("g"), F.col("file_id").alias("left_file_id"))
+        .join(keyed, "left_file_id")
+        .select("g", F.col("key").alias("id"), "features")
+    )
+    spec = runs.select(F.col(RUN).alias("g"), "k", "max_iter", "eps")
+    drawn = seeding.kmeans_pp_seeds(points, spec.select("g", "k"), ["g"], "id", seed)
+    seeds = drawn.seeds.join(spec, "g").select("g", "cluster", "centroid", "max_iter", "eps")
+    result = km.lloyd(points, seeds, ["g"], "max_iter", "eps")
+    keys = drawn.seeds.select("g", "cluster", F.col("id").alias("seed_key"))
+    return result.final_centroids().join(keys, ["g", "cluster"]).select(
+        F.col("g").alias(RUN), "cluster", "seed_key", "centroid"
+    )
+
+
+def seed_key_lines(report: DataFrame) -> DataFrame:
+    """``(run_id, line)``: the seed keys of a run in pick order, comma-joined, as its first line."""
+    return report.groupBy(RUN).agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("cluster", "seed_key"))), lambda s: s["seed_key"].cast("string")),
+            ",",
+        ).alias("line")
+    )
+
+
 def centroid_lines(centroids: DataFrame) -> DataFrame:
     """``(run_id, line_no, line)``: a run's centroids as four-decimal text lines in cluster order."""
     return centroids.select(RUN, (F.col("cluster") + 1).cast("int").alias("line_no"), fmt4_line(F.col("centroid")).alias("line"))

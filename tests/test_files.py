@@ -142,3 +142,50 @@ def test_file_jobs_match_reference_sql(spark, sf1, name):
     }
     job, query = jobs[name]
     assert_same(job(spark, sf1), duck(query, sf1))
+
+
+def test_kmeans_pp_runs_fit_from_reported_seeds(spark, tmp_path):
+    # A made-up keyed pair of 14 keys, written as Parquet tables for a run request.
+    import numpy as np
+
+    from clusterflow.plans import runs as rn
+
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(size=(7, 3)), rng.normal(loc=6, size=(7, 3))])
+    keys = rng.permutation(np.arange(100, 114))
+    left = [f"{float(k)},{x[i, 0]:.6f}" for i, k in enumerate(keys)]
+    right = [f"{float(k)},{x[i, 1]:.6f},{x[i, 2]:.6f}" for i, k in enumerate(keys)]
+    files = spark.createDataFrame(
+        [(1, "/up/l.txt", "keys_left", 2, T0), (2, "/up/r.txt", "keys_right", 1, T0)],
+        "file_id long, file_name string, kind string, partner_file_id long, uploaded_at timestamp",
+    )
+    lines = spark.createDataFrame(
+        [(i, 1, i + 1, t) for i, t in enumerate(left)] + [(100 + i, 2, i + 1, t) for i, t in enumerate(right)],
+        "line_id long, file_id long, line_no long, text string",
+    )
+    runs = spark.createDataFrame(
+        [(1, T0, "kmeanspp", "3", "12", "0.0", 1, 2)],
+        "run_id long, requested_at timestamp, goal string, k_arg string, max_iter_arg string,"
+        " eps_arg string, file_id long, second_file_id long",
+    )
+    base = str(tmp_path)
+    files.write.parquet(f"{base}/point_files.parquet")
+    lines.write.parquet(f"{base}/point_lines.parquet")
+    runs.write.parquet(f"{base}/run_requests.parquet")
+    got = sorted(rn.kmeans_pp_runs(spark, base).collect(), key=lambda r: r.cluster)
+    assert [r.cluster for r in got] == [0, 1, 2]
+    seed_keys = [r.seed_key for r in got]
+    assert len(set(seed_keys)) == 3
+    by_key = {int(k): np.array([round(x[i, 0], 6), round(x[i, 1], 6), round(x[i, 2], 6)]) for i, k in enumerate(keys)}
+    pts = np.array([by_key[k] for k in sorted(by_key)])
+    c = np.array([by_key[k] for k in seed_keys])
+    # eps 0 never stops early, so all 12 rounds run.
+    for _ in range(12):
+        d2 = ((pts[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        lab = d2.argmin(axis=1)
+        new = np.array([pts[lab == j].mean(axis=0) if (lab == j).any() else c[j] for j in range(3)])
+        shift = np.sqrt(((new - c) ** 2).sum(axis=1)).max()
+        c = new
+        if shift < 0.0:
+            break
+    assert np.allclose([r.centroid for r in got], c, atol=1e-9)
