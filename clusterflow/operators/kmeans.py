@@ -17,13 +17,16 @@ moves all groups that have not converged yet:
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ..functions.vectors import dist, nearest
 from ..runtime import completed, list_dirs, new_work_dir, save
@@ -184,6 +187,83 @@ def _done_rounds(spark, work_dir: str) -> list[int]:
     )
 
 
+# Largest model (sum of k·d over groups) whose Lloyd state is kept on the driver between
+# rounds. Such a model is broadcast every round anyway; keeping it on the driver saves the
+# per-round write and read of the state table, which is written in the background instead.
+DRIVER_STATE_CELL_LIMIT = 2_000_000
+
+
+def _rounds_on_driver(pts: DataFrame, state: DataFrame, g: list[str], width: int, work_dir: str, r: int):
+    """Run the remaining Lloyd rounds with the model-sized state held on the driver.
+
+    Each round is one Spark job: the points are assigned against the broadcast centroids
+    and summed per (group, cluster) with map-side partial sums; only those k sums per group
+    come back. The new centroids, shifts and stop tests are computed from them exactly as the
+    distributed loop does (mean = sum / size; shift = sqrt of the squared differences summed in
+    coordinate order). Every round's state is written to ``work_dir`` by a background thread,
+    so a stopped fit resumes from the last round on disk. Returns the final state as read
+    back from disk and the last round number.
+    """
+    spark = pts.sparkSession
+    schema = state.schema
+    packed_schema = StructType([schema[c] for c in g] + [StructField("_cents", schema["cents"].dataType)])
+    groups = {}
+    for row in state.collect():
+        groups[tuple(row[c] for c in g)] = {
+            "cents": [(c["cluster"], list(c["centroid"])) for c in row["cents"]],
+            "prev": [(c["cluster"], list(c["centroid"])) for c in row["prev"]],
+            "rounds": row["rounds"],
+            "converged": row["converged"],
+            "max_iter": row["_max_iter"],
+            "eps": row["_eps"],
+        }
+
+    def state_rows():
+        return [
+            (*key, st["cents"], st["prev"], st["rounds"], st["converged"], st["max_iter"], st["eps"])
+            for key, st in groups.items()
+        ]
+
+    writes = []
+    with ThreadPoolExecutor(max_workers=1) as writer:
+        while True:
+            active = [k for k, st in groups.items() if not st["converged"] and st["rounds"] < st["max_iter"]]
+            if not active:
+                break
+            r += 1
+            packed = spark.createDataFrame([(*k, groups[k]["cents"]) for k in active], packed_schema)
+            assigned = pts.join(F.broadcast(packed), g).select(
+                *g, "features", nearest(F.col("features"), F.col("_cents"))["cluster"].alias("cluster")
+            )
+            members = {}
+            for row in member_sums(assigned, [*g, "cluster"], width).collect():
+                members.setdefault(tuple(row[c] for c in g), {})[row["cluster"]] = (row["size"], row["sums"])
+            for key in active:
+                st = groups[key]
+                sums = members.get(key, {})
+                moved, shift = [], 0.0
+                for cluster, centroid in st["cents"]:
+                    if cluster in sums:
+                        size, total = sums[cluster]
+                        new = [v / size for v in total]
+                    else:
+                        new = centroid
+                    sq = 0.0
+                    for a, b in zip(centroid, new):
+                        sq += (a - b) * (a - b)
+                    shift = max(shift, math.sqrt(sq))
+                    moved.append((cluster, new))
+                st["prev"], st["cents"] = st["cents"], moved
+                st["rounds"] += 1
+                st["converged"] = shift < st["eps"]
+            snapshot = spark.createDataFrame(state_rows(), schema)
+            path = os.path.join(work_dir, f"round={r}")
+            writes.append(writer.submit(lambda df=snapshot, p=path: df.write.mode("overwrite").parquet(p)))
+        for w in writes:
+            w.result()
+    return spark.read.parquet(os.path.join(work_dir, f"round={r}")), r
+
+
 def lloyd(
     points: DataFrame,
     seeds: DataFrame,
@@ -237,12 +317,17 @@ def lloyd(
             )
         )
         state = save(start, os.path.join(work_dir, "round=0"))
-    broadcast = (
+    cells = (
         state.agg(F.sum(F.aggregate("cents", F.lit(0), lambda acc, c: acc + F.size(c["centroid"])))).first()[0] or 0
-    ) <= BROADCAST_CELL_LIMIT
+    )
+    broadcast = cells <= BROADCAST_CELL_LIMIT
 
     running = ~F.col("converged") & (F.col("rounds") < F.col("_max_iter"))
-    more = state.filter(running).limit(1).count() > 0
+    if cells <= DRIVER_STATE_CELL_LIMIT:
+        state, r = _rounds_on_driver(pts, state, g, width, work_dir, r)
+        more = False
+    else:
+        more = state.filter(running).limit(1).count() > 0
     while more:
         r += 1
         active = state.filter(running)
