@@ -408,6 +408,104 @@ def _entry(c: F.Column) -> F.Column:
     return F.try_element_at(F.col("_m"), c["cluster"])
 
 
+def cells_of(state: DataFrame) -> int:
+    """Centroid coordinates held by a packed state table (one small aggregate job)."""
+    return int(
+        state.agg(F.sum(F.aggregate("cents", F.lit(0), lambda acc, c: acc + F.size(c["centroid"])))).first()[0] or 0
+    )
+
+
+def _daily_steps_on_driver(pts, state, g, width, step_path, s, max_iter, eps):
+    """The daily refit's remaining steps with the model-sized state held on the driver.
+
+    Each step is one Spark job: assignment against the broadcast centroids of every
+    unfinished group's current day, and member sums per (group, cluster) together with the
+    count of members recorded up to the day before. The step's state (with the day finished
+    in it and the sizes counted in it) is written by a background thread, in the same layout
+    as the distributed loop, so a stopped refit resumes from the last step on disk.
+    """
+    spark = pts.sparkSession
+    schema = state.schema
+    packed_schema = StructType(
+        [schema[c] for c in g] + [StructField("_cents", schema["cents"].dataType), StructField("_day", schema["day"].dataType)]
+    )
+    fields = ["day", "first_day", "last_day", "rounds", "counting", "done"]
+    groups = {}
+    for row in state.collect():
+        st = {f: row[f] for f in fields}
+        st["cents"] = [(c["cluster"], list(c["centroid"])) for c in row["cents"]]
+        groups[tuple(row[c] for c in g)] = st
+
+    writes = []
+    with ThreadPoolExecutor(max_workers=1) as writer:
+        while True:
+            active = [k for k, st in groups.items() if not st["done"]]
+            if not active:
+                break
+            s += 1
+            packed = spark.createDataFrame(
+                [(*k, groups[k]["cents"], groups[k]["day"]) for k in active], packed_schema
+            )
+            assigned = (
+                pts.join(F.broadcast(packed), g)
+                .filter(F.col("day") <= F.col("_day"))
+                .select(
+                    *g,
+                    "features",
+                    (F.col("day") <= F.col("_day") - 1).alias("_prev"),
+                    nearest(F.col("features"), F.col("_cents"))["cluster"].alias("cluster"),
+                )
+            )
+            members = {}
+            for row in member_sums(assigned, [*g, "cluster"], width, "_prev").collect():
+                members.setdefault(tuple(row[c] for c in g), {})[row["cluster"]] = (
+                    row["size"], row["sums"], row["flagged"]
+                )
+            rows = []
+            for key, st in groups.items():
+                if st["done"]:
+                    rows.append((*key, st["cents"], *[st[f] for f in fields], None, None, None, None))
+                    continue
+                sums = members.get(key, {})
+                moved, shift = [], 0.0
+                for cluster, centroid in st["cents"]:
+                    new = [v / sums[cluster][0] for v in sums[cluster][1]] if cluster in sums else centroid
+                    sq = 0.0
+                    for a, b in zip(centroid, new):
+                        sq += (a - b) * (a - b)
+                    shift = max(shift, math.sqrt(sq))
+                    moved.append((cluster, new))
+                finished = not st["counting"] and (shift < eps or st["rounds"] + 1 >= max_iter)
+                first_round = st["rounds"] == 0 and st["day"] > st["first_day"]
+                sizes = [(cluster, sums[cluster][2] if cluster in sums else 0) for cluster, _ in st["cents"]]
+                nxt = {
+                    "cents": st["cents"] if st["counting"] else moved,
+                    "day": st["day"] + 1 if finished else st["day"],
+                    "first_day": st["first_day"],
+                    "last_day": st["last_day"],
+                    "rounds": 0 if finished else st["rounds"] + 1,
+                    "counting": finished and st["day"] + 1 > st["last_day"],
+                    "done": st["counting"],
+                }
+                rows.append(
+                    (
+                        *key,
+                        nxt["cents"],
+                        *[nxt[f] for f in fields],
+                        st["day"] if finished else None,
+                        moved if finished else None,
+                        st["day"] - 1 if first_round else None,
+                        sizes if first_round else None,
+                    )
+                )
+                groups[key] = nxt
+            snapshot = spark.createDataFrame(rows, schema)
+            writes.append(writer.submit(lambda df=snapshot, p=step_path("state", s): df.write.mode("overwrite").parquet(p)))
+        for w in writes:
+            w.result()
+    return spark.read.parquet(step_path("state", s)), s
+
+
 @dataclass
 class DailyResult:
     """Per group, day and cluster: ``centroid`` and ``size`` (members under that day's final
@@ -480,7 +578,11 @@ def lloyd_daily(
         state.agg(F.sum(F.aggregate("cents", F.lit(0), lambda acc, c: acc + F.size(c["centroid"])))).first()[0] or 0
     ) <= BROADCAST_CELL_LIMIT
 
-    running = state.filter(~F.col("done")).limit(1).count() > 0
+    if cells_of(state) <= DRIVER_STATE_CELL_LIMIT:
+        state, s = _daily_steps_on_driver(pts, state, g, width, step_path, s, max_iter, eps)
+        running = False
+    else:
+        running = state.filter(~F.col("done")).limit(1).count() > 0
     while running:
         s += 1
         active = state.filter(~F.col("done"))
