@@ -138,6 +138,15 @@ def matrix_goal_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return sym.unionByName(ddg).unionByName(norm).select(F.col("g").alias(RUN), "i", "j", "value")
 
 
+def matrix_lines(cells: DataFrame) -> DataFrame:
+    """``(run_id, i, line)``: each matrix row as comma-joined four-decimal values in column order."""
+    return cells.groupBy(RUN, "i").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("j", "value"))), lambda c: fmt4(c["value"])), ","
+        ).alias("line")
+    )
+
+
 # --------------------------------------------------------------------------------- SymNMF
 
 
