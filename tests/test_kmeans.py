@@ -7,7 +7,6 @@ import os
 
 import duckdb
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 from support import duck
 
