@@ -53,6 +53,8 @@ def point_blocks(points: DataFrame, block_rows: int | None = None) -> tuple[Data
     """
     counts = _block_counts(points, block_rows or BLOCK_ROWS)
     aux = F.col("aux") if "aux" in points.columns else F.lit(None).cast("array<double>")
+    # One row per group. AQE broadcasts it when small and otherwise splits a skewed group's
+    # partition of the join, so a group holding a third of all points is not one task.
     keyed = points.join(counts.select("g", "nb"), "g").select(
         "g",
         F.pmod(F.xxhash64("id"), F.col("nb")).cast("int").alias("b"),

@@ -16,7 +16,7 @@ from ..operators import kmeans as km
 from ..operators import seeding
 from ..operators import silhouette as sil
 from ..operators import symnmf as nmf
-from ..runtime import materialize
+from ..runtime import materialize, small
 from ..sources import run_requests as rr
 from . import files
 
@@ -34,7 +34,7 @@ def run_points(spark: SparkSession, base_dir: str, goals: list[str]) -> tuple[Da
     with ``g`` the run id; computed once per job."""
     runs = materialize(_runs(spark, base_dir, goals))
     points = files.file_points(spark, base_dir)
-    run_pts = runs.select(F.col(RUN).alias("g"), "file_id").join(points, "file_id").select("g", "id", "features")
+    run_pts = points.join(small(runs.select(F.col(RUN).alias("g"), "file_id")), "file_id").select("g", "id", "features")
     return runs, materialize(run_pts)
 
 
