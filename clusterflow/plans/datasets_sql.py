@@ -96,3 +96,56 @@ FROM ({CLEAN_POINTS})
 WHERE epoch_us(ingested_at) - epoch_us(recorded_at) > 86400000000
 GROUP BY ALL
 """
+
+POINTS_TO_CELLS = f"""
+SELECT c.point_id, c.dataset_id, CAST(u.i - 1 AS INTEGER) AS dim, c.features[u.i] AS value
+FROM ({CLEAN_POINTS}) c, LATERAL (SELECT unnest(range(1, len(c.features) + 1)) AS i) u
+"""
+
+# Equal coordinates compare with -0.0 turned into 0.0.
+REPEATED_COORDINATES = f"""
+SELECT dataset_id, min(point_id) AS first_point_id, count(*) AS size, list(point_id ORDER BY point_id) AS point_ids
+FROM ({CLEAN_POINTS})
+GROUP BY dataset_id, list_transform(features, lambda x: x + 0.0)
+HAVING count(*) >= 2
+"""
+
+UPDATE_CENTROIDS = f"""
+WITH a AS ({ASSIGN_TO_SEED_CENTROIDS}),
+c AS ({CLEAN_POINTS}),
+cells AS (
+  SELECT a.dataset_id, a.cluster, u.i, c.features[u.i] AS v
+  FROM a JOIN c USING (point_id), LATERAL (SELECT unnest(range(1, len(c.features) + 1)) AS i) u),
+sums AS (SELECT dataset_id, cluster, i, sum(v) AS s FROM cells GROUP BY ALL),
+sizes AS (SELECT dataset_id, cluster, count(*) AS size FROM a GROUP BY ALL),
+means AS (
+  SELECT sums.dataset_id, sums.cluster, list(sums.s / sizes.size ORDER BY sums.i) AS centroid
+  FROM sums JOIN sizes USING (dataset_id, cluster) GROUP BY ALL)
+SELECT s.dataset_id, CAST(s.cluster AS INTEGER) AS cluster, coalesce(z.size, 0) AS size,
+       coalesce(m.centroid, s.centroid) AS centroid
+FROM seed_centroids s
+LEFT JOIN sizes z ON z.dataset_id = s.dataset_id AND z.cluster = s.cluster
+LEFT JOIN means m ON m.dataset_id = s.dataset_id AND m.cluster = s.cluster
+"""
+
+CENTROID_SHIFT = f"""
+WITH u AS ({UPDATE_CENTROIDS}),
+d AS (
+  SELECT u.dataset_id, u.cluster,
+         sqrt(list_sum(list_transform(list_zip(s.centroid, u.centroid), lambda p: (p[1] - p[2]) * (p[1] - p[2])))) AS shift
+  FROM u JOIN seed_centroids s ON s.dataset_id = u.dataset_id AND s.cluster = u.cluster)
+SELECT dataset_id, cluster, shift, max(shift) OVER (PARTITION BY dataset_id) AS max_shift FROM d
+"""
+
+SEED_PROBABILITIES = f"""
+WITH s AS ({FIRST_K_SEEDS}),
+c AS ({CLEAN_POINTS}),
+cand AS (SELECT * FROM c WHERE point_id NOT IN (SELECT point_id FROM s)),
+d AS (
+  SELECT cand.point_id, cand.dataset_id,
+         sqrt(min(list_sum(list_transform(list_zip(cand.features, s.centroid),
+                                          lambda p: (p[1] - p[2]) * (p[1] - p[2]))))) AS distance
+  FROM cand JOIN s ON s.dataset_id = cand.dataset_id GROUP BY ALL),
+t AS (SELECT dataset_id, sum(distance) AS total FROM d GROUP BY ALL HAVING sum(distance) > 0)
+SELECT d.point_id, d.dataset_id, d.distance, d.distance / t.total AS probability FROM d JOIN t USING (dataset_id)
+"""

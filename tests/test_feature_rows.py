@@ -23,6 +23,11 @@ from clusterflow.plans import datasets_sql as sql
         (ds.assign_to_seed_centroids, sql.ASSIGN_TO_SEED_CENTROIDS),
         (ds.cluster_sizes, sql.CLUSTER_SIZES),
         (ds.late_arrivals, sql.LATE_ARRIVALS),
+        (ds.points_to_cells, sql.POINTS_TO_CELLS),
+        (ds.repeated_coordinates, sql.REPEATED_COORDINATES),
+        (ds.update_centroids, sql.UPDATE_CENTROIDS),
+        (ds.centroid_shift, sql.CENTROID_SHIFT),
+        (ds.seed_probabilities, sql.SEED_PROBABILITIES),
     ],
 )
 @pytest.mark.parametrize("which", ["sf001", "odd"])
