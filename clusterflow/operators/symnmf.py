@@ -8,7 +8,8 @@ and a cell whose denominator is 0 keeps its value. The products are formed so th
 N x N is stored:
 
 * W H is reduced inside the similarity tiles (``tile_kernels.w_times_h``), recomputing W
-  from the points each round;
+  from the points each round; the points are cut into blocks once per fit, so a round
+  shuffles only the k values of H per point;
 * H Hᵀ H is H (Hᵀ H): Hᵀ H is k x k per group, summed per task and shipped as one row per
   group; each point then needs only its own row of H.
 
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.vectors import uniform
-from ..runtime import completed, list_dirs, new_work_dir, save
+from ..runtime import completed, list_dirs, materialize, new_work_dir, save
 from . import graph
 from . import tile_kernels as K
 from . import tiles
@@ -81,14 +82,19 @@ def gram(h: DataFrame) -> DataFrame:
     )
 
 
-def step(points: DataFrame, scale: DataFrame, h: DataFrame) -> DataFrame:
+def step(points: DataFrame, scale: DataFrame, h: DataFrame, blocks: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """One update of every group in ``h``: ``(g, id, h)`` for the same points.
 
     ``points`` are ``(g, id, features)``, ``scale`` is ``(g, id, value)`` with value =
-    degree^-1/2, and ``h`` is ``(g, id, h)``.
+    degree^-1/2, and ``h`` is ``(g, id, h)``. ``blocks`` optionally holds the points already
+    cut into blocks (``tiles.point_blocks``) for exactly the groups of ``h``, so that only
+    the k values per point are shuffled.
     """
     aux = scale.join(h, ["g", "id"]).select("g", "id", F.concat(F.array("value"), F.col("h")).alias("aux"))
-    partial = tiles.run(points.join(aux, ["g", "id"]), K.w_times_h, tiles.WH)
+    if blocks is None:
+        partial = tiles.run(points.join(aux, ["g", "id"]), K.w_times_h, tiles.WH)
+    else:
+        partial = tiles.tiles_with_aux(*blocks, aux).mapInArrow(K.w_times_h, tiles.WH)
     wh = (
         partial.groupBy("g", "id", "c")
         .agg(F.sum("value").alias("value"))
@@ -178,13 +184,20 @@ def fit(
         r = 0
         start = h0.select("g", "id", "h", F.lit(0).alias("updates"), F.lit(False).alias("converged"))
         state = save(start, os.path.join(work_dir, "update=0"))
+    # The points are cut into blocks once; each update shuffles only H.
+    blocks, counts = tiles.point_blocks(pts)
+    blocks = materialize(blocks)
+    counts = materialize(counts)
     more = state.filter(running).limit(1).count() > 0
     while more:
         r += 1
         current = state.filter(running)
         active = current.select("g").distinct()
         stepped = step(
-            pts.join(active, "g", "left_semi"), scl.join(active, "g", "left_semi"), current.select("g", "id", "h")
+            pts.join(active, "g", "left_semi"),
+            scl.join(active, "g", "left_semi"),
+            current.select("g", "id", "h"),
+            (blocks.join(active, "g", "left_semi"), counts.join(active, "g", "left_semi")),
         ).withColumnRenamed("h", "h_new")
         joined = current.join(stepped, ["g", "id"]).persist(StorageLevel.MEMORY_AND_DISK)
         change = joined.groupBy("g").agg(F.sum(_sq_change(F.col("h"), F.col("h_new"))).alias("_change"))

@@ -99,6 +99,34 @@ def tiles(points: DataFrame, block_rows: int | None = None) -> DataFrame:
     )
 
 
+def aux_blocks(aux: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per-point values ``(g, id, aux)`` cut into the same blocks as ``point_blocks`` made from
+    ``counts``: ``(g, b, aux)`` flattened in id order, aligned with the blocks' ``ids``."""
+    keyed = aux.join(counts.select("g", "nb"), "g").select(
+        "g", F.pmod(F.xxhash64("id"), F.col("nb")).cast("int").alias("b"), F.struct("id", "aux").alias("_p")
+    )
+    return keyed.groupBy("g", "b").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list("_p")), lambda p: p["aux"])).alias("aux")
+    )
+
+
+def tiles_with_aux(blocks: DataFrame, counts: DataFrame, aux: DataFrame) -> DataFrame:
+    """Tiles over blocks cut once (``point_blocks``, e.g. materialized) with fresh per-point
+    ``aux`` values. Only the aux values are shuffled; the coordinates are not cut again.
+    Every point of the groups in ``counts`` must have an aux row."""
+    fresh = aux_blocks(aux, counts)
+    both = blocks.drop("aux").join(fresh, ["g", "b"])
+    side_i = both.select(
+        "g", F.col("b").alias("bi"), F.col("ids").alias("ids_i"), F.col("x").alias("x_i"), F.col("aux").alias("aux_i")
+    )
+    side_j = both.select(
+        "g", F.col("b").alias("bj"), F.col("ids").alias("ids_j"), F.col("x").alias("x_j"), F.col("aux").alias("aux_j")
+    )
+    return tile_list(counts).join(side_i, ["g", "bi"]).join(side_j, ["g", "bj"]).select(
+        "g", "bi", "bj", "ids_i", "x_i", "aux_i", "ids_j", "x_j", "aux_j"
+    )
+
+
 def rect_tiles(rows: DataFrame, cols: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Tiles pairing every block of ``rows`` with every block of ``cols`` in the same group.
 
