@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from clusterflow.llm.html_text import page_texts
 from clusterflow.llm.licences import scan_licences
 from clusterflow.llm.mixing import mix_sources
+from clusterflow.llm.near_copies import near_copies
+from clusterflow.llm.near_vectors import near_vectors
+from clusterflow.llm.passages import kept_digests, repeated_passages
 from clusterflow.llm.pieces import PieceVocabulary, encode_texts
 from clusterflow.llm.quality_model import quality_scores
 from clusterflow.llm.quality_rules import quality_rules
@@ -34,6 +37,23 @@ def page_visible_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_texts(table(spark, base_dir, "pages"))
 
 
+def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that an earlier one holds in a passage of 50 words or more."""
+    docs = table(spark, base_dir, "documents")
+    return kept_digests(docs, repeated_passages(docs))
+
+
+def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose two-word shingles overlap by 80% or more."""
+    return near_copies(table(spark, base_dir, "documents"), length=2)
+
+
+def vector_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more."""
+    vectors = table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    return near_vectors(vectors).withColumnRenamed("id", "vec_id")
+
+
 def text_quality() -> Column:
     """Weight of a document in sampling: its share of letters among all characters, 0.1 at least."""
     letters = F.length(F.regexp_replace("text", r"[^\p{L}]+", ""))

@@ -53,13 +53,14 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     # Doubling: a run of 2k words is hashed from the two runs of k words that it joins.
     out, have, done = np.zeros(n, np.uint64), 0, hashes
     size = 1
-    while size <= length:
+    while True:
         if length & size:
             out = mix(out * np.uint64(0x9E3779B97F4A7C15) + done[have : have + n])
             have += size
+        if 2 * size > length:
+            return out
         done = mix(done[: len(done) - size] * np.uint64(0xD6E8FEB86659FD93) + done[size:])
         size *= 2
-    return out
 
 
 def map_rows(df: DataFrame, columns: list[str], rows: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
