@@ -24,13 +24,15 @@ from clusterflow.llm.components import components
 from clusterflow.llm.words import map_rows, mix, sequence_hashes, word_hashes, words
 from clusterflow.runtime import materialize, small
 
-PLACES = 64
-ORDERS = 16
+PLACES = 96
+ORDERS = 24
 MIN_DEPTH = 4
+# Places of an order that the sort compares and that estimate the similarity of candidates.
+KEY_PLACES = 48
 NEIGHBOURS = 3
 # Signatures that agree at fewer places than this below the threshold aren't candidates: more
 # than three standard deviations at a similarity of 0.8.
-SLACK = 0.16
+SLACK = 0.2
 REGION_ROWS = 20_000
 
 _FACTORS = mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -56,8 +58,8 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 
 def order_of(places: np.ndarray, number: int) -> np.ndarray:
-    """A signature in one of the orders: each begins with places of its own."""
-    return np.roll(places, -number * (PLACES // ORDERS), axis=-1)
+    """The first places of a signature in one of the orders; each begins with places of its own."""
+    return np.roll(places, -number * (PLACES // ORDERS))[:KEY_PLACES]
 
 
 def region_pairs(ids: list, keys: np.ndarray, least: int) -> Iterator[tuple]:
@@ -83,7 +85,7 @@ def _mode(values: np.ndarray) -> int:
 def forest_candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     """Distinct candidate pairs ``(a, b, agree)`` of ``signatures`` (``doc_id, places``)."""
     kind = dict(signatures.dtypes)["doc_id"]
-    least = int((threshold - SLACK) * PLACES)
+    least = int((threshold - SLACK) * KEY_PLACES)
 
     def prefixes(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, places in rows:
@@ -143,7 +145,7 @@ def near_copies(docs: DataFrame, length: int = 5, threshold: float = 0.8) -> Dat
     Documents are linked if the Jaccard similarity of their shingle sets is at least
     ``threshold`` (in whole percent). ``component_id`` is the smallest id that links lead to,
     and ``kept`` marks the document that has it. Null texts and texts without words have no
-    links. Ids are taken as unique.
+    links. Repeated rows of one id count as one document and get the same answer.
     """
     kind = dict(docs.dtypes)["doc_id"]
 
@@ -155,7 +157,7 @@ def near_copies(docs: DataFrame, length: int = 5, threshold: float = 0.8) -> Dat
 
     signed = materialize(map_rows(docs, ["doc_id", "text"], sign, f"doc_id {kind}, n_shingles long, digest binary, places binary"))
     firsts = materialize(
-        signed.filter("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "places")).alias("first")).select("digest", "first.*")
+        signed.filter("digest is not null and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "places")).alias("first")).select("digest", "first.*")
     )
     candidates = forest_candidates(firsts.select("doc_id", "places"), threshold)
 

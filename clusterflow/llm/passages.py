@@ -103,7 +103,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     and end word of each stretch to remove, ``whole`` is true for a copy of an earlier text
     (``removed`` is then null), and ``digest`` is the SHA-256 of all words joined by single
     spaces. A word goes if a window of ``window`` words around it also starts in a document
-    with a smaller id. Null, empty and shorter texts lose nothing. Ids are taken as unique.
+    with a smaller id. Null, empty and shorter texts lose nothing. Repeated rows of one id count
+    as one document.
     """
     phrase = min(PHRASE, window)
 
@@ -157,7 +158,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def kept_words(found: list[bytes], removed: list[int]) -> list[bytes]:
     """The words outside the given stretches."""
-    edges = [0, *removed, len(found)]
+    edges = [0, *(min(x, len(found)) for x in removed), len(found)]
     return [w for a, b in zip(edges[::2], edges[1::2], strict=True) for w in found[a:b]]
 
 
@@ -166,6 +167,8 @@ def kept_text(text: str, removed: list[int]) -> str:
     spans = [m.span() for m in _WORD.finditer(text)]
     out, at = [], 0
     for first, end in zip(removed[::2], removed[1::2], strict=True):
+        if first >= len(spans):
+            break
         out.append(text[at : spans[first][0]])
         at = spans[end][0] if end < len(spans) else len(text)
     return "".join([*out, text[at:]])
@@ -181,9 +184,10 @@ def kept_digests(docs: DataFrame, found: DataFrame) -> DataFrame:
         for doc_id, text, removed in rows:
             yield doc_id, hashlib.sha256(b" ".join(kept_words(words(text), removed))).hexdigest()
 
-    parts = small(found.filter("removed is not null").select("doc_id", "removed"))
+    parts = small(found.filter("removed is not null").select("doc_id", "removed").dropDuplicates(["doc_id"]))
     kind = dict(docs.dtypes)["doc_id"]
     cut = map_rows(docs.select("doc_id", "text").join(parts, "doc_id"), ["doc_id", "text", "removed"], digest, f"doc_id {kind}, kept string")
+    cut = cut.dropDuplicates(["doc_id"])
     nothing = F.lit(hashlib.sha256(b"").hexdigest())
     sha = F.when(F.col("whole"), nothing).otherwise(F.coalesce("kept", "digest"))
     return found.join(cut, "doc_id", "left").select("doc_id", "n_words", "n_removed", sha.alias("kept_sha256"))
@@ -195,6 +199,7 @@ def remove_repeats(docs: DataFrame, found: DataFrame) -> DataFrame:
     Other columns stay as they are. Texts that lose nothing are unchanged, also null ones.
     """
     changed = found.filter("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("whole").alias("_whole"), F.col("removed").alias("_removed"))
+    changed = changed.dropDuplicates(["_id"])
     names = docs.columns
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:

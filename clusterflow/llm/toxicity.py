@@ -215,3 +215,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, flag_at: float = 0.7)
     kind = dict(docs.dtypes)["doc_id"]
     schema = f"doc_id {kind}, score double, predicted int, passages array<struct<first: long, end: long, score: double>>"
     return map_rows(docs, ["doc_id", "text"], rows, schema)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, flag_at: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``flag_at``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index("text")
+
+    def rows(source: Iterator[tuple]) -> Iterator[tuple]:
+        model = shared.value
+        for row in source:
+            found = tokens(row[at])
+            if model.score(model.evidence(len(found), model.segments(found))) < flag_at:
+                yield row
+
+    return map_rows(docs, docs.columns, rows, ", ".join(f"`{c}` {t}" for c, t in docs.dtypes))

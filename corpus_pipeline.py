@@ -12,19 +12,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterflow.llm.mixing import mix_sources
+from clusterflow.llm.near_copies import near_copies
+from clusterflow.llm.passages import remove_repeats, repeated_passages
 from clusterflow.llm.pieces import PieceVocabulary, encode_texts
-from clusterflow.llm.queries import PIECE_MODEL
-from clusterflow.llm.toxicity import fit_toxicity, score_toxicity
-from clusterflow.runtime import new_work_dir, save, table
+from clusterflow.llm.queries import PIECE_MODEL, text_quality
+from clusterflow.llm.toxicity import fit_toxicity, without_toxic
+from clusterflow.llm.words import word_count
+from clusterflow.runtime import new_work_dir, save, small, table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without toxic passages."""
+    """Documents without toxic passages, as learned from all labels."""
     labels = table(spark, base_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    toxic = score_toxicity(docs, fit_toxicity(docs, labels)).filter("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(COLUMNS)
+    return without_toxic(docs, fit_toxicity(docs, labels)).select(COLUMNS)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """One document of each group of near copies: that with the smallest id."""
+    dropped = near_copies(docs).filter("not kept").select("doc_id").distinct()
+    return docs.join(small(dropped), "doc_id", "left_anti").select(COLUMNS)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents without the passages that earlier ones hold; ``n_chars`` follows the text."""
+    left = remove_repeats(docs, repeated_passages(docs))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+
+
+def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents in the amounts of the mix: a row for each time that one is taken."""
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"), text_quality().alias("weight"))
+    taken = mix_sources(sized).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    return docs.join(taken, "doc_id").withColumn("_", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -35,7 +57,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("toxicity", drop_toxic),
-    ("sentencepiece", tokenize),
+    ("near_copies", drop_near_copies),
+    ("repeated_passages", cut_repeats),
+    ("source_mix", mix),
+    ("piece_tokens", tokenize),
 ]
 
 
