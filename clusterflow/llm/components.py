@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterflow.runtime import materialize
+from clusterflow.runtime import BROADCAST_ROW_LIMIT, materialize
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,15 +23,17 @@ def components(links: DataFrame) -> DataFrame:
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = materialize(both.groupBy("a", "b").agg(F.lit(1).alias("_")).select("a", "b"))
     labels = materialize(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
+    # Below a bound on the number of nodes, every task gets all labels and links stay in place.
+    share = F.broadcast if labels.count() <= BROADCAST_ROW_LIMIT else (lambda df: df)
     while True:
-        around = edges.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("low").alias("near"))
-        step = labels.join(around, "a").select("a", F.least("low", "near").alias("low"), (F.col("near") < F.col("low")).alias("moved"))
-        pointed = labels.select(F.col("a").alias("low"), F.col("low").alias("further"))
+        of_b = share(labels.select(F.col("a").alias("b"), "low"))
+        around = edges.join(of_b, "b").groupBy("a").agg(F.min("low").alias("near"))
+        step = around.join(share(labels), "a").select("a", F.least("low", "near").alias("low"), (F.col("near") < F.col("low")).alias("moved"))
+        pointed = share(labels.select(F.col("a").alias("low"), F.col("low").alias("further")))
+        jumped = F.coalesce(F.col("further") < F.col("low"), F.lit(False))
         after = materialize(
-            step.join(pointed, "low", "left").select(
-                "a", F.least("low", "further").alias("low"), (F.col("moved") | F.coalesce(F.col("further") < F.col("low"), F.lit(False))).alias("moved")
-            )
+            step.join(pointed, "low", "left").select("a", F.least("low", "further").alias("low"), (F.col("moved") | jumped).alias("moved"))
         )
         labels = after.select("a", "low")
-        if after.filter("moved").isEmpty():
+        if not after.agg(F.max("moved")).first()[0]:
             return labels.select(F.col("a").alias("id"), F.col("low").alias("component_id"))

@@ -35,7 +35,7 @@ NEIGHBOURS = 3
 SLACK = 0.2
 REGION_ROWS = 20_000
 
-_FACTORS = mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = (mix(np.arange(1, PLACES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def shingles(text: str | None, length: int) -> np.ndarray:
@@ -51,10 +51,16 @@ def shingles(text: str | None, length: int) -> np.ndarray:
 
 def signature(found: np.ndarray) -> np.ndarray:
     """Two bytes of the smallest hash under each function."""
-    low = np.full(PLACES, np.iinfo(np.uint64).max)
-    for at in range(0, len(found), 4096):
-        low = np.minimum(low, (mix(found[at : at + 4096, None] * _FACTORS)).min(axis=0))
-    return (low & np.uint64(0xFFFF)).astype(">u2")
+    short = (found >> np.uint64(32)).astype(np.uint32)
+    low = np.full(PLACES, np.iinfo(np.uint32).max)
+    for at in range(0, len(short), 4096):
+        low = np.minimum(low, (short[None, at : at + 4096] * _FACTORS[:, None]).min(axis=1))
+    return (mix(low.astype(np.uint64)) & np.uint64(0xFFFF)).astype(">u2")
+
+
+def prefixes(places: np.ndarray) -> list[int]:
+    """The first ``MIN_DEPTH`` places of every order, each as one number."""
+    return np.stack([order_of(places, number)[:MIN_DEPTH] for number in range(ORDERS)]).view(">i8").ravel().tolist()
 
 
 def order_of(places: np.ndarray, number: int) -> np.ndarray:
@@ -83,17 +89,11 @@ def _mode(values: np.ndarray) -> int:
 
 
 def forest_candidates(signatures: DataFrame, threshold: float) -> DataFrame:
-    """Distinct candidate pairs ``(a, b, agree)`` of ``signatures`` (``doc_id, places``)."""
+    """Distinct candidate pairs ``(a, b, agree)`` of ``signatures`` (``doc_id, places, prefixes``)."""
     kind = dict(signatures.dtypes)["doc_id"]
     least = int((threshold - SLACK) * KEY_PLACES)
 
-    def prefixes(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, places in rows:
-            as_array = np.frombuffer(places, ">u2")
-            for number in range(ORDERS):
-                yield doc_id, number, order_of(as_array, number)[:MIN_DEPTH].tobytes()
-
-    starts = map_rows(signatures, ["doc_id", "places"], prefixes, f"doc_id {kind}, number int, prefix binary")
+    starts = signatures.select("doc_id", F.posexplode("prefixes").alias("number", "prefix"))
     shared = starts.groupBy("number", "prefix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
     members = starts.join(shared.select("number", "prefix"), ["number", "prefix"]).groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
 
@@ -153,13 +153,14 @@ def near_copies(docs: DataFrame, length: int = 5, threshold: float = 0.8) -> Dat
         for doc_id, text in rows:
             found = shingles(text, length)
             digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
-            yield doc_id, len(found), digest, signature(found).tobytes() if len(found) else None
+            places = signature(found) if len(found) else None
+            yield doc_id, len(found), digest, None if places is None else places.tobytes(), None if places is None else prefixes(places)
 
-    signed = materialize(map_rows(docs, ["doc_id", "text"], sign, f"doc_id {kind}, n_shingles long, digest binary, places binary"))
+    signed = materialize(map_rows(docs, ["doc_id", "text"], sign, f"doc_id {kind}, n_shingles long, digest binary, places binary, prefixes array<long>"))
     firsts = materialize(
-        signed.filter("digest is not null and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "places")).alias("first")).select("digest", "first.*")
+        signed.filter("digest is not null and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "places", "prefixes")).alias("first")).select("digest", "first.*")
     )
-    candidates = forest_candidates(firsts.select("doc_id", "places"), threshold)
+    candidates = forest_candidates(firsts.select("doc_id", "places", "prefixes"), threshold)
 
     def collect(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
@@ -171,16 +172,13 @@ def near_copies(docs: DataFrame, length: int = 5, threshold: float = 0.8) -> Dat
     # The most similar candidates first: what they connect needs no further comparison.
     best = Window.partitionBy("b").orderBy(F.desc("agree"), "a")
     ranked = materialize(candidates.withColumn("rank", F.row_number().over(best)).select("a", "b", "rank"))
-    links = materialize(confirmed(ranked.filter("rank <= 2"), sets, threshold))
+    links = materialize(confirmed(ranked.filter("rank <= 3"), sets, threshold))
     joined = components(links)
-    for low, high in ((2, 8), (8, PLACES * ORDERS)):
-        of_a, of_b = (joined.select(F.col("id").alias(c), F.col("component_id").alias(f"of_{c}")) for c in "ab")
-        apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
-        open_pairs = ranked.filter((F.col("rank") > low) & (F.col("rank") <= high)).join(of_a, "a", "left").join(of_b, "b", "left").filter(apart)
-        more = materialize(confirmed(open_pairs, sets, threshold))
-        if not more.isEmpty():
-            links = links.union(more)
-            joined = components(links)
+    of_a, of_b = (small(joined.select(F.col("id").alias(c), F.col("component_id").alias(f"of_{c}"))) for c in "ab")
+    apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
+    more = materialize(confirmed(ranked.filter("rank > 3").join(of_a, "a", "left").join(of_b, "b", "left").filter(apart), sets, threshold))
+    if not more.isEmpty():
+        joined = components(links.union(more))
 
     groups = firsts.join(joined, firsts["doc_id"] == joined["id"], "left").select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

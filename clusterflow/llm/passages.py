@@ -23,11 +23,11 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterflow.llm.words import WORD, map_rows, mix, sequence_hashes, word_hashes, words
-from clusterflow.runtime import materialize, small
+from clusterflow.runtime import materialize, new_work_dir, save, small
 
 WINDOW = 50
 PHRASE = 10
@@ -133,10 +133,11 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     with_phrases = docs.select("doc_id", "text").join(small(lists), "doc_id")
     windows = map_rows(with_phrases, ["doc_id", "text", "phrases"], locate, f"hash long, doc_id {kind}, first int")
-    # Windows that start in a document more than once don't count against each other. A group
-    # has a row for each document at most a few times, and the running minimum needs no buffer.
-    order = Window.partitionBy("hash").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    repeated = windows.withColumn("owner", F.min("doc_id").over(order)).filter("owner < doc_id")
+    windows = save(windows, new_work_dir(docs.sparkSession, "windows"))
+    # Minima are combined before the shuffle and the join back can be split, so a window that a
+    # large part of the documents holds doesn't meet in one task.
+    owners = windows.groupBy("hash").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last")
+    repeated = windows.join(owners.select("hash", "owner"), "hash").filter("owner < doc_id")
 
     def join_up(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, starts in rows:
