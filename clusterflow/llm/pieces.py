@@ -4,6 +4,9 @@ One Aho-Corasick automaton holds all pieces. A single pass over a text reports,
 position, every piece that ends there (by following output links), and relaxes the best
 score of a segmentation up to that position. Characters that no piece covers become byte
 pieces, so decoding gives back exactly the text that was encoded.
+
+The result is the segmentation with the highest total score. For a vocabulary whose scores
+rank merges, that isn't always the one that merging finds; it decodes to the same text.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +67,7 @@ def tree_rules(description: str, names: list[str]) -> set[str]:
     return rules
 
 
-def fit_rules(training: DataFrame, n_trees: int = 12, depth: int = 3, penalty: float = 0.001, seed: int = 7) -> RuleModel:
+def fit_rules(training: DataFrame, n_trees: int = 8, depth: int = 3, penalty: float = 0.001, seed: int = 7) -> RuleModel:
     """Fit on rows of feature columns and ``label`` (0 or 1).
 
     With one label only, or no rows, the model has no rules and scores every text alike.
@@ -78,11 +79,9 @@ def fit_rules(training: DataFrame, n_trees: int = 12, depth: int = 3, penalty: f
     rows = VectorAssembler(inputCols=names, outputCol="x").transform(training).select("x", "label", *names)
     forest = RandomForestClassifier(featuresCol="x", labelCol="label", numTrees=n_trees, maxDepth=depth, seed=seed, featureSubsetStrategy="0.5")
     rules = sorted(tree_rules(forest.fit(rows).toDebugString, names))
-    held = rows.select("label", F.array(*(F.expr(r).cast("double") for r in rules)).alias("r"))
-    as_columns = held.select("label", *(F.col("r")[i].alias(f"r{i}") for i in range(len(rules))))
-    binary = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="x").transform(as_columns).select("x", "label")
-    lasso = LogisticRegression(featuresCol="x", labelCol="label", elasticNetParam=1.0, regParam=penalty, maxIter=60).fit(binary.cache())
-    binary.unpersist()
+    holds = array_to_vector(F.array(*(F.expr(r).cast("double") for r in rules)))
+    binary = materialize(rows.select(holds.alias("x"), "label"))
+    lasso = LogisticRegression(featuresCol="x", labelCol="label", elasticNetParam=1.0, regParam=penalty, maxIter=60).fit(binary)
     weights = zip(rules, lasso.coefficients.toArray().tolist(), strict=True)
     return RuleModel(float(lasso.intercept), tuple((r, w) for r, w in weights if w))
 
