@@ -5,7 +5,9 @@ all points) into a single task. Instead the rows are range-partitioned on (group
 so a hot group is spread over many partitions. Each partition numbers its rows with
 ``monotonically_increasing_id`` (consecutive within a partition once sorted), and a small
 table of per-(partition, group) counts gives each slice its offset, the number of rows of
-the same group in earlier partitions. That table has at most one row per partition and per
+the same group in earlier partitions. The partitioned rows are written once and both sides
+read them back: Spark samples the range bounds anew each time it plans the partitioning, so
+offsets from a second run would belong to other partitions. That table has at most one row per partition and per
 group, so AQE broadcasts it whenever it is small; it is not hinted, because the number of
 groups grows with the data.
 """
@@ -15,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..runtime import materialize
+
 
 def with_positions(
     df: DataFrame,
@@ -31,7 +35,7 @@ def with_positions(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, order_col]
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())

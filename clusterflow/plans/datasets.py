@@ -141,9 +141,12 @@ def kmeans_fit_from_seeds(spark: SparkSession, base_dir: str, work_dir: str | No
 
 
 def kmeans_fit_with_seed_points(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """As ``kmeans_fit_from_seeds``, with each seed also counted as an extra data point."""
+    """As ``kmeans_fit_from_seeds``, with each seed also counted as an extra data point.
+
+    Datasets without a clean point are left out.
+    """
     clean = _clean(spark, base_dir).select("dataset_id", "features")
-    seeds = _seeds(spark, base_dir)
+    seeds = _seeds(spark, base_dir).join(clean.select("dataset_id").distinct(), "dataset_id", "left_semi")
     training = clean.unionByName(seeds.select("dataset_id", F.col("centroid").alias("features")))
     result = km.lloyd(training, seeds, DATASET, 400, 0.001, work_dir)
     return km.fit_report(training, result)
@@ -267,6 +270,20 @@ def kmeans_pp(spark: SparkSession, base_dir: str, seed: int = seeding.DEFAULT_SE
     )
 
 
+def seeding_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether distance-weighted seeding can find the k seeds of each dataset, and if not, why.
+
+    Seeding needs more points than seeds, and at least as many distinct places: once every
+    place holds a seed, all remaining weights are 0.
+    """
+    clean = _clean(spark, base_dir)
+    places = clean.groupBy("dataset_id", "features").agg(F.count(F.lit(1)).alias("_n"))
+    counts = places.groupBy("dataset_id").agg(F.sum("_n").alias("points"), F.count(F.lit(1)).alias("places"))
+    spec = table(spark, base_dir, "datasets").select("dataset_id", F.coalesce("target_k", F.lit(3)).cast("int").alias("k"))
+    status = F.when(F.col("points") <= F.col("k"), "too few points").when(F.col("places") < F.col("k"), "zero weight").otherwise("ok")
+    return spec.join(counts, "dataset_id", "left").fillna(0, ["points", "places"]).select("dataset_id", "k", "points", "places", status.alias("status"))
+
+
 ELBOW_MAX_K = 10
 
 
@@ -312,9 +329,9 @@ def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silhouette_estimate(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
     """Estimated mean silhouette under the tags, within 0.02 of the exact value with
-    probability 0.99; ``exact`` tells whether the dataset was small enough to score whole."""
+    probability 0.99."""
     scores = sil.estimate(_tagged(spark, base_dir), seed)
-    return scores.select(F.col("g").alias("dataset_id"), "n", F.col("labels").alias("tags"), "silhouette", "exact")
+    return scores.select(F.col("g").alias("dataset_id"), "n", F.col("labels").alias("tags"), "silhouette")
 
 
 def kmeans_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph
+from ..operators.products import judged_products, products
+from ..runtime import table
 from . import files
 
 FILE = "file_id"
@@ -85,3 +87,18 @@ def transpose(spark: SparkSession, base_dir: str) -> DataFrame:
 def matmul(spark: SparkSession, base_dir: str) -> DataFrame:
     """The d x d Gram matrix X^T X of each file."""
     return _by_file(graph.gram_cells(_points(spark, base_dir)))
+
+
+def _multiplications(spark: SparkSession, base_dir: str) -> DataFrame:
+    jobs = table(spark, base_dir, "matrix_jobs").filter("goal = 'multiply'")
+    return judged_products(jobs, table(spark, base_dir, "matrices"), table(spark, base_dir, "matrix_cells"))
+
+
+def matrix_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product of every pair of supplied matrices that a job asks for and whose shapes fit."""
+    return products(_multiplications(spark, base_dir), table(spark, base_dir, "matrix_cells"))
+
+
+def failed_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(job_id, reason)`` of every multiplication that can't run."""
+    return _multiplications(spark, base_dir).filter("reason is not null").select("job_id", "reason")

@@ -39,7 +39,7 @@ def parse_lines(point_files: DataFrame, point_lines: DataFrame) -> DataFrame:
     null ``width``, ``values`` and ``bad``.
     """
     kinds = point_files.select("file_id", "kind")
-    body = F.regexp_replace(F.col("text"), "\r$", "")
+    body = F.regexp_replace(F.col("text"), r"\r\z", "")
     blank = F.trim(body) == F.lit("")
     cells = F.split(body, ",", -1)
     values = F.transform(cells, finite_number)
