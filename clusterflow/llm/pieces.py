@@ -11,6 +11,7 @@ rank merges, that isn't always the one that merging finds; it decodes to the sam
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -59,10 +60,14 @@ class PieceVocabulary:
     def automaton(self) -> ahocorasick.Automaton:
         made = ahocorasick.Automaton()
         for piece, score, i in self.pieces:
-            made.add_word(piece, (len(piece), score, (i,)))
+            made.add_word(piece, (len(piece), score, i))
         made.make_automaton()
         return made
 
+    @cached_property
+    def single(self) -> frozenset[str]:
+        return frozenset(piece for piece, _, _ in self.pieces if len(piece) == 1)
+
     @cached_property
     def unknown_score(self) -> float:
         return min(score for _, score, _ in self.pieces) - 10
@@ -77,35 +82,42 @@ class PieceVocabulary:
 
     def segment(self, unit: str) -> tuple[int, ...]:
         """Ids of the best-scoring segmentation; ties go to the longer last piece."""
+        if not self.single.issuperset(unit):
+            return self._segment_with_bytes(unit)
         n = len(unit)
-        best: list[float] = [0.0] * (n + 1)
-        link: list[tuple[int, tuple[int, ...]] | None] = [None] * (n + 1)
-        at, single = 0, True
-
-        def close(end: int) -> None:
-            # No piece is this character alone: its bytes are the way to step over it.
-            score = best[end - 1] + self.unknown_score
-            if link[end] is None or score > best[end]:
-                best[end] = score
-                link[end] = (end - 1, tuple(self.byte_ids[b] for b in unit[end - 1].encode()))
-
-        for last, (length, gain, ids) in self.automaton.iter(unit):
+        best = [0.0] + [-math.inf] * n
+        link: list[tuple[int, int]] = [(0, 0)] * (n + 1)
+        for last, (length, gain, i) in self.automaton.iter(unit):
             end = last + 1
-            if end != at:
-                if not single:
-                    close(at)
-                for skipped in range(at + 1, end):
-                    close(skipped)
-                at, single = end, False
-            score = best[end - length] + gain
-            if link[end] is None or score > best[end]:
+            start = end - length
+            score = best[start] + gain
+            if score > best[end]:
                 best[end] = score
-                link[end] = (end - length, ids)
-            single = single or length == 1
-        if not single:
-            close(at)
-        for skipped in range(at + 1, n + 1):
-            close(skipped)
+                link[end] = (start, i)
+        parts = []
+        while n:
+            n, i = link[n]
+            parts.append(i)
+        parts.reverse()
+        return tuple(parts)
+
+    def _segment_with_bytes(self, unit: str) -> tuple[int, ...]:
+        """As ``segment``, where a character without a piece of its own may become its bytes."""
+        n = len(unit)
+        ending: list[list[tuple[int, float, int]]] = [[] for _ in range(n + 1)]
+        for last, found in self.automaton.iter(unit):
+            ending[last + 1].append(found)
+        best = [0.0] + [-math.inf] * n
+        link: list[tuple[int, tuple[int, ...]]] = [(0, ())] * (n + 1)
+        for end in range(1, n + 1):
+            ways = [(length, gain, (i,)) for length, gain, i in ending[end]]
+            if (char := unit[end - 1]) not in self.single:
+                ways.append((1, self.unknown_score, tuple(self.byte_ids[b] for b in char.encode())))
+            for length, gain, ids in ways:
+                score = best[end - length] + gain
+                if score > best[end]:
+                    best[end] = score
+                    link[end] = (end - length, ids)
         parts = []
         while n:
             n, ids = link[n]
