@@ -17,19 +17,16 @@ moves all groups that have not converged yet:
 
 from __future__ import annotations
 
-import math
 import os
 import re
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from ..functions.vectors import dist, nearest
-from ..runtime import completed, list_dirs, new_work_dir, save
+from ..runtime import completed, list_dirs, new_work_dir, save, small
 
 # Largest total number of centroid coordinates (sum of k·d over groups) that is broadcast.
 BROADCAST_CELL_LIMIT = 20_000_000
@@ -70,11 +67,6 @@ def assign(
     )
 
 
-# Widths up to this are summed as one aggregate column per coordinate; wider vectors are
-# exploded into (coordinate, value) rows first.
-UNROLL_WIDTH_LIMIT = 256
-
-
 def max_width(points: DataFrame) -> int:
     """Largest vector width in ``points`` (one small aggregate job)."""
     return int(points.agg(F.max(F.size("features"))).first()[0] or 0)
@@ -85,31 +77,17 @@ def member_sums(
 ) -> DataFrame:
     """``(<keys>, size, sums)``: member count and coordinate-wise sum of ``features`` per key.
 
-    One aggregation with map-side partial sums, so each task sends at most one row per key.
-    Vectors of one key must share a width. With ``flag_col`` the result also has
-    ``flagged``, the number of members whose flag is true.
+    One aggregation with a sum per coordinate and map-side partial sums, so each task sends at
+    most one row per key. Vectors of one key must share a width. With ``flag_col`` the result
+    also has ``flagged``, the number of members whose flag is true.
     """
     if width is None:
         width = max_width(assigned)
     flagged = [F.count_if(F.col(flag_col)).alias("flagged")] if flag_col else []
-    if width <= UNROLL_WIDTH_LIMIT:
-        parts = [F.sum(F.try_element_at("features", F.lit(i + 1))).alias(f"_s{i}") for i in range(width)]
-        agg = assigned.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("size"), F.max(F.size("features")).alias("_w"), *flagged, *parts
-        )
-        sums = F.slice(F.array(*[F.col(f"_s{i}") for i in range(width)]), 1, F.col("_w")) if width else F.array()
-        extra = ["flagged"] if flag_col else []
-        return agg.select(*keys, "size", *extra, sums.cast("array<double>").alias("sums"))
-    cells = assigned.select(*keys, F.posexplode("features").alias("dim", "value"))
-    per_dim = cells.groupBy(*keys, "dim").agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    wide = per_dim.groupBy(*keys).agg(
-        F.max("_n").alias("size"),
-        F.transform(F.array_sort(F.collect_list(F.struct("dim", "_sum"))), lambda c: c["_sum"]).alias("sums"),
-    )
-    if flag_col:
-        counts = assigned.groupBy(*keys).agg(*flagged)
-        wide = wide.join(counts, keys).select(*keys, "size", "flagged", "sums")
-    return wide
+    # One parsed expression: a Column object per coordinate would cost more than a small round.
+    each = ", ".join(f"sum(try_element_at(features, {i + 1}))" for i in range(width))
+    sums = F.expr(f"slice(array({each}), 1, max(size(features)))").cast("array<double>").alias("sums")
+    return assigned.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"), *flagged, sums)
 
 
 def member_means(assigned: DataFrame, group_cols: list[str], width: int | None = None) -> DataFrame:
@@ -187,81 +165,42 @@ def _done_rounds(spark, work_dir: str) -> list[int]:
     )
 
 
-# Largest model (sum of k·d over groups) whose Lloyd state is kept on the driver between
-# rounds. Such a model is broadcast every round anyway; keeping it on the driver saves the
-# per-round write and read of the state table, which is written in the background instead.
-DRIVER_STATE_CELL_LIMIT = 2_000_000
+def _cells_of(state: DataFrame) -> int:
+    """Centroid coordinates held by a state table (one small aggregate job)."""
+    cells = F.aggregate("cents", F.lit(0), lambda acc, c: acc + F.size(c["centroid"]))
+    return int(state.agg(F.sum(cells)).first()[0] or 0)
 
 
-def _rounds_on_driver(pts: DataFrame, state: DataFrame, g: list[str], width: int, work_dir: str, r: int):
-    """Run the remaining Lloyd rounds with the model-sized state held on the driver.
+def _member(c: F.Column) -> F.Column:
+    """What ``_members`` holds for centroid ``c``; null for a cluster without members."""
+    return F.try_element_at(F.col("_members"), c["cluster"])
 
-    Each round is one Spark job: the points are assigned against the broadcast centroids
-    and summed per (group, cluster) with map-side partial sums; only those k sums per group
-    come back. The new centroids, shifts and stop tests are computed from them exactly as the
-    distributed loop does (mean = sum / size; shift = sqrt of the squared differences summed in
-    coordinate order). Every round's state is written to ``work_dir`` by a background thread,
-    so a stopped fit resumes from the last round on disk. Returns the final state as read
-    back from disk and the last round number.
+
+def _moved(state: DataFrame, assigned: DataFrame, group_cols: list[str], width: int, flag_col: str | None = None) -> DataFrame:
+    """``state`` with the outcome of one assignment.
+
+    Adds ``_members`` (a map from cluster to its ``member_sums``), ``_new`` (the centroids at
+    their members' means, empty clusters unmoved) and ``_shift`` (the largest move). Sums and
+    state meet in one aggregation per group, so nothing but k sums per group is shuffled and
+    no join is needed. Groups without assigned points keep their centroids.
     """
-    spark = pts.sparkSession
-    schema = state.schema
-    packed_schema = StructType([schema[c] for c in g] + [StructField("_cents", schema["cents"].dataType)])
-    groups = {}
-    for row in state.collect():
-        groups[tuple(row[c] for c in g)] = {
-            "cents": [(c["cluster"], list(c["centroid"])) for c in row["cents"]],
-            "prev": [(c["cluster"], list(c["centroid"])) for c in row["prev"]],
-            "rounds": row["rounds"],
-            "converged": row["converged"],
-            "max_iter": row["_max_iter"],
-            "eps": row["_eps"],
-        }
-
-    def state_rows():
-        return [
-            (*key, st["cents"], st["prev"], st["rounds"], st["converged"], st["max_iter"], st["eps"])
-            for key, st in groups.items()
-        ]
-
-    writes = []
-    with ThreadPoolExecutor(max_workers=1) as writer:
-        while True:
-            active = [k for k, st in groups.items() if not st["converged"] and st["rounds"] < st["max_iter"]]
-            if not active:
-                break
-            r += 1
-            packed = spark.createDataFrame([(*k, groups[k]["cents"]) for k in active], packed_schema)
-            assigned = pts.join(F.broadcast(packed), g).select(
-                *g, "features", nearest(F.col("features"), F.col("_cents"))["cluster"].alias("cluster")
-            )
-            members = {}
-            for row in member_sums(assigned, [*g, "cluster"], width).collect():
-                members.setdefault(tuple(row[c] for c in g), {})[row["cluster"]] = (row["size"], row["sums"])
-            for key in active:
-                st = groups[key]
-                sums = members.get(key, {})
-                moved, shift = [], 0.0
-                for cluster, centroid in st["cents"]:
-                    if cluster in sums:
-                        size, total = sums[cluster]
-                        new = [v / size for v in total]
-                    else:
-                        new = centroid
-                    sq = 0.0
-                    for a, b in zip(centroid, new):
-                        sq += (a - b) * (a - b)
-                    shift = max(shift, math.sqrt(sq))
-                    moved.append((cluster, new))
-                st["prev"], st["cents"] = st["cents"], moved
-                st["rounds"] += 1
-                st["converged"] = shift < st["eps"]
-            snapshot = spark.createDataFrame(state_rows(), schema)
-            path = os.path.join(work_dir, f"round={r}")
-            writes.append(writer.submit(lambda df=snapshot, p=path: df.write.mode("overwrite").parquet(p)))
-        for w in writes:
-            w.result()
-    return spark.read.parquet(os.path.join(work_dir, f"round={r}")), r
+    g = list(group_cols)
+    sums = member_sums(assigned, [*g, "cluster"], width, flag_col)
+    found = F.struct("cluster", F.struct(*[c for c in sums.columns if c not in (*g, "cluster")]))
+    held = F.struct(*[c for c in state.columns if c not in g])
+    rows = sums.select(*g, found.alias("_found")).unionByName(state.select(*g, held.alias("_held")), allowMissingColumns=True)
+    by_group = rows.groupBy(*g).agg(
+        F.map_from_entries(F.collect_list("_found")).alias("_members"), F.first("_held", ignorenulls=True).alias("_held")
+    )
+    mean = F.transform(
+        "cents",
+        lambda c: F.struct(
+            c["cluster"].alias("cluster"),
+            F.coalesce(F.transform(_member(c)["sums"], lambda v: v / _member(c)["size"]), c["centroid"]).alias("centroid"),
+        ),
+    )
+    shift = F.array_max(F.zip_with("cents", "_new", lambda a, b: dist(a["centroid"], b["centroid"])))
+    return by_group.select(*g, "_held.*", "_members").withColumn("_new", mean).withColumn("_shift", shift)
 
 
 def lloyd(
@@ -281,8 +220,8 @@ def lloyd(
     the first round in which every centroid moved less than ``eps``, or after ``max_iter``
     rounds. Only groups that have seeds and at least one point are fitted.
 
-    The state is one row per group holding its k centroids, so a round is one aggregation
-    over the points plus work on a table with one row per group. With ``work_dir`` naming
+    The state is a table of one row per group holding its k centroids. Points of groups that
+    have stopped leave the cache once they are more than half of it. With ``work_dir`` naming
     the folder of an earlier, stopped run of the same fit, it resumes from the last round
     on disk.
     """
@@ -290,7 +229,7 @@ def lloyd(
     g = list(group_cols)
     pts = points.select(*g, "features").persist(StorageLevel.MEMORY_AND_DISK)
     work_dir = work_dir or new_work_dir(spark, "lloyd")
-    width = max_width(pts)
+    cached, width = pts.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("features")), F.lit(0))).first()
 
     rounds_on_disk = _done_rounds(spark, work_dir)
     if rounds_on_disk:
@@ -312,71 +251,44 @@ def lloyd(
                 F.col("_cents").alias("prev"),
                 F.lit(0).alias("rounds"),
                 F.lit(False).alias("converged"),
+                F.lit(0).cast("long").alias("points"),
                 "_max_iter",
                 "_eps",
             )
         )
         state = save(start, os.path.join(work_dir, "round=0"))
-    cells = (
-        state.agg(F.sum(F.aggregate("cents", F.lit(0), lambda acc, c: acc + F.size(c["centroid"])))).first()[0] or 0
-    )
-    broadcast = cells <= BROADCAST_CELL_LIMIT
+    broadcast = _cells_of(state) <= BROADCAST_CELL_LIMIT
 
     running = ~F.col("converged") & (F.col("rounds") < F.col("_max_iter"))
-    if cells <= DRIVER_STATE_CELL_LIMIT:
-        state, r = _rounds_on_driver(pts, state, g, width, work_dir, r)
-        more = False
-    else:
-        more = state.filter(running).limit(1).count() > 0
+    more = state.filter(running).limit(1).count() > 0
     while more:
         r += 1
-        active = state.filter(running)
-        packed = active.select(*g, F.col("cents").alias("_cents"))
+        packed = state.filter(running).select(*g, F.col("cents").alias("_cents"))
         if broadcast:
             packed = F.broadcast(packed)
-        assigned = (
-            pts.join(packed, g)
-            .select(*g, "features", nearest(F.col("features"), F.col("_cents"))["cluster"].alias("cluster"))
-        )
-        sums = member_sums(assigned, [*g, "cluster"], width)
-        by_group = sums.groupBy(*g).agg(
-            F.map_from_entries(F.collect_list(F.struct("cluster", F.struct("size", "sums")))).alias("_m")
+        assigned = pts.join(packed, g).select(
+            *g, "features", nearest(F.col("features"), F.col("_cents"))["cluster"].alias("cluster")
         )
-        moved = F.transform(
-            "cents",
-            lambda c: F.struct(
-                c["cluster"].alias("cluster"),
-                F.coalesce(
-                    F.transform(
-                        F.try_element_at(F.col("_m"), c["cluster"])["sums"],
-                        lambda v: v / F.try_element_at(F.col("_m"), c["cluster"])["size"],
-                    ),
-                    c["centroid"],
-                ).alias("centroid"),
-            ),
-        )
-        stepped = (
-            active.join(by_group, g, "left")
-            .withColumn("_new", moved)
-            .withColumn(
-                "_shift",
-                F.array_max(F.zip_with("cents", "_new", lambda a, b: dist(a["centroid"], b["centroid"]))),
-            )
-            .select(
-                *g,
-                F.col("_new").alias("cents"),
-                F.col("cents").alias("prev"),
-                F.lit(r).alias("rounds"),
-                (F.col("_shift") < F.col("_eps")).alias("converged"),
-                "_max_iter",
-                "_eps",
-            )
+        nxt = _moved(state, assigned, g, width).select(
+            *g,
+            F.when(running, F.col("_new")).otherwise(F.col("cents")).alias("cents"),
+            F.when(running, F.col("cents")).otherwise(F.col("prev")).alias("prev"),
+            (F.col("rounds") + running.cast("int")).alias("rounds"),
+            F.when(running, F.col("_shift") < F.col("_eps")).otherwise(F.col("converged")).alias("converged"),
+            F.aggregate(F.map_values("_members"), F.lit(0).cast("long"), lambda n, m: n + m["size"]).alias("points"),
+            "_max_iter",
+            "_eps",
         )
-        # The write also counts the groups still running, so no separate job checks for them.
+        # The write also counts what is still running, so no separate job checks for it.
         left = Observation(f"lloyd-{r}")
-        nxt = state.filter(~running).unionByName(stepped).observe(left, F.count_if(running).alias("running"))
+        nxt = nxt.observe(left, F.count_if(running).alias("groups"), F.sum(F.when(running, F.col("points"))).alias("points"))
         state = save(nxt, os.path.join(work_dir, f"round={r}"))
-        more = (left.get.get("running") or 0) > 0
+        more = left.get["groups"] > 0
+        if more and 2 * left.get["points"] < cached:
+            fewer = pts.join(small(state.filter(running).select(*g)), g, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+            cached = fewer.count()
+            pts.unpersist()
+            pts = fewer
     pts.unpersist()
     model = state.select(
         *g,
@@ -403,109 +315,6 @@ def fit_report(points: DataFrame, result: LloydResult) -> DataFrame:
     )
 
 
-def _entry(c: F.Column) -> F.Column:
-    """The per-cluster aggregates of centroid ``c`` from the group's ``_m`` map."""
-    return F.try_element_at(F.col("_m"), c["cluster"])
-
-
-def cells_of(state: DataFrame) -> int:
-    """Centroid coordinates held by a packed state table (one small aggregate job)."""
-    return int(
-        state.agg(F.sum(F.aggregate("cents", F.lit(0), lambda acc, c: acc + F.size(c["centroid"])))).first()[0] or 0
-    )
-
-
-def _daily_steps_on_driver(pts, state, g, width, step_path, s, max_iter, eps):
-    """The daily refit's remaining steps with the model-sized state held on the driver.
-
-    Each step is one Spark job: assignment against the broadcast centroids of every
-    unfinished group's current day, and member sums per (group, cluster) together with the
-    count of members recorded up to the day before. The step's state (with the day finished
-    in it and the sizes counted in it) is written by a background thread, in the same layout
-    as the distributed loop, so a stopped refit resumes from the last step on disk.
-    """
-    spark = pts.sparkSession
-    schema = state.schema
-    packed_schema = StructType(
-        [schema[c] for c in g] + [StructField("_cents", schema["cents"].dataType), StructField("_day", schema["day"].dataType)]
-    )
-    fields = ["day", "first_day", "last_day", "rounds", "counting", "done"]
-    groups = {}
-    for row in state.collect():
-        st = {f: row[f] for f in fields}
-        st["cents"] = [(c["cluster"], list(c["centroid"])) for c in row["cents"]]
-        groups[tuple(row[c] for c in g)] = st
-
-    writes = []
-    with ThreadPoolExecutor(max_workers=1) as writer:
-        while True:
-            active = [k for k, st in groups.items() if not st["done"]]
-            if not active:
-                break
-            s += 1
-            packed = spark.createDataFrame(
-                [(*k, groups[k]["cents"], groups[k]["day"]) for k in active], packed_schema
-            )
-            assigned = (
-                pts.join(F.broadcast(packed), g)
-                .filter(F.col("day") <= F.col("_day"))
-                .select(
-                    *g,
-                    "features",
-                    (F.col("day") <= F.col("_day") - 1).alias("_prev"),
-                    nearest(F.col("features"), F.col("_cents"))["cluster"].alias("cluster"),
-                )
-            )
-            members = {}
-            for row in member_sums(assigned, [*g, "cluster"], width, "_prev").collect():
-                members.setdefault(tuple(row[c] for c in g), {})[row["cluster"]] = (
-                    row["size"], row["sums"], row["flagged"]
-                )
-            rows = []
-            for key, st in groups.items():
-                if st["done"]:
-                    rows.append((*key, st["cents"], *[st[f] for f in fields], None, None, None, None))
-                    continue
-                sums = members.get(key, {})
-                moved, shift = [], 0.0
-                for cluster, centroid in st["cents"]:
-                    new = [v / sums[cluster][0] for v in sums[cluster][1]] if cluster in sums else centroid
-                    sq = 0.0
-                    for a, b in zip(centroid, new):
-                        sq += (a - b) * (a - b)
-                    shift = max(shift, math.sqrt(sq))
-                    moved.append((cluster, new))
-                finished = not st["counting"] and (shift < eps or st["rounds"] + 1 >= max_iter)
-                first_round = st["rounds"] == 0 and st["day"] > st["first_day"]
-                sizes = [(cluster, sums[cluster][2] if cluster in sums else 0) for cluster, _ in st["cents"]]
-                nxt = {
-                    "cents": st["cents"] if st["counting"] else moved,
-                    "day": st["day"] + 1 if finished else st["day"],
-                    "first_day": st["first_day"],
-                    "last_day": st["last_day"],
-                    "rounds": 0 if finished else st["rounds"] + 1,
-                    "counting": finished and st["day"] + 1 > st["last_day"],
-                    "done": st["counting"],
-                }
-                rows.append(
-                    (
-                        *key,
-                        nxt["cents"],
-                        *[nxt[f] for f in fields],
-                        st["day"] if finished else None,
-                        moved if finished else None,
-                        st["day"] - 1 if first_round else None,
-                        sizes if first_round else None,
-                    )
-                )
-                groups[key] = nxt
-            snapshot = spark.createDataFrame(rows, schema)
-            writes.append(writer.submit(lambda df=snapshot, p=step_path("state", s): df.write.mode("overwrite").parquet(p)))
-        for w in writes:
-            w.result()
-    return spark.read.parquet(step_path("state", s)), s
-
-
 @dataclass
 class DailyResult:
     """Per group, day and cluster: ``centroid`` and ``size`` (members under that day's final
@@ -542,7 +351,8 @@ def lloyd_daily(
     spark = points.sparkSession
     g = list(group_cols)
     work_dir = work_dir or new_work_dir(spark, "daily")
-    pts = points.select(*g, "day", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    # Sorted by day, so that a step skips cached batches of days that no group has reached.
+    pts = points.select(*g, "day", "features").sortWithinPartitions("day").persist(StorageLevel.MEMORY_AND_DISK)
     width = max_width(pts)
 
     def step_path(kind: str, s: int) -> str:
@@ -574,97 +384,52 @@ def lloyd_daily(
             F.transform("_cents", lambda c: F.struct(c["cluster"].alias("cluster"), F.lit(0).cast("long").alias("size"))).alias("sizes"),
         )
         state = save(start, step_path("state", 0))
-    broadcast = (
-        state.agg(F.sum(F.aggregate("cents", F.lit(0), lambda acc, c: acc + F.size(c["centroid"])))).first()[0] or 0
-    ) <= BROADCAST_CELL_LIMIT
+    broadcast = _cells_of(state) <= BROADCAST_CELL_LIMIT
 
-    if cells_of(state) <= DRIVER_STATE_CELL_LIMIT:
-        state, s = _daily_steps_on_driver(pts, state, g, width, step_path, s, max_iter, eps)
-        running = False
-    else:
-        running = state.filter(~F.col("done")).limit(1).count() > 0
-    while running:
+    running = ~F.col("done")
+    reached = state.filter(running).agg(F.max("day")).first()[0]
+    while reached is not None:
         s += 1
-        active = state.filter(~F.col("done"))
-        packed = active.select(*g, F.col("cents").alias("_cents"), F.col("day").alias("_day"))
+        packed = state.filter(running).select(*g, F.col("cents").alias("_cents"), F.col("day").alias("_day"))
         if broadcast:
             packed = F.broadcast(packed)
         assigned = (
-            pts.join(packed, g)
+            pts.filter(F.col("day") <= F.lit(reached))
+            .join(packed, g)
             .filter(F.col("day") <= F.col("_day"))
             .select(
                 *g,
                 "features",
-                (F.col("day") <= F.col("_day") - 1).alias("_prev"),
+                (F.col("day") < F.col("_day")).alias("_earlier"),
                 nearest(F.col("features"), F.col("_cents"))["cluster"].alias("cluster"),
             )
         )
-        sums = member_sums(assigned, [*g, "cluster"], width, "_prev")
-        by_group = sums.groupBy(*g).agg(
-            F.map_from_entries(
-                F.collect_list(F.struct("cluster", F.struct("size", "sums", F.col("flagged").alias("prev_size"))))
-            ).alias("_m")
-        )
-        moved = F.transform(
+        finished = running & ~F.col("counting") & ((F.col("_shift") < F.lit(eps)) | (F.col("rounds") + 1 >= max_iter))
+        # A day's first round assigns points to the centroids of the day before.
+        first_round = running & (F.col("rounds") == 0) & (F.col("day") > F.col("first_day"))
+        sizes = F.transform(
             "cents",
             lambda c: F.struct(
-                c["cluster"].alias("cluster"),
-                F.coalesce(F.transform(_entry(c)["sums"], lambda v: v / _entry(c)["size"]), c["centroid"]).alias("centroid"),
+                c["cluster"].alias("cluster"), F.coalesce(_member(c)["flagged"], F.lit(0)).cast("long").alias("size")
             ),
         )
-        prev_sizes = F.transform(
-            "cents",
-            lambda c: F.struct(
-                c["cluster"].alias("cluster"), F.coalesce(_entry(c)["prev_size"], F.lit(0)).cast("long").alias("size")
-            ),
-        )
-        finished = ~F.col("counting") & ((F.col("_shift") < F.lit(eps)) | (F.col("rounds") + 1 >= max_iter))
-        stepped = (
-            active.join(by_group, g, "left")
-            .withColumn("_new", moved)
-            .withColumn(
-                "_shift", F.array_max(F.zip_with("cents", "_new", lambda a, b: dist(a["centroid"], b["centroid"])))
-            )
-            .withColumn("_finished", finished)
-            .select(
-                *g,
-                F.when(F.col("counting"), F.col("cents")).otherwise(F.col("_new")).alias("cents"),
-                F.when(F.col("_finished"), F.col("day") + 1).otherwise(F.col("day")).alias("day"),
-                "first_day",
-                "last_day",
-                F.when(F.col("_finished"), F.lit(0)).otherwise(F.col("rounds") + 1).alias("rounds"),
-                (F.col("_finished") & (F.col("day") + 1 > F.col("last_day"))).alias("counting"),
-                F.col("counting").alias("done"),
-                # The day finished in this step, with its final centroids.
-                F.when(F.col("_finished"), F.col("day")).alias("model_day"),
-                F.when(F.col("_finished"), F.col("_new")).alias("model"),
-                # Members of the previous day's final centroids, counted in a day's first round.
-                F.when((F.col("rounds") == 0) & (F.col("day") > F.col("first_day")), F.col("day") - 1).alias(
-                    "sizes_day"
-                ),
-                F.when((F.col("rounds") == 0) & (F.col("day") > F.col("first_day")), prev_sizes).alias("sizes"),
-            )
-        )
-        # Types come from the state on disk, so building the step forces no extra analysis.
-        carried = state.filter(F.col("done")).select(
+        nxt = _moved(state, assigned, g, width, "_earlier").select(
             *g,
-            "cents",
-            "day",
+            F.when(running & ~F.col("counting"), F.col("_new")).otherwise(F.col("cents")).alias("cents"),
+            (F.col("day") + finished.cast("int")).alias("day"),
             "first_day",
             "last_day",
-            "rounds",
-            "counting",
-            "done",
-            F.lit(None).cast("int").alias("model_day"),
-            F.lit(None).cast(state.schema["model"].dataType).alias("model"),
-            F.lit(None).cast("int").alias("sizes_day"),
-            F.lit(None).cast(state.schema["sizes"].dataType).alias("sizes"),
+            F.when(finished, F.lit(0)).otherwise(F.col("rounds") + 1).alias("rounds"),
+            (finished & (F.col("day") + 1 > F.col("last_day"))).alias("counting"),
+            (F.col("done") | F.col("counting")).alias("done"),
+            F.when(finished, F.col("day")).alias("model_day"),
+            F.when(finished, F.col("_new")).alias("model"),
+            F.when(first_round, F.col("day") - 1).alias("sizes_day"),
+            F.when(first_round, sizes).alias("sizes"),
         )
-        # The write also counts the groups left, so no separate job checks for them.
         left = Observation(f"daily-{s}")
-        nxt = carried.unionByName(stepped).coalesce(1).observe(left, F.count_if(~F.col("done")).alias("active"))
-        state = save(nxt, step_path("state", s))
-        running = (left.get.get("active") or 0) > 0
+        state = save(nxt.observe(left, F.max(F.when(running, F.col("day"))).alias("day")), step_path("state", s))
+        reached = left.get["day"]
     pts.unpersist()
     steps = spark.read.parquet(os.path.join(work_dir, "state")).filter((F.col("step") >= 1) & (F.col("step") <= s))
     models = steps.filter(F.col("model_day").isNotNull()).select(

@@ -76,7 +76,7 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def save(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def completed(spark: SparkSession, path: str) -> bool:

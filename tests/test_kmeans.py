@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 import duckdb
 import numpy as np
@@ -49,6 +50,32 @@ def test_lloyd_matches_numpy_with_ties_and_empty_clusters(spark):
     assert got[3].centroid == [100.0, 100.0]
 
 
+def test_groups_that_stop_apart_resume_and_have_wide_vectors(spark, scratch_dir):
+    rng = np.random.default_rng(5)
+    # A small wide group runs on while a large one, on two places only, stops early.
+    line = np.sort(rng.uniform(0, 100, size=60))
+    groups = {1: np.outer(line, np.ones(300)), 2: np.repeat([[0.0, 0.0], [9.0, 9.0]], 100, axis=0)}
+    rows = [(g, p.tolist()) for g, x in groups.items() for p in x]
+    pts = spark.createDataFrame(rows, "g long, features array<double>")
+    seeds = {1: groups[1][:3], 2: groups[2][[0, 150]]}
+    sd = spark.createDataFrame([(g, j, p.tolist()) for g, s in seeds.items() for j, p in enumerate(s)], "g long, cluster int, centroid array<double>")
+    whole, stopped = os.path.join(scratch_dir, "whole"), os.path.join(scratch_dir, "stopped")
+
+    def fit(folder):
+        return {(r.g, r.cluster): r for r in km.lloyd(pts, sd, ["g"], work_dir=folder).centroids().collect()}
+
+    got = fit(whole)
+    for g, x in groups.items():
+        c, rounds, converged, _ = numpy_lloyd(x, seeds[g])
+        for j, centre in enumerate(c):
+            assert np.allclose(got[g, j].centroid, centre, atol=1e-9)
+            assert (got[g, j].rounds, got[g, j].converged) == (rounds, converged)
+    assert got[1, 0].rounds > 2 > got[2, 0].rounds
+    for n in (0, 1):
+        shutil.copytree(os.path.join(whole, f"round={n}"), os.path.join(stopped, f"round={n}"))
+    assert fit(stopped) == got
+
+
 def test_kmeans_first_k_matches_numpy(spark, sf001):
     clean = {}
     for r in duck(sql.CLEAN_POINTS, sf001):
