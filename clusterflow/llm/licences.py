@@ -40,10 +40,11 @@ COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©)[^\n]*$|^[^\p{L}\
 def canonical(text: Column) -> Column:
     """The canonical form; an empty string if nothing but punctuation or copyright lines is left."""
     form = F.regexp_replace(text, COPYRIGHT_LINE, " ")
-    form = F.trim(F.regexp_replace(F.lower(form), r"[^\p{L}\p{N}]+", " "))
+    # Two spaces between words, so that each word has one of its own on either side.
+    form = F.concat(F.lit(" "), F.regexp_replace(F.lower(form), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
-        form = F.when(form.contains(spelling), F.regexp_replace(form, rf"\b{spelling}\b", usual)).otherwise(form)
-    return form
+        form = F.replace(form, *(F.lit(f" {words} ".replace(" ", "  ")[1:-1]) for words in (spelling, usual)))
+    return F.trim(F.replace(form, F.lit("  "), F.lit(" ")))
 
 
 def known_digests(spark: SparkSession, licences: list[tuple[str, str]]) -> DataFrame:

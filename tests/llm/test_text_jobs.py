@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from clusterflow.llm.html_text import visible_text
-from clusterflow.llm.licences import scan_licences
+from clusterflow.llm.licences import canonical, scan_licences
 from clusterflow.llm.mixing import mix_sources
 from clusterflow.llm.near_copies import near_copies
 from clusterflow.llm.near_vectors import near_vectors
@@ -159,6 +159,12 @@ def test_visible_text():
     assert "deep" in visible_text("<table><tr><td>" * 3000 + "deep")
 
 
+def test_equivalent_spellings_are_whole_words(spark):
+    rows = spark.createDataFrame([("Licence, licence! Sub-license (c) V2",), ("v3 licencee",), ("!!",)], "text string")
+    got = [r[0] for r in rows.select(canonical(F.col("text"))).collect()]
+    assert got == ["license license sublicense c version 2", "version 3 licencee", ""]
+
+
 def test_licences_by_text_and_by_line(spark):
     known = [("L-1", "You may use this.\nLicense v2"), ("N-1", "Licensed under N.")]
     rows = [(1, "Copyright 2020 A\nyou MAY use, this -- licence version 2!"), (2, "text\nLicensed under N\nmore"), (3, None), (4, ""), (5, "you may not")]
