@@ -30,6 +30,8 @@ from ..runtime import completed, list_dirs, new_work_dir, save, small
 
 # Largest total number of centroid coordinates (sum of k·d over groups) that is broadcast.
 BROADCAST_CELL_LIMIT = 20_000_000
+# A round that moves no centroid further than rounding does would only repeat itself.
+STANDSTILL = 1e-11
 
 
 def pack_centroids(centroids: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -47,11 +49,17 @@ def _broadcastable(centroids: DataFrame) -> bool:
 
 
 def assign(
-    points: DataFrame, centroids: DataFrame, group_cols: list[str], broadcast: bool | None = None
+    points: DataFrame,
+    centroids: DataFrame,
+    group_cols: list[str],
+    broadcast: bool | None = None,
+    point_cols: list[str] | None = None,
 ) -> DataFrame:
     """Add ``cluster`` and ``d2`` (squared distance) of the nearest centroid to every point.
 
-    Points of groups without centroids are dropped. Ties go to the lowest cluster.
+    Points of groups without centroids are dropped. Ties go to the lowest cluster. If the points
+    have only some of the group columns, ``point_cols``, each one is assigned in every group
+    that agrees with it there.
     """
     if broadcast is None:
         broadcast = _broadcastable(centroids)
@@ -59,7 +67,7 @@ def assign(
     if broadcast:
         packed = F.broadcast(packed)
     return (
-        points.join(packed, group_cols)
+        points.join(packed, point_cols or group_cols)
         .withColumn("_near", nearest(F.col("features"), F.col("_cents")))
         .withColumn("cluster", F.col("_near.cluster"))
         .withColumn("d2", F.col("_near.d2"))
@@ -210,6 +218,7 @@ def lloyd(
     max_iter: int | str = 400,
     eps: float | str = 0.001,
     work_dir: str | None = None,
+    point_cols: list[str] | None = None,
 ) -> LloydResult:
     """Lloyd k-means of every group from its seed centroids.
 
@@ -218,7 +227,8 @@ def lloyd(
     A round assigns every point to its nearest centroid (ties to the lowest cluster) and
     moves each centroid to its members' mean, keeping it when empty. A group stops after
     the first round in which every centroid moved less than ``eps``, or after ``max_iter``
-    rounds. Only groups that have seeds and at least one point are fitted.
+    rounds; once nothing moves any more, the rest of these are counted without being run. Only groups that have seeds and at least one point are fitted. With ``point_cols``,
+    some of the group columns, several models share the points that agree with them there.
 
     The state is a table of one row per group holding its k centroids. Points of groups that
     have stopped leave the cache once they are more than half of it. With ``work_dir`` naming
@@ -227,7 +237,8 @@ def lloyd(
     """
     spark = points.sparkSession
     g = list(group_cols)
-    pts = points.select(*g, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    of_points = point_cols or g
+    pts = points.select(*of_points, "features").persist(StorageLevel.MEMORY_AND_DISK)
     work_dir = work_dir or new_work_dir(spark, "lloyd")
     cached, width = pts.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("features")), F.lit(0))).first()
 
@@ -241,9 +252,9 @@ def lloyd(
         eps_col = F.col(eps) if isinstance(eps, str) else F.lit(float(eps))
         params = seeds.select(*g, max_iter_col.cast("int").alias("_max_iter"), eps_col.cast("double").alias("_eps"))
         params = params.groupBy(*g).agg(F.min("_max_iter").alias("_max_iter"), F.min("_eps").alias("_eps"))
-        fitted_groups = pts.select(*g).distinct()
+        fitted_groups = pts.select(*of_points).distinct()
         start = (
-            pack_centroids(seeds.join(fitted_groups, g, "left_semi"), g)
+            pack_centroids(seeds.join(fitted_groups, of_points, "left_semi"), g)
             .join(params, g)
             .select(
                 *g,
@@ -266,14 +277,16 @@ def lloyd(
         packed = state.filter(running).select(*g, F.col("cents").alias("_cents"))
         if broadcast:
             packed = F.broadcast(packed)
-        assigned = pts.join(packed, g).select(
+        assigned = pts.join(packed, of_points).select(
             *g, "features", nearest(F.col("features"), F.col("_cents"))["cluster"].alias("cluster")
         )
         nxt = _moved(state, assigned, g, width).select(
             *g,
             F.when(running, F.col("_new")).otherwise(F.col("cents")).alias("cents"),
             F.when(running, F.col("cents")).otherwise(F.col("prev")).alias("prev"),
-            (F.col("rounds") + running.cast("int")).alias("rounds"),
+            F.when(running & (F.col("_shift") <= STANDSTILL) & (F.col("_eps") <= F.col("_shift")), F.col("_max_iter"))
+            .otherwise(F.col("rounds") + running.cast("int"))
+            .alias("rounds"),
             F.when(running, F.col("_shift") < F.col("_eps")).otherwise(F.col("converged")).alias("converged"),
             F.aggregate(F.map_values("_members"), F.lit(0).cast("long"), lambda n, m: n + m["size"]).alias("points"),
             "_max_iter",
@@ -285,7 +298,7 @@ def lloyd(
         state = save(nxt, os.path.join(work_dir, f"round={r}"))
         more = left.get["groups"] > 0
         if more and 2 * left.get["points"] < cached:
-            fewer = pts.join(small(state.filter(running).select(*g)), g, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+            fewer = pts.join(small(state.filter(running).select(*of_points).distinct()), of_points, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
             cached = fewer.count()
             pts.unpersist()
             pts = fewer

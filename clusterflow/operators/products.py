@@ -8,23 +8,39 @@ from pyspark.sql import functions as F
 ZERO_BELOW = 1e-9
 
 
-def judged_products(jobs: DataFrame, matrices: DataFrame, cells: DataFrame) -> DataFrame:
-    """``(job_id, left_id, right_id, reason)``; ``reason`` says why a job can't run, else it is null."""
+def judged_products(jobs: DataFrame, matrices: DataFrame, cells: DataFrame, square: bool = False) -> DataFrame:
+    """``(job_id, left_id, right_id, reason)``; ``reason`` says why a job can't run, else it is null.
+
+    With ``square``, the left matrix also needs as many rows as columns.
+    """
     shapes = matrices.select("matrix_id", "n_rows", "n_cols")
     outside = (F.col("i") < 0) | (F.col("j") < 0) | (F.col("i") >= F.col("n_rows")) | (F.col("j") >= F.col("n_cols"))
     infinite = F.isnan("value") | (F.abs("value") == float("inf"))
     broken = cells.join(shapes, "matrix_id").groupBy("matrix_id").agg(F.max(outside | infinite).alias("broken"))
     sound = shapes.join(broken, "matrix_id", "left")
-    left = sound.select(F.col("matrix_id").alias("left_id"), F.col("n_cols").alias("_inner"), F.col("broken").alias("_left"))
+    left = sound.select(F.col("matrix_id").alias("left_id"), F.col("n_rows").alias("_rows"), F.col("n_cols").alias("_inner"), F.col("broken").alias("_left"))
     right = sound.select(F.col("matrix_id").alias("right_id"), F.col("n_rows").alias("_outer"), F.col("broken").alias("_right"))
     reason = (
         F.when(F.col("_inner").isNull() | F.col("_outer").isNull(), "a matrix is missing")
-        .when(F.col("_inner") != F.col("_outer"), "the shapes don't fit")
+        .when((F.col("_inner") != F.col("_outer")) | (F.lit(square) & (F.col("_rows") != F.col("_inner"))), "the shapes don't fit")
         .when(F.coalesce("_left", F.lit(False)) | F.coalesce("_right", F.lit(False)), "a cell is outside its matrix or not finite")
     )
     return jobs.join(left, "left_id", "left").join(right, "right_id", "left").select("job_id", "left_id", "right_id", reason.alias("reason"))
 
 
+def summed(cells: DataFrame) -> DataFrame:
+    """Each place of a matrix once: cells stored for the same place add up."""
+    return cells.groupBy("matrix_id", "i", "j").agg(F.sum("value").alias("value"))
+
+
+def dense_rows(matrices: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(matrix_id, i, values)`` of every row of narrow ``matrices``, those without cells included."""
+    stored = summed(cells).groupBy("matrix_id", "i").agg(F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("_v"))
+    rows = matrices.filter("n_rows > 0 and n_cols > 0").select("matrix_id", "n_cols", F.explode(F.expr("sequence(0L, n_rows - 1)")).alias("i"))
+    values = F.transform(F.expr("sequence(0L, n_cols - 1)"), lambda j: F.coalesce(F.try_element_at("_v", j), F.lit(0.0)))
+    return rows.join(stored, ["matrix_id", "i"], "left").select("matrix_id", "i", values.alias("values"))
+
+
 def products(judged: DataFrame, cells: DataFrame) -> DataFrame:
     """``(job_id, i, j, value)`` of every job without a ``reason``.
 
@@ -32,7 +48,7 @@ def products(judged: DataFrame, cells: DataFrame) -> DataFrame:
     for one place add up, and values within ``ZERO_BELOW`` of 0 count as 0.
     """
     ready = judged.filter("reason is null")
-    whole = cells.groupBy("matrix_id", "i", "j").agg(F.sum("value").alias("value"))
+    whole = summed(cells)
     left = ready.join(whole, ready["left_id"] == whole["matrix_id"]).select("job_id", "i", F.col("j").alias("p"), F.col("value").alias("x"))
     right = ready.join(whole, ready["right_id"] == whole["matrix_id"]).select("job_id", F.col("i").alias("p"), "j", F.col("value").alias("y"))
     total = left.join(right, ["job_id", "p"]).groupBy("job_id", "i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("value"))

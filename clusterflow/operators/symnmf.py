@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.vectors import uniform
-from ..runtime import completed, list_dirs, materialize, new_work_dir, save
+from ..runtime import completed, list_dirs, materialize, new_work_dir, save, small
 from . import graph
 from . import tile_kernels as K
 from . import tiles
@@ -95,11 +96,16 @@ def step(points: DataFrame, scale: DataFrame, h: DataFrame, blocks: tuple[DataFr
         partial = tiles.run(points.join(aux, ["g", "id"]), K.w_times_h, tiles.WH)
     else:
         partial = tiles.tiles_with_aux(*blocks, aux).mapInArrow(K.w_times_h, tiles.WH)
+    return updated(h, partial)
+
+
+def updated(h: DataFrame, products: DataFrame) -> DataFrame:
+    """``(g, id, h)`` after one update, from the parts ``(g, id, c, value)`` of W H; absent ones are 0."""
     wh = (
-        partial.groupBy("g", "id", "c")
+        products.groupBy("g", "id", "c")
         .agg(F.sum("value").alias("value"))
         .groupBy("g", "id")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("c", "value"))), lambda s: s["value"]).alias("wh"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("c", "value"))).alias("wh"))
     )
     k = F.size("h")
     hg = F.transform(
@@ -110,21 +116,32 @@ def step(points: DataFrame, scale: DataFrame, h: DataFrame, blocks: tuple[DataFr
             lambda acc, m: acc + F.col("h")[m] * F.col("hth")[m * k + c],
         ),
     )
-    updated = F.transform(
+    moved = F.transform(
         F.sequence(F.lit(0), k - 1),
         lambda c: F.when(F.col("_hg")[c] == F.lit(0.0), F.col("h")[c]).otherwise(
-            F.col("h")[c] * (F.lit(1.0 - BETA) + F.lit(BETA) * F.col("wh")[c] / F.col("_hg")[c])
+            F.col("h")[c]
+            * (F.lit(1.0 - BETA) + F.lit(BETA) * F.coalesce(F.try_element_at("wh", c), F.lit(0.0)) / F.col("_hg")[c])
         ),
     )
+    # One row of k x k values per group.
     return (
-        h.join(gram(h), "g")
+        h.join(small(gram(h)), "g")
         .join(wh, ["g", "id"], "left")
-        .withColumn("wh", F.coalesce("wh", F.array_repeat(F.lit(0.0), k)))
         .withColumn("_hg", hg)
-        .select("g", "id", updated.alias("h"))
+        .select("g", "id", moved.alias("h"))
     )
 
 
+def graph_step(cells: DataFrame, h: DataFrame) -> DataFrame:
+    """One update of every group in ``h`` with W given as cells ``(g, i, j, value)``.
+
+    W is used as it is, symmetric or not; absent cells are 0.
+    """
+    row = h.select("g", F.col("id").alias("j"), "h")
+    terms = F.posexplode(F.transform("h", lambda x: x * F.col("value"))).alias("c", "value")
+    return updated(h, cells.join(row, ["g", "j"]).select("g", F.col("i").alias("id"), terms))
+
+
 @dataclass
 class SymNMFResult:
     """Final factors ``(g, id, h)`` and per group ``(g, updates, converged)``."""
@@ -161,16 +178,46 @@ def fit(
 ) -> SymNMFResult:
     """Iterate ``step`` on every group from ``h0`` until its change is below ``tol``.
 
+    The rules for stopping and resuming are those of ``iterate``.
+    """
+    pts = points.select("g", "id", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    scl = scale.select("g", "id", "value").persist(StorageLevel.MEMORY_AND_DISK)
+    # The points are cut into blocks once; each update shuffles only H.
+    blocks, counts = (materialize(x) for x in tiles.point_blocks(pts))
+
+    def advance(h: DataFrame) -> DataFrame:
+        active = h.select("g").distinct()
+        left = [x.join(active, "g", "left_semi") for x in (pts, scl, blocks, counts)]
+        return step(left[0], left[1], h, (left[2], left[3]))
+
+    result = iterate(h0, advance, max_updates, tol, work_dir)
+    pts.unpersist()
+    scl.unpersist()
+    return result
+
+
+def fit_graph(
+    cells: DataFrame, h0: DataFrame, max_updates: int = MAX_UPDATES, tol: float = TOL, work_dir: str | None = None
+) -> SymNMFResult:
+    """As ``fit``, for supplied matrices W as cells ``(g, i, j, value)``, each place once."""
+    held = cells.persist(StorageLevel.MEMORY_AND_DISK)
+    result = iterate(h0, lambda h: graph_step(held, h), max_updates, tol, work_dir)
+    held.unpersist()
+    return result
+
+
+def iterate(
+    h0: DataFrame, advance: Callable[[DataFrame], DataFrame], max_updates: int, tol: float, work_dir: str | None = None
+) -> SymNMFResult:
+    """Apply ``advance`` to the factors ``(g, id, h)`` of every group until they settle.
+
     Groups stop independently; a group that has stopped is carried along unchanged. The
     state is one table ``(g, id, h, updates, converged)`` written once per update; the same
     write counts the groups still running. With ``work_dir`` naming the folder of an
     earlier, stopped fit, it resumes from the last update on disk.
     """
-    spark = points.sparkSession
+    spark = h0.sparkSession
     work_dir = work_dir or new_work_dir(spark, "symnmf")
-    pts = points.select("g", "id", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    scl = scale.select("g", "id", "value").persist(StorageLevel.MEMORY_AND_DISK)
-
     done = sorted(
         int(m.group(1))
         for name in list_dirs(spark, work_dir)
@@ -184,24 +231,14 @@ def fit(
         r = 0
         start = h0.select("g", "id", "h", F.lit(0).alias("updates"), F.lit(False).alias("converged"))
         state = save(start, os.path.join(work_dir, "update=0"))
-    # The points are cut into blocks once; each update shuffles only H.
-    blocks, counts = tiles.point_blocks(pts)
-    blocks = materialize(blocks)
-    counts = materialize(counts)
     more = state.filter(running).limit(1).count() > 0
     while more:
         r += 1
         current = state.filter(running)
-        active = current.select("g").distinct()
-        stepped = step(
-            pts.join(active, "g", "left_semi"),
-            scl.join(active, "g", "left_semi"),
-            current.select("g", "id", "h"),
-            (blocks.join(active, "g", "left_semi"), counts.join(active, "g", "left_semi")),
-        ).withColumnRenamed("h", "h_new")
+        stepped = advance(current.select("g", "id", "h")).withColumnRenamed("h", "h_new")
         joined = current.join(stepped, ["g", "id"]).persist(StorageLevel.MEMORY_AND_DISK)
         change = joined.groupBy("g").agg(F.sum(_sq_change(F.col("h"), F.col("h_new"))).alias("_change"))
-        updated = joined.join(change, "g").select(
+        after = joined.join(small(change), "g").select(
             "g",
             "id",
             F.col("h_new").alias("h"),
@@ -209,12 +246,10 @@ def fit(
             (F.col("_change") < F.lit(tol)).alias("converged"),
         )
         left = Observation(f"symnmf-{r}")
-        nxt = state.filter(~running).unionByName(updated).observe(left, F.count_if(running).alias("running"))
+        nxt = state.filter(~running).unionByName(after).observe(left, F.count_if(running).alias("running"))
         state = save(nxt, os.path.join(work_dir, f"update={r}"))
         joined.unpersist()
         more = (left.get.get("running") or 0) > 0
-    pts.unpersist()
-    scl.unpersist()
     return SymNMFResult(state, work_dir)
 
 

@@ -7,6 +7,7 @@ the usable current versions of ``clean_points``; k per dataset is ``target_k``,
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -285,31 +286,48 @@ def seeding_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 ELBOW_MAX_K = 10
+ELBOW_SEED = 0
 
 
-def elbow_curve(spark: SparkSession, base_dir: str, seed: int = seeding.DEFAULT_SEED) -> DataFrame:
-    """Inertia of k-means for k = 1..10 on every dataset.
+def _elbow_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every clean point under each model of the elbow curve: ``(dataset_id, k, id, features, cluster, d2)``.
 
-    Seeds follow k-means++ with squared-distance weights, drawn once for the largest k;
-    the model for k starts from the first k of them. All (dataset, k) models are fitted
-    together, one Spark job per round. Only k below the dataset's point count is fitted.
+    Seeds follow k-means++ with squared-distance weights from the first numbers of the Mersenne
+    Twister, drawn once per dataset; the model for k starts from the first k of them. All models
+    are fitted together over one copy of the points.
     """
-    clean = _clean(spark, base_dir)
-    points = _points_by_id(clean)
-    sizes = points.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
-    top_k = sizes.select("dataset_id", F.least(F.lit(ELBOW_MAX_K), F.col("_n") - 1).cast("int").alias("k")).filter(
-        F.col("k") >= 1
-    )
-    drawn = seeding.kmeans_pp_seeds(points, top_k, DATASET, "id", seed, power=2.0)
-    ks = top_k.select("dataset_id", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("k"))
-    seeds = drawn.seeds.join(ks, "dataset_id").filter(F.col("cluster") < F.col("k")).select(
-        "dataset_id", "k", "cluster", "centroid"
-    )
-    training = points.join(ks, "dataset_id").select("dataset_id", "k", "features")
-    result = km.lloyd(training, seeds, ["dataset_id", "k"], 400, 0.001)
-    assigned = km.assign(training, result.final_centroids(), ["dataset_id", "k"])
-    return assigned.groupBy("dataset_id", "k").agg(F.sum("d2").alias("inertia")).select(
-        "dataset_id", F.col("k").cast("int").alias("k"), "inertia"
+    points = _points_by_id(_clean(spark, base_dir))
+    numbers = np.random.RandomState(ELBOW_SEED).random_sample(ELBOW_MAX_K).tolist()
+    draws = points.select("dataset_id").distinct().withColumn("draws", F.array(*map(F.lit, numbers)))
+    drawn = seeding.seeds_from_draws(points, draws, DATASET, "id", power=2.0)
+    ks = drawn.select("dataset_id", (F.col("cluster") + 1).alias("k"))
+    seeds = drawn.join(ks, "dataset_id").filter(F.col("cluster") < F.col("k")).select("dataset_id", "k", "cluster", "centroid")
+    models = km.lloyd(points, seeds, ["dataset_id", "k"], 400, 0.001, point_cols=DATASET)
+    return km.assign(points, models.final_centroids(), ["dataset_id", "k"], point_cols=DATASET)
+
+
+def elbow_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inertia of k-means for k = 1..10 on every dataset, or up to its number of distinct points."""
+    inertia = _elbow_labels(spark, base_dir).groupBy("dataset_id", "k").agg(F.sum("d2").alias("inertia"))
+    return inertia.withColumn("inertia", F.when(F.col("inertia") < 1e-9, 0.0).otherwise(F.col("inertia")))
+
+
+def choose_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silhouette of every model of the elbow curve from k = 2 on; ``best`` marks one k per dataset.
+
+    ``smallest`` is the size of the smallest cluster with members: a k that only splits off an
+    outlier has 1 there. Scores within 1e-9 of the best are ties, which the smallest k wins.
+    """
+    labelled = materialize(_elbow_labels(spark, base_dir).filter("k > 1").drop("d2"))
+    model = F.col("dataset_id") * (ELBOW_MAX_K + 1) + F.col("k")
+    scores = sil.exact(labelled.select(model.alias("g"), "id", "features", F.col("cluster").alias("label")))
+    sizes = labelled.groupBy("dataset_id", "k", "cluster").agg(F.count(F.lit(1)).alias("size"))
+    sizes = sizes.groupBy("dataset_id", "k").agg(F.min("size").alias("smallest"))
+    scored = sizes.withColumn("g", model).join(scores, "g").select("dataset_id", "k", "silhouette", "smallest")
+    whole = Window.partitionBy("dataset_id")
+    tied = F.when(F.col("silhouette") >= F.max("silhouette").over(whole) - 1e-9, F.col("k"))
+    return scored.withColumn("_tied", tied).select(
+        "dataset_id", "k", "silhouette", "smallest", (F.col("k") == F.min("_tied").over(whole)).alias("best")
     )
 
 
@@ -327,6 +345,18 @@ def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores.select(F.col("g").alias("dataset_id"), "n", F.col("labels").alias("tags"), "silhouette")
 
 
+def suspect_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points that are nearer to another tag's points than to those of their own, and that tag."""
+    scores = sil.point_scores(_tagged(spark, base_dir)).filter("s < 0")
+    return scores.select(
+        F.col("id").alias("point_id"),
+        F.col("g").alias("dataset_id"),
+        F.col("label").cast("int").alias("tag"),
+        F.col("other").cast("int").alias("suggested_tag"),
+        F.col("s").alias("silhouette"),
+    )
+
+
 def silhouette_estimate(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
     """Estimated mean silhouette under the tags, within 0.02 of the exact value with
     probability 0.99."""

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph
-from ..operators.products import judged_products, products
-from ..runtime import table
+from ..operators import symnmf as nmf
+from ..operators.products import dense_rows, judged_products, products, summed
+from ..runtime import materialize, table
 from . import files
 
 FILE = "file_id"
@@ -102,3 +103,26 @@ def matrix_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def failed_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(job_id, reason)`` of every multiplication that can't run."""
     return _multiplications(spark, base_dir).filter("reason is not null").select("job_id", "reason")
+
+
+def _factorizations(spark: SparkSession, base_dir: str) -> DataFrame:
+    jobs = table(spark, base_dir, "matrix_jobs").filter("goal = 'symnmf'")
+    return judged_products(jobs, table(spark, base_dir, "matrices"), table(spark, base_dir, "matrix_cells"), square=True)
+
+
+def graph_factors(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Communities of supplied graphs: SymNMF of a given W from a given start, per node."""
+    ready = materialize(_factorizations(spark, base_dir).filter("reason is null"))
+    cells = table(spark, base_dir, "matrix_cells")
+    of_graph, of_start = (ready.select(F.col("job_id").alias("g"), F.col(c).alias("matrix_id")) for c in ("left_id", "right_id"))
+    starts = table(spark, base_dir, "matrices").join(of_start.select("matrix_id").distinct(), "matrix_id", "left_semi")
+    h0 = dense_rows(starts, cells.join(starts, "matrix_id", "left_semi")).join(of_start, "matrix_id")
+    graphs = summed(cells.join(of_graph, "matrix_id", "left_semi")).join(of_graph, "matrix_id").select("g", "i", "j", "value")
+    report = nmf.fit_graph(graphs, h0.select("g", F.col("i").alias("id"), F.col("values").alias("h")), work_dir=work_dir).report()
+    label = F.array_position("h", F.array_max("h")) - 1
+    return report.select(F.col("g").alias("job_id"), "id", "h", label.cast("int").alias("cluster"), "updates", "converged")
+
+
+def failed_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(job_id, reason)`` of every factorization that can't run."""
+    return _factorizations(spark, base_dir).filter("reason is not null").select("job_id", "reason")

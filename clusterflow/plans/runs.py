@@ -7,7 +7,9 @@ goal share one Spark job per round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.vectors import fmt4, fmt4_line
@@ -16,7 +18,8 @@ from ..operators import kmeans as km
 from ..operators import seeding
 from ..operators import silhouette as sil
 from ..operators import symnmf as nmf
-from ..runtime import materialize, small
+from ..runtime import materialize, small, table
+from ..sources import point_files as pf
 from ..sources import run_requests as rr
 from . import files
 
@@ -76,6 +79,50 @@ def kmeans_pp_runs(spark: SparkSession, base_dir: str, seed: int = seeding.DEFAU
     )
 
 
+def twister_draws(n: Column, k: Column, seed: int = seeding.DEFAULT_SEED) -> Column:
+    """Draws for ``seeds_from_draws`` from the Mersenne Twister, started anew for every row: a whole
+    number below ``n`` for the first seed, then a number in [0, 1) for each of the others."""
+
+    @F.pandas_udf("array<double>")
+    def draw(sizes: pd.Series, counts: pd.Series) -> pd.Series:
+        def one(size: int, count: int) -> list[float]:
+            generator = np.random.RandomState(seed)
+            first = generator.randint(size)
+            return [(first + 0.5) / size, *generator.random_sample(count - 1)]
+
+        return pd.Series([one(*pair) for pair in zip(sizes, counts, strict=True)], dtype=object)
+
+    return draw(n, k)
+
+
+def kmeans_pp_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text report of every k-means++ request on checked files, ``(run_id, line_no, line)``:
+    the seed keys in pick order, then a line for each final centroid, or one line with an error."""
+    point_files, point_lines, requests = (table(spark, base_dir, f"study_{name}") for name in ("files", "lines", "runs"))
+    judged = materialize(pf.file_verdicts(point_files, point_lines))
+    keyed = materialize(pf.keyed_points(point_files, point_lines, judged))
+    sizes = rr.input_sizes(point_files, judged, keyed, pf.pair_status(point_files, point_lines, judged))
+    runs = materialize(rr.validate_runs(requests.filter("goal = 'kmeanspp'"), point_files, point_lines, sizes))
+
+    spec = runs.filter(F.col("status") == rr.OK).select(F.col(RUN).alias("g"), F.col("file_id").alias("left_file_id"), "k", "max_iter", "eps", "n")
+    points = materialize(keyed.join(small(spec.select("g", "left_file_id")), "left_file_id").select("g", F.col("key").alias("id"), "features"))
+    drawn = seeding.seeds_from_draws(points, spec.select("g", twister_draws(F.col("n"), F.col("k")).alias("draws")), ["g"])
+    complete = drawn.groupBy("g").agg(F.count(F.lit(1)).alias("_found")).join(spec, "g").filter("_found = k").drop("_found")
+    seeds = drawn.join(small(complete), "g")
+    fitted = km.lloyd(points, seeds.select("g", "cluster", "centroid", "max_iter", "eps"), ["g"], "max_iter", "eps")
+
+    keys = seed_key_lines(seeds.select(F.col("g").alias(RUN), "cluster", F.col("id").alias("seed_key")))
+    centroids = centroid_lines(fitted.final_centroids().withColumnRenamed("g", RUN))
+    bad_k = F.col("k").isNull() | (F.col("k") <= 1) | F.coalesce(F.col("k") >= F.col("n"), F.lit(False))
+    error = F.when(bad_k, rr.BAD_K).when(F.col("status") == rr.OK, rr.GENERIC_ERROR).otherwise(F.col("status"))
+    failed = runs.join(complete.select(F.col("g").alias(RUN)), RUN, "left_anti").select(RUN, F.lit(1).alias("line_no"), error.alias("line"))
+    return (
+        keys.select(RUN, F.lit(1).alias("line_no"), "line")
+        .unionByName(centroids.withColumn("line_no", F.col("line_no") + 1))
+        .unionByName(failed)
+    )
+
+
 def seed_key_lines(report: DataFrame) -> DataFrame:
     """``(run_id, line)``: the seed keys of a run in pick order, comma-joined, as its first line."""
     return report.groupBy(RUN).agg(
