@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.vectors import uniform
-from ..runtime import completed, list_dirs, materialize, new_work_dir, save, small
+from ..runtime import BROADCAST_ROW_LIMIT, completed, list_dirs, materialize, new_work_dir, save
 from . import graph
 from . import tile_kernels as K
 from . import tiles
@@ -83,24 +83,27 @@ def gram(h: DataFrame) -> DataFrame:
     )
 
 
-def step(points: DataFrame, scale: DataFrame, h: DataFrame, blocks: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+def step(points: DataFrame, scale: DataFrame, h: DataFrame, blocks: tuple[DataFrame, DataFrame] | None = None, few: bool = False) -> DataFrame:
     """One update of every group in ``h``: ``(g, id, h)`` for the same points.
 
     ``points`` are ``(g, id, features)``, ``scale`` is ``(g, id, value)`` with value =
     degree^-1/2, and ``h`` is ``(g, id, h)``. ``blocks`` optionally holds the points already
     cut into blocks (``tiles.point_blocks``) for exactly the groups of ``h``, so that only
-    the k values per point are shuffled.
+    the k values per point are shuffled. ``few`` is that of ``updated``.
     """
     aux = scale.join(h, ["g", "id"]).select("g", "id", F.concat(F.array("value"), F.col("h")).alias("aux"))
     if blocks is None:
         partial = tiles.run(points.join(aux, ["g", "id"]), K.w_times_h, tiles.WH)
     else:
         partial = tiles.tiles_with_aux(*blocks, aux).mapInArrow(K.w_times_h, tiles.WH)
-    return updated(h, partial)
+    return updated(h, partial, few)
 
 
-def updated(h: DataFrame, products: DataFrame) -> DataFrame:
-    """``(g, id, h)`` after one update, from the parts ``(g, id, c, value)`` of W H; absent ones are 0."""
+def updated(h: DataFrame, products: DataFrame, few: bool = False) -> DataFrame:
+    """``(g, id, h)`` after one update, from the parts ``(g, id, c, value)`` of W H; absent ones are 0.
+
+    ``few`` says that the groups were counted and one row for each can be broadcast.
+    """
     wh = (
         products.groupBy("g", "id", "c")
         .agg(F.sum("value").alias("value"))
@@ -123,23 +126,23 @@ def updated(h: DataFrame, products: DataFrame) -> DataFrame:
             * (F.lit(1.0 - BETA) + F.lit(BETA) * F.coalesce(F.try_element_at("wh", c), F.lit(0.0)) / F.col("_hg")[c])
         ),
     )
-    # One row of k x k values per group.
+    hth = F.broadcast(gram(h)) if few else gram(h)
     return (
-        h.join(small(gram(h)), "g")
+        h.join(hth, "g")
         .join(wh, ["g", "id"], "left")
         .withColumn("_hg", hg)
         .select("g", "id", moved.alias("h"))
     )
 
 
-def graph_step(cells: DataFrame, h: DataFrame) -> DataFrame:
+def graph_step(cells: DataFrame, h: DataFrame, few: bool = False) -> DataFrame:
     """One update of every group in ``h`` with W given as cells ``(g, i, j, value)``.
 
     W is used as it is, symmetric or not; absent cells are 0.
     """
     row = h.select("g", F.col("id").alias("j"), "h")
     terms = F.posexplode(F.transform("h", lambda x: x * F.col("value"))).alias("c", "value")
-    return updated(h, cells.join(row, ["g", "j"]).select("g", F.col("i").alias("id"), terms))
+    return updated(h, cells.join(row, ["g", "j"]).select("g", F.col("i").alias("id"), terms), few)
 
 
 @dataclass
@@ -185,10 +188,10 @@ def fit(
     # The points are cut into blocks once; each update shuffles only H.
     blocks, counts = (materialize(x) for x in tiles.point_blocks(pts))
 
-    def advance(h: DataFrame) -> DataFrame:
+    def advance(h: DataFrame, few: bool) -> DataFrame:
         active = h.select("g").distinct()
         left = [x.join(active, "g", "left_semi") for x in (pts, scl, blocks, counts)]
-        return step(left[0], left[1], h, (left[2], left[3]))
+        return step(left[0], left[1], h, (left[2], left[3]), few)
 
     result = iterate(h0, advance, max_updates, tol, work_dir)
     pts.unpersist()
@@ -201,16 +204,18 @@ def fit_graph(
 ) -> SymNMFResult:
     """As ``fit``, for supplied matrices W as cells ``(g, i, j, value)``, each place once."""
     held = cells.persist(StorageLevel.MEMORY_AND_DISK)
-    result = iterate(h0, lambda h: graph_step(held, h), max_updates, tol, work_dir)
+    result = iterate(h0, lambda h, few: graph_step(held, h, few), max_updates, tol, work_dir)
     held.unpersist()
     return result
 
 
 def iterate(
-    h0: DataFrame, advance: Callable[[DataFrame], DataFrame], max_updates: int, tol: float, work_dir: str | None = None
+    h0: DataFrame, advance: Callable[[DataFrame, bool], DataFrame], max_updates: int, tol: float, work_dir: str | None = None
 ) -> SymNMFResult:
     """Apply ``advance`` to the factors ``(g, id, h)`` of every group until they settle.
 
+    ``advance`` is also told whether one row per group can be broadcast.
+
     Groups stop independently; a group that has stopped is carried along unchanged. The
     state is one table ``(g, id, h, updates, converged)`` written once per update; the same
     write counts the groups still running. With ``work_dir`` naming the folder of an
@@ -231,14 +236,15 @@ def iterate(
         r = 0
         start = h0.select("g", "id", "h", F.lit(0).alias("updates"), F.lit(False).alias("converged"))
         state = save(start, os.path.join(work_dir, "update=0"))
+    few = state.select("g").distinct().limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     more = state.filter(running).limit(1).count() > 0
     while more:
         r += 1
         current = state.filter(running)
-        stepped = advance(current.select("g", "id", "h")).withColumnRenamed("h", "h_new")
+        stepped = advance(current.select("g", "id", "h"), few).withColumnRenamed("h", "h_new")
         joined = current.join(stepped, ["g", "id"]).persist(StorageLevel.MEMORY_AND_DISK)
         change = joined.groupBy("g").agg(F.sum(_sq_change(F.col("h"), F.col("h_new"))).alias("_change"))
-        after = joined.join(small(change), "g").select(
+        after = joined.join(F.broadcast(change) if few else change, "g").select(
             "g",
             "id",
             F.col("h_new").alias("h"),
