@@ -86,6 +86,31 @@ def test_near_copies_equal_brute_force(spark, corpus, length):
     assert got == {i: (len(s), low[i], low[i] == i) for i, s in sets.items()}
 
 
+def test_near_copies_connect_large_groups_near_the_threshold(spark):
+    rng = np.random.default_rng(3)
+    rows, want = [], {}
+    for first, fewest, most in ((0, 25, 25), (10_000, 10, 40)):
+        edited = np.zeros((2000, 400), np.int32)
+        for i, places in enumerate(edited):
+            places[rng.permutation(400)[: rng.integers(fewest, most + 1)]] = 1
+            rows.append((first + i, " ".join(f"new{first + i}x{j}" if new else f"old{first}x{j}" for j, new in enumerate(places))))
+        n = edited.sum(axis=1)
+        both = 400 - (n[:, None] + n - edited @ edited.T)
+        linked = 100 * both >= 80 * (800 - both)
+        left = np.ones(2000, bool)
+        for i in range(2000):
+            todo = [i] if left[i] else []
+            left[i] = False
+            while todo:
+                at = todo.pop()
+                want[first + at] = first + i
+                new = np.flatnonzero(linked[at] & left)
+                left[new] = False
+                todo += new.tolist()
+    got = {r["doc_id"]: r["component_id"] for r in near_copies(documents(spark, rows), length=1).collect()}
+    assert got == want
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(6, 12))
