@@ -5,7 +5,8 @@ Dirichlet prior that follows the overall token frequencies. A linear scan finds
 scoring segments of a text: stretches whose summed score no extension or cut improves. How
 high a segment of a clean text scores by chance follows an extreme-value distribution; its
 constant is fitted on clean training texts and turns the segments of a text into one measure
-of evidence, which a one-dimensional logistic curve maps to a score from 0 to 1.
+of evidence, which a one-dimensional logistic curve maps to a score from 0 to 1. Both are
+fitted on texts that the token scores in use were not learned from.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,11 @@ from clusterflow.runtime import materialize
 
 # Labelled documents that a model is fitted on at most; a hash of the id chooses them.
 MAX_TRAINING_ROWS = 50_000
-# A token has a score of its own if it leans clearly to one side: by this many standard
-# deviations (signed root of the likelihood ratio), and by this much in log-odds.
-MIN_LEANING = 5.0
+# A token has a score of its own if it leans clearly to one side: by a number of standard
+# deviations (signed root of the likelihood ratio), and by MIN_ODDS in log-odds. How many
+# deviations are best depends on how much text is labelled, so cross-validation chooses.
+LEANINGS = (6.0, 5.0, 4.5, 4.0, 3.5, 3.0)
+FOLDS = 5
 MIN_ODDS = 1.0
 PRIOR_TOKENS = 1000.0
 
@@ -97,16 +101,29 @@ def maximal_segments(marks: list[tuple[int, float]], drift: float) -> list[tuple
     return [(first, end, after - before) for first, end, before, after, _ in held]
 
 
-def token_scores(counts: DataFrame, min_leaning: float = MIN_LEANING, prior: float = PRIOR_TOKENS) -> tuple[dict[str, float], float]:
-    """Log-odds of the tokens that lean clearly to one side, and the drift of the others.
+@dataclass(frozen=True)
+class Leanings:
+    """Tokens that lean to one side, as ``token: (log-odds, deviations, share of toxic, share of clean)``."""
+
+    tokens: dict[str, tuple[float, float, float, float]]
+
+    def drift(self, least: float) -> float:
+        """Score of every token that leans by less than ``least`` deviations."""
+        found = [x for x in self.tokens.values() if x[1] > least]
+        toxic, clean = 1 - sum(x[2] for x in found), 1 - sum(x[3] for x in found)
+        return min(math.log(max(toxic, 1e-6) / max(clean, 1e-6)), -0.001)
+
+
+def leanings(counts: DataFrame, prior: float = PRIOR_TOKENS) -> Leanings:
+    """Tokens of ``counts`` that the lowest of ``LEANINGS`` lets through.
 
-    ``counts`` has ``token, toxic, clean``: the documents of either kind that hold it. Only tokens beyond ``min_leaning`` standard
-    deviations come back; they stem from the bounded training sample.
+    ``counts`` has ``token, toxic, clean``: the documents of either kind that hold it. The
+    result stems from the bounded training sample.
     """
     totals = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     n1, n0 = (float(x or 0) for x in totals)
     if not n1 or not n0:
-        return {}, -0.01
+        return Leanings({})
     a = F.lit(prior) * (F.col("toxic") + F.col("clean")) / (n1 + n0)
     y1, y0 = F.col("toxic") + a, F.col("clean") + a
     odds = F.log(y1 / (n1 + prior - y1)) - F.log(y0 / (n0 + prior - y0))
@@ -115,11 +132,8 @@ def token_scores(counts: DataFrame, min_leaning: float = MIN_LEANING, prior: flo
         F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) * (n1 + n0) / (both * n))).otherwise(0.0) for c, n in (("toxic", n1), ("clean", n0))
     )
     lean = counts.select("token", "toxic", "clean", odds.alias("odds"), (2 * ratio).alias("ratio"))
-    rows = lean.filter((F.col("ratio") > min_leaning**2) & (F.abs("odds") > MIN_ODDS)).collect()
-    rest1 = 1 - sum(r["toxic"] for r in rows) / n1
-    rest0 = 1 - sum(r["clean"] for r in rows) / n0
-    drift = math.log(max(rest1, 1e-6) / max(rest0, 1e-6))
-    return {r["token"]: r["odds"] for r in rows}, min(drift, -0.001)
+    rows = lean.filter((F.col("ratio") > min(LEANINGS) ** 2) & (F.abs("odds") > MIN_ODDS)).collect()
+    return Leanings({r["token"]: (r["odds"], math.sqrt(r["ratio"]), r["toxic"] / n1, r["clean"] / n0) for r in rows})
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]:
@@ -135,6 +149,22 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float,
     return float(w[0]), float(w[1])
 
 
+def calibrate(label: np.ndarray, n: np.ndarray, owner: np.ndarray, scores: np.ndarray) -> tuple[float, float, float, float]:
+    """``(log loss, chance, intercept, slope)`` for texts of ``n`` tokens; ``owner`` is the text of each segment score."""
+    best = np.zeros(len(n))
+    np.maximum.at(best, owner, scores)
+    # For a clean text, chance * n * exp(-best score) is exponential with mean 1.
+    clean = (n * np.exp(-best))[(label != 1) & (n > 0)]
+    chance = 1 / max(float(clean.mean()) if len(clean) else 1.0, 1e-9)
+    base = np.log(np.maximum(chance * n, 1e-300))
+    x = np.log1p(np.bincount(owner, np.maximum(scores - base[owner], 0.0), minlength=len(n)))
+    y = (label == 1).astype(float)
+    intercept, slope = fit_logistic(x, y)
+    slope = max(slope, 0.0)
+    z = np.where(y == 1, 1, -1) * (intercept + slope * x)
+    return float(np.logaddexp(0, -z).mean()), chance, intercept, slope
+
+
 def distinct_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One document of ``chosen`` from each group of copies, so that copies don't teach their topic.
 
@@ -162,37 +192,50 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = MA
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     chosen = distinct_texts(docs, chosen)
     # The sample is bounded, so its ids can be sent to every task that reads texts.
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int").alias("fold")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", fold)
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        each = (Counter(), Counter())
-        for text, label in rows:
-            each[label == 1].update(set(tokens(text)))
-            if len(each[0]) + len(each[1]) > 500_000:
-                yield from ((w, each[1][w], each[0][w]) for w in each[0] | each[1])
-                each = (Counter(), Counter())
-        yield from ((w, each[1][w], each[0][w]) for w in each[0] | each[1])
-
-    counts = map_rows(texts, ["text", "label"], count, "token string, toxic long, clean long")
-    counts = materialize(counts.groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    scores, drift = token_scores(counts)
-    raw = ToxicityModel(scores, drift, 1.0, 0.0, 1.0)
-    if not any(s > 0 for s in scores.values()):
-        return ToxicityModel({}, drift, 1.0, -4.0, 0.0)
+        each: Counter = Counter()
+        for text, label, fold in rows:
+            each.update((w, fold, label == 1) for w in set(tokens(text)))
+            if len(each) > 500_000:
+                yield from ((w, fold, n * toxic, n * (not toxic)) for (w, fold, toxic), n in each.items())
+                each = Counter()
+        yield from ((w, fold, n * toxic, n * (not toxic)) for (w, fold, toxic), n in each.items())
+
+    def summed(counts: DataFrame, *by: str) -> DataFrame:
+        return counts.groupBy("token", *by).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+    counts = map_rows(texts, ["text", "label", "fold"], count, "token string, fold int, toxic long, clean long")
+    counts = materialize(summed(counts, "fold"))
+    every = leanings(summed(counts))
+    if not any(x[0] > 0 for x in every.tokens.values()):
+        return ToxicityModel({}, -0.01, 1.0, -4.0, 0.0)
+    others = [leanings(summed(counts.filter(F.col("fold") != k))) for k in range(FOLDS)]
+    shared = docs.sparkSession.sparkContext.broadcast([(x.tokens, [x.drift(least) for least in LEANINGS]) for x in others])
 
     def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for text, label in rows:
+        for text, label, fold in rows:
+            known, drifts = shared.value[fold]
             found = tokens(text)
-            yield label, len(found), [s for _, _, s in raw.segments(found)]
-
-    scanned = map_rows(texts, ["text", "label"], scan, "label int, n long, scores array<double>").collect()
-    # For a clean text, chance * n * exp(-best score) is exponential with mean 1.
-    clean = [r["n"] * math.exp(-max(r["scores"], default=0.0)) for r in scanned if r["label"] != 1 and r["n"]]
-    chance = 1 / max(float(np.mean(clean)) if clean else 1.0, 1e-9)
-    model = ToxicityModel(scores, drift, chance, 0.0, 1.0)
-    x = np.array([math.log1p(model.evidence(r["n"], [(0, 0, s) for s in r["scores"]])) for r in scanned])
-    intercept, slope = fit_logistic(x, np.array([float(r["label"] == 1) for r in scanned]))
-    return ToxicityModel(scores, drift, chance, intercept, max(slope, 0.0))
+            marks = [(i, x[0], x[1]) for i, w in enumerate(found) if (x := known.get(w)) is not None]
+            yield label, len(found), *(
+                [s for _, _, s in maximal_segments([(i, odds) for i, odds, lean in marks if lean > least], drift)]
+                for least, drift in zip(LEANINGS, drifts, strict=True)
+            )
+
+    names = [f"scores_{i}" for i in range(len(LEANINGS))]
+    scanned = map_rows(texts, ["text", "label", "fold"], scan, "label int, n long, " + ", ".join(f"{c} array<double>" for c in names)).toArrow()
+    label, n = (scanned[c].to_numpy() for c in ("label", "n"))
+    fits = []
+    for name, least in zip(names, LEANINGS, strict=True):
+        scores = scanned[name].combine_chunks()
+        owner = np.repeat(np.arange(len(n)), pc.list_value_length(scores).to_numpy(zero_copy_only=False))
+        fits.append((*calibrate(label, n, owner, pc.list_flatten(scores).to_numpy(zero_copy_only=False)), least))
+    _, chance, intercept, slope, least = min(fits, key=lambda x: x[0])
+    scores = {w: x[0] for w, x in every.tokens.items() if x[1] > least}
+    return ToxicityModel(scores, every.drift(least), chance, intercept, slope)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, flag_at: float = 0.7) -> DataFrame:
