@@ -55,9 +55,12 @@ def vector_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def text_quality() -> Column:
-    """Weight of a document in sampling: its share of letters among all characters, 0.1 at least."""
+    """Weight of a document in sampling: its share of letters among all characters, 0.1 at least.
+
+    An empty or null text has the least weight.
+    """
     letters = F.length(F.regexp_replace("text", r"[^\p{L}]+", ""))
-    return F.greatest(letters / F.length("text"), F.lit(0.1))
+    return F.greatest(letters / F.greatest(F.length("text"), F.lit(1)), F.lit(0.1))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
