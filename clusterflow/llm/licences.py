@@ -1,7 +1,7 @@
 """Licence scan by canonical digests, in Spark expressions only.
 
 A text and every known licence are brought to one canonical form: lower case, equivalent
-spellings made equal, copyright lines dropped, everything but letters and digits turned
+spellings made equal, title and copyright lines dropped, everything but letters and digits turned
 into single spaces. Equal forms have equal SHA-256 digests, so finding a licence is a hash
 join of a digest with the small table of known ones. A whole text is looked up as it is,
 and so is each of its lines, which finds one-line licence notices inside other texts.
@@ -9,13 +9,24 @@ and so is each of its lines, which finds one-line licence notices inside other t
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterflow.runtime import small
 
-# Known texts by SPDX identifier: short licences in full and the usual one-line notices.
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """``(SPDX identifier, text)`` of the files in ``licence_texts``; what follows ``_`` in a name tells variants apart."""
+    found = sorted(files("clusterflow.llm").joinpath("licence_texts").iterdir(), key=lambda x: x.name)
+    return [(x.name.removesuffix(".txt").split("_")[0], x.read_text("utf-8")) for x in found if x.name.endswith(".txt")]
+
+
+# Known texts by SPDX identifier: licences in full and the usual one-line notices.
 KNOWN_LICENCES = [
+    *full_texts(),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
     ("MIT", "Released under the MIT License."),
@@ -35,11 +46,14 @@ KNOWN_LICENCES = [
 EQUIVALENT_SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement", "v2": "version 2", "v3": "version 3"}
 
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©)[^\n]*$|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
+# A first line that only names the licence, with its version there or on the next line. More
+# text has to follow, or else it is a notice.
+TITLE = r"(?i)\A[^\p{L}\p{N}]*+(?![^\n]*\bunder\b)(?:[\p{L}\p{N}.\"'-]+[ \t]+){1,6}licen[cs]e\b[^\n]{0,40}\n(?:\s*version [^\n]{0,40}\n)?(?=[^\p{L}\p{N}]*+[\p{L}\p{N}])"
 
 
 def canonical(text: Column) -> Column:
     """The canonical form; an empty string if nothing but punctuation or copyright lines is left."""
-    form = F.regexp_replace(text, COPYRIGHT_LINE, " ")
+    form = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, " "), TITLE, " ")
     # Two spaces between words, so that each word has one of its own on either side.
     form = F.concat(F.lit(" "), F.regexp_replace(F.lower(form), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
