@@ -20,7 +20,8 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|(?P<text>[^<]+|<)",
     re.DOTALL,
 )
-HIDING = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*[\"']?[^\"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+ATTRIBUTE = re.compile(r"([^\s/=\"'>][^\s/=>]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("head script style template noscript title iframe object svg datalist audio video canvas".split())
@@ -99,6 +100,23 @@ def _implied(stack: list[str], tag: str) -> list[str]:
     return closed
 
 
+def hides(attributes: str) -> bool:
+    """Whether a start tag hides its element: by the attribute ``hidden`` or by its own style."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), "".join(values))
+    if "hidden" in found:
+        return True
+    # The last declaration of a property counts, or the last important one.
+    style: dict[str, tuple[bool, str]] = {}
+    for declaration in STYLE_COMMENT.sub("", html.unescape(found.get("style", ""))).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, mark, _ = value.partition("!")
+        if bool(mark) >= style.get(name.strip(), (False, ""))[0]:
+            style[name.strip()] = bool(mark), value.strip()
+    return style.get("display", (False, ""))[1] == "none" or style.get("visibility", (False, ""))[1] in ("hidden", "collapse")
+
+
 @dataclass
 class Flow:
     """Text under construction: finished lines and the line being filled."""
@@ -170,9 +188,9 @@ def visible_text(page: str | None) -> str | None:
                 flow.add(content, pre > 0)
             continue
         if kind == "open":
-            hides = tag in UNSEEN or bool(content) and bool(HIDING.search(content))
-            open_hidden.append(hides)
-            hidden += hides
+            unseen = tag in UNSEEN or bool(content) and hides(content)
+            open_hidden.append(unseen)
+            hidden += unseen
             if hidden:
                 continue
             if tag in BLOCKS:
