@@ -45,23 +45,29 @@ def histograms(stats: DataFrame) -> DataFrame:
 def language_references(shares: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Mean histograms by language of the documents that pass the base rules.
 
-    There is one reference at most for each language of ``COMMON_WORDS``, so the result is
-    small whatever the size of the corpus.
+    The result has a row for each stated language, so it is small whatever the size of the corpus.
     """
     sizes = {"class_shares": 7, "word_shares": len(COMMON) + 1}
     means = [F.array(*(F.avg(F.col(c)[i]) for i in range(n))).alias(c) for c, n in sizes.items()]
-    good = shares.filter(~base_failed() & F.col("lang").isin(*COMMON_WORDS))
+    good = shares.filter(~base_failed() & F.col("lang").isNotNull())
     return {r["lang"]: (r["class_shares"], r["word_shares"]) for r in good.groupBy("lang").agg(*means).collect()}
 
 
-def jensen_shannon(p: Column, q: list[float]) -> Column:
-    """Distance of a histogram column from a fixed histogram."""
+def nearest(p: str, references: list[list[float]]) -> Column:
+    """Distance of a histogram column from the nearest reference; null if there is none."""
+    if not references:
+        return F.lit(None).cast("double")
+    return F.array_min(F.transform(F.array(*(F.array(*map(F.lit, q)) for q in references)), lambda q: jensen_shannon(F.col(p), q)))
+
+
+def jensen_shannon(p: Column, q: Column) -> Column:
+    """Distance between two histograms."""
 
     def part(x: Column, y: Column) -> Column:
         m = (x + y) / 2
         return F.when(x > 0, x * F.log2(x / m)).otherwise(0.0) + F.when(y > 0, y * F.log2(y / m)).otherwise(0.0)
 
-    total = F.aggregate(F.zip_with(p, F.array(*map(F.lit, q)), part), F.lit(0.0), lambda a, x: a + x)
+    total = F.aggregate(F.zip_with(p, q, part), F.lit(0.0), lambda a, x: a + x)
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
@@ -80,17 +86,16 @@ def quality_rules(
 
     Columns: ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, class_distance, word_distance, kept``. Distances are to the nearest
-    reference. The comparison of common words needs word lists, so it is left out for a
+    reference; every stated language has one for its character classes. The comparison of common words needs word lists, so it is left out for a
     stated language without one; a null language is compared with all. Without any reference
     (a corpus in which nothing passes the base rules) only the base rules count. Null and
     empty texts have counts of 0 and are refused as too short.
     """
     stats = materialize(document_statistics(docs, ["doc_id", "lang"]))
     shares = histograms(stats)
-    references = list(language_references(shares).values())
-    far = F.lit(None).cast("double")
-    nearest_class = F.least(*(jensen_shannon(F.col("class_shares"), c) for c, _ in references), far, far)
-    nearest_word = F.least(*(jensen_shannon(F.col("word_shares"), w) for _, w in references), far, far)
+    references = language_references(shares)
+    nearest_class = nearest("class_shares", [c for c, _ in references.values()])
+    nearest_word = nearest("word_shares", [w for lang, (_, w) in references.items() if lang in COMMON_WORDS])
     has_words = F.col("lang").isNull() | F.col("lang").isin(*COMMON_WORDS)
     class_failed = (F.col("word_chars") >= min_chars) & _too_far("class_distance", max_class_distance)
     word_failed = (F.col("n_words") >= min_words) & has_words & _too_far("word_distance", max_word_distance)
