@@ -27,15 +27,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterflow.llm.words import WORD, map_rows, mix, sequence_hashes, word_hashes, words
-from clusterflow.runtime import materialize, new_work_dir, save, small
+from clusterflow.runtime import materialize, new_work_dir, save
 
 WINDOW = 50
 PHRASE = 10
 SHARD_DOCUMENTS = 500
+# List values up to which a table is sent to every task: 16 MB. A row counts as ten of them.
+BROADCAST_VALUES = 2_000_000
 
 _WORD = re.compile(WORD)
 
 
+def light(df: DataFrame, lists: str) -> DataFrame:
+    """Broadcast ``df`` if its rows and the values in its column ``lists`` are few, else leave the join to Spark."""
+    values = df.agg(F.sum(F.coalesce(F.greatest(F.size(lists), F.lit(0)), F.lit(0)).cast("long") + 10)).first()[0] or 0
+    return F.broadcast(df) if values <= BROADCAST_VALUES else df
+
+
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest value in every run of ``width`` neighbours, by doubling."""
     size, low = 1, values
@@ -131,7 +139,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 shard = []
         yield from candidate_windows(shard, window, phrase)
 
-    with_phrases = docs.select("doc_id", "text").join(small(lists), "doc_id")
+    with_phrases = docs.select("doc_id", "text").join(light(lists, "phrases"), "doc_id")
     windows = map_rows(with_phrases, ["doc_id", "text", "phrases"], locate, f"hash long, doc_id {kind}, first int")
     windows = save(windows, new_work_dir(docs.sparkSession, "windows"))
     # Minima are combined before the shuffle and the join back can be split, so a window that a
@@ -185,7 +193,7 @@ def kept_digests(docs: DataFrame, found: DataFrame) -> DataFrame:
         for doc_id, text, removed in rows:
             yield doc_id, hashlib.sha256(b" ".join(kept_words(words(text), removed))).hexdigest()
 
-    parts = small(found.filter("removed is not null").select("doc_id", "removed").dropDuplicates(["doc_id"]))
+    parts = light(found.filter("removed is not null").select("doc_id", "removed").dropDuplicates(["doc_id"]), "removed")
     kind = dict(docs.dtypes)["doc_id"]
     cut = map_rows(docs.select("doc_id", "text").join(parts, "doc_id"), ["doc_id", "text", "removed"], digest, f"doc_id {kind}, kept string")
     cut = cut.dropDuplicates(["doc_id"])
@@ -215,5 +223,5 @@ def remove_repeats(docs: DataFrame, found: DataFrame) -> DataFrame:
             yield tuple(row)
 
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
-    joined = docs.join(small(changed), docs["doc_id"] == F.col("_id"), "left")
+    joined = docs.join(light(changed, "_removed"), docs["doc_id"] == F.col("_id"), "left")
     return map_rows(joined, [*names, "_whole", "_removed"], cut, schema)
