@@ -12,15 +12,20 @@ from clusterflow.llm.licences import scan_licences
 from clusterflow.llm.mixing import mix_sources
 from clusterflow.llm.near_copies import near_copies
 from clusterflow.llm.near_vectors import near_vectors
+from clusterflow.llm.packing import pack_documents
 from clusterflow.llm.passages import kept_digests, repeated_passages
 from clusterflow.llm.pieces import PieceVocabulary, encode_texts
 from clusterflow.llm.quality_model import quality_scores
 from clusterflow.llm.quality_rules import quality_rules
+from clusterflow.llm.search import search_documents
 from clusterflow.llm.toxicity import fit_toxicity, score_toxicity
 from clusterflow.llm.words import word_count
 from clusterflow.runtime import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_MODEL = "word_bpe_49k.json"
+# The id that ends every packed document.
+END_OF_DOCUMENT = 2
 
 
 def _fold(doc_id: str, folds: int) -> Column:
@@ -94,3 +99,25 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = table(spark, base_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     scores = score_toxicity(docs, fit_toxicity(docs, labels.filter(_fold("doc_id", 3) != 1)))
     return scores.select("doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted", "passages")
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def document_packing(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = pack_documents(table(spark, base_dir, "documents"), os.path.join(folder, WORD_MODEL), END_OF_DOCUMENT)
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "context",
+        "step_id",
+    )
