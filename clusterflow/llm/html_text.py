@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -16,10 +18,10 @@ from pyspark.sql import DataFrame
 
 from clusterflow.llm.words import map_rows
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|(?P<text>[^<]+|<)",
-    re.DOTALL,
-)
+_MARKUP = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>{attributes})>|(?P<text>[^<]+|<)"
+MARKUP = re.compile(_MARKUP.format(attributes=r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"), re.DOTALL)
+# For the rest of a page after a tag whose quotation marks or end are missing: a tag ends at the next ">".
+BROKEN_MARKUP = re.compile(_MARKUP.format(attributes="[^<>]*+"), re.DOTALL)
 ATTRIBUTE = re.compile(r"([^\s/=\"'>][^\s/=>]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
@@ -32,6 +34,10 @@ BLOCKS = frozenset(
 )
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl menu blockquote pre table figure hr".split())
 LISTS = frozenset(("ul", "ol", "menu"))
+# All that a head may hold; anything else ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+MAX_INDENT = 40
+MAX_COLSPAN = 1000
 # A start tag closes open elements of these names, up to the nearest container named after them.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -43,78 +49,102 @@ IMPLIED_END = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"td", "th", "tr", "caption"}, {"table"}),
     "tbody": ({"td", "th", "tr", "thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}),
-    "body": ({"head"}, set()),
 }
 IMPLIED_END |= {"thead": IMPLIED_END["tbody"], "tfoot": IMPLIED_END["tbody"]}
 CLOSES_P = (BLOCKS - {"html", "body", "caption", "legend", "summary"}) | {"hr"}
 
 
+class OpenElements:
+    """The open elements from the root inwards, with the places of each tag among them."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def push(self, tag: str) -> None:
+        self.places[tag].append(len(self.tags))
+        self.tags.append(tag)
+
+    def pop(self) -> str:
+        tag = self.tags.pop()
+        self.places[tag].pop()
+        return tag
+
+    def last(self, tag: str) -> int:
+        """Place of the innermost element of a tag, or -1."""
+        return self.places[tag][-1] if self.places[tag] else -1
+
+    def close_to(self, place: int) -> Iterator[tuple[str, str, str]]:
+        while len(self.tags) > place:
+            yield "close", self.pop(), ""
+
+    def implied(self, tag: str) -> int:
+        """Place of the outermost element that a start tag closes without an end tag of its own."""
+        cut = len(self.tags)
+        if cut and self.tags[-1] == "head" and tag not in IN_HEAD:
+            cut -= 1
+        for names, stops in (IMPLIED_END.get(tag, ((), ())), (("p",) if tag in CLOSES_P else (), ("table", "td", "th", "button"))):
+            floor = max(map(self.last, stops), default=-1)
+            for name in names:
+                if self.last(name) > floor:
+                    cut = min(cut, self.places[name][bisect_right(self.places[name], floor)])
+        return cut
+
+
 def elements(page: str) -> Iterator[tuple[str, str, str]]:
     """Balanced ``("open" | "close", tag, attributes)`` and ``("text", "", text)`` of a page."""
-    stack: list[str] = []
+    opened = OpenElements()
+    markup = MARKUP
     at = 0
-    while found := MARKUP.match(page, at):
+    while found := markup.match(page, at):
+        if found["text"] == "<" and markup is MARKUP and page[at + 1 : at + 2].isalpha():
+            markup = BROKEN_MARKUP
+            continue
         at = found.end()
         tag = (found["tag"] or "").lower()
         if found["text"] is not None:
+            if opened.tags and opened.tags[-1] == "head" and not found["text"].isspace():
+                yield "close", opened.pop(), ""
             yield "text", "", html.unescape(found["text"])
         elif found["end"]:
-            if tag in stack and not (tag not in ("table",) and "table" in stack and _last(stack, "table") > _last(stack, tag)):
-                while (top := stack.pop()) != tag:
-                    yield "close", top, ""
-                yield "close", tag, ""
+            place = opened.last(tag)
+            if place >= 0 and (tag == "table" or opened.last("table") < place):
+                yield from opened.close_to(place)
         elif tag:
-            for name in _implied(stack, tag):
-                yield "close", name, ""
+            yield from opened.close_to(opened.implied(tag))
             yield "open", tag, found["attrs"]
             if tag in VOID:
                 yield "close", tag, ""
                 continue
-            stack.append(tag)
+            opened.push(tag)
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}[^>]*>|\Z", re.I).search(page, at)
                 yield "text", "", html.unescape(page[at : end.start()]) if tag == "textarea" else page[at : end.start()]
-                yield "close", stack.pop(), ""
+                yield "close", opened.pop(), ""
                 at = end.end()
-    while stack:
-        yield "close", stack.pop(), ""
-
-
-def _last(stack: list[str], tag: str) -> int:
-    return len(stack) - 1 - stack[::-1].index(tag)
+    yield from opened.close_to(0)
 
 
-def _implied(stack: list[str], tag: str) -> list[str]:
-    """Pop and return what a start tag closes without an end tag of its own."""
-    cut = len(stack)
-    ends, within = IMPLIED_END.get(tag, (set(), set()))
-    for names, stop in ((ends, within), ({"p"} if tag in CLOSES_P else set(), {"table", "td", "th", "button"})):
-        if names:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i] in stop:
-                    break
-                if stack[i] in names:
-                    cut = min(cut, i)
-    closed = stack[cut:][::-1]
-    del stack[cut:]
-    return closed
-
-
-def hides(attributes: str) -> bool:
-    """Whether a start tag hides its element: by the attribute ``hidden`` or by its own style."""
+def attributes_of(attributes: str) -> dict[str, str]:
+    """Names and values of a start tag's attributes; the first of equal names counts."""
     found: dict[str, str] = {}
     for name, *values in ATTRIBUTE.findall(attributes):
-        found.setdefault(name.lower(), "".join(values))
-    if "hidden" in found:
-        return True
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def own_display(attributes: dict[str, str]) -> tuple[bool, bool | None]:
+    """Whether an element takes part in the layout, and whether its own style shows or hides its text."""
     # The last declaration of a property counts, or the last important one.
     style: dict[str, tuple[bool, str]] = {}
-    for declaration in STYLE_COMMENT.sub("", html.unescape(found.get("style", ""))).lower().split(";"):
+    for declaration in STYLE_COMMENT.sub("", attributes.get("style", "")).lower().split(";"):
         name, _, value = declaration.partition(":")
         value, mark, _ = value.partition("!")
         if bool(mark) >= style.get(name.strip(), (False, ""))[0]:
             style[name.strip()] = bool(mark), value.strip()
-    return style.get("display", (False, ""))[1] == "none" or style.get("visibility", (False, ""))[1] in ("hidden", "collapse")
+    visibility = style.get("visibility", (False, ""))[1]
+    shown = {"visible": True, "hidden": False, "collapse": False}.get(visibility)
+    return "hidden" not in attributes and style.get("display", (False, ""))[1] != "none", shown
 
 
 @dataclass
@@ -181,15 +211,27 @@ def visible_text(page: str | None) -> str | None:
     tables: list[list[list[str]]] = []
     lists: list[int | None] = []  # the next number of each open list, null for bullets
     hidden = pre = 0
-    open_hidden: list[bool] = []
+    # For each open element: left out of the layout, text visible, showing no more than its summary, columns.
+    opened: list[tuple[bool, bool, bool, int]] = [(False, True, False, 1)]
     for kind, tag, content in elements(page):
+        _, visible, folded, columns = opened[-1]
         if kind == "text":
-            if not hidden:
+            if visible and not hidden and not folded:
                 flow.add(content, pre > 0)
             continue
         if kind == "open":
-            unseen = tag in UNSEEN or bool(content) and hides(content)
-            open_hidden.append(unseen)
+            attributes = attributes_of(content) if content else {}
+            displayed, shown = own_display(attributes) if content else (True, None)
+            unseen = tag in UNSEEN or not displayed or folded and tag != "summary" or tag == "dialog" and "open" not in attributes
+            span = attributes.get("colspan", "").strip()
+            opened.append(
+                (
+                    unseen,
+                    visible if shown is None else shown,
+                    tag == "details" and "open" not in attributes,
+                    min(int(span), MAX_COLSPAN) if span.isdecimal() else 1,
+                )
+            )
             hidden += unseen
             if hidden:
                 continue
@@ -204,7 +246,7 @@ def visible_text(page: str | None) -> str | None:
                 lists.append(1 if tag == "ol" else None)
             elif tag == "li":
                 number = lists[-1] if lists else None
-                flow.prefix = "  " * (len(lists) - 1) + ("- " if number is None else f"{number}. ")
+                flow.prefix = "  " * min(len(lists) - 1, MAX_INDENT) + ("- " if number is None else f"{number}. ")
                 if number is not None:
                     lists[-1] = number + 1
             elif tag == "table":
@@ -214,18 +256,18 @@ def visible_text(page: str | None) -> str | None:
             elif tag in ("td", "th") and tables:
                 outer.append(flow)
                 flow = Flow()
-            elif tag == "img" and (alt := re.search(r"\balt\s*=\s*(?:\"([^\"]*)\"|'([^']*)')", content)):
-                flow.add(html.unescape(alt[1] or alt[2] or ""), False)
+            elif tag == "img" and opened[-1][1]:
+                flow.add(attributes.get("alt", ""), False)
             continue
         was_hidden = hidden > 0
-        hidden -= open_hidden.pop()
+        hidden -= opened.pop()[0]
         if was_hidden:
             continue
         if tag in ("td", "th") and tables:
             cell, flow = flow.text(), outer.pop()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(cell)
+            tables[-1][-1] += [cell, *[""] * (columns - 1)]
         elif tag == "table":
             for line in aligned(tables.pop()):
                 flow.add(line, True)
@@ -244,7 +286,8 @@ def visible_text(page: str | None) -> str | None:
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page of ``pages`` (``page_id, url, html``).
 
-    A null page has a null text; an empty page, or one that shows nothing, has an empty one.
+    A null page has a null text; an empty page, or one that shows nothing, has an empty one. Reading a page
+    takes time in proportion to its length, also if its tags are never closed.
     """
 
     def rows(source: Iterator[tuple]) -> Iterator[tuple]:
