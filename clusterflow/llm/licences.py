@@ -1,8 +1,9 @@
 """Licence scan by canonical digests, in Spark expressions only.
 
 A text and every known licence are brought to one canonical form: lower case, equivalent
-spellings made equal, title and copyright lines dropped, everything but letters and digits turned
-into single spaces. Equal forms have equal SHA-256 digests, so finding a licence is a hash
+spellings made equal, everything but letters and digits turned into single spaces, so that it
+doesn't matter where lines break. Titles and copyright notices before the licence differ from copy
+to copy and are left out. Equal forms have equal SHA-256 digests, so finding a licence is a hash
 join of a digest with the small table of known ones. A whole text is looked up as it is,
 and so is each of its lines, which finds one-line licence notices inside other texts.
 """
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 
 from clusterflow.runtime import small
 
+# What follows this line in a licence explains how to apply it; copies often leave that out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def full_texts() -> list[tuple[str, str]]:
     """``(SPDX identifier, text)`` of the files in ``licence_texts``; what follows ``_`` in a name tells variants apart."""
     found = sorted(files("clusterflow.llm").joinpath("licence_texts").iterdir(), key=lambda x: x.name)
-    return [(x.name.removesuffix(".txt").split("_")[0], x.read_text("utf-8")) for x in found if x.name.endswith(".txt")]
+    texts = [(x.name.removesuffix(".txt").split("_")[0], x.read_text("utf-8")) for x in found if x.name.endswith(".txt")]
+    ended = [(name, text.partition(END_OF_TERMS)) for name, text in texts]
+    return texts + [(name, f"{terms}{last}") for name, (terms, *ends) in ended for last in (ends[0], "") if ends[0]]
 
 
 # Known texts by SPDX identifier: licences in full and the usual one-line notices.
@@ -45,26 +50,39 @@ KNOWN_LICENCES = [
 # Spellings that licence texts use for the same word.
 EQUIVALENT_SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement", "v2": "version 2", "v3": "version 3"}
 
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©)[^\n]*$|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
+# Copyright notices at the start of a text: as single lines, or up to the end of their paragraphs.
+_NOTICE = r"\s*+[^\p{L}\p{N}\n]*+(?:copyright\b|\(c\)|©|all rights reserved)"
+COPYRIGHT_LINES = rf"(?i)\A(?:{_NOTICE}[^\n]*+(?:\n|\z))++"
+COPYRIGHT_PARAGRAPHS = rf"(?i)\A(?:{_NOTICE}[^\n]*+(?:\n(?![^\p{{L}}\p{{N}}\n]*+(?:\n|\z))[^\n]++)*+)++"
 # A first line that only names the licence, with its version there or on the next line. More
 # text has to follow, or else it is a notice.
 TITLE = r"(?i)\A[^\p{L}\p{N}]*+(?![^\n]*\bunder\b)(?:[\p{L}\p{N}.\"'-]+[ \t]+){1,6}licen[cs]e\b[^\n]{0,40}\n(?:\s*version [^\n]{0,40}\n)?(?=[^\p{L}\p{N}]*+[\p{L}\p{N}])"
 
 
 def canonical(text: Column) -> Column:
-    """The canonical form; an empty string if nothing but punctuation or copyright lines is left."""
-    form = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, " "), TITLE, " ")
+    """The canonical form; an empty string if there is nothing but punctuation."""
     # Two spaces between words, so that each word has one of its own on either side.
-    form = F.concat(F.lit(" "), F.regexp_replace(F.lower(form), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
+    form = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         form = F.replace(form, *(F.lit(f" {words} ".replace(" ", "  ")[1:-1]) for words in (spelling, usual)))
     return F.trim(F.replace(form, F.lit("  "), F.lit(" ")))
 
 
+def without_heads(text: Column) -> Column:
+    """A text as it is, without its title, and also without the copyright notices at its start, each form once.
+
+    A notice may end with its line or with its paragraph, so there are up to four forms.
+    """
+    named = F.regexp_replace(text, TITLE, "")
+    return F.array_distinct(F.array(text, named, F.regexp_replace(named, COPYRIGHT_LINES, ""), F.regexp_replace(named, COPYRIGHT_PARAGRAPHS, "")))
+
+
 def known_digests(spark: SparkSession, licences: list[tuple[str, str]]) -> DataFrame:
     """``(digest, licence)`` of the given texts; equal canonical texts keep the smallest name."""
     table = spark.createDataFrame(licences, "licence string, known string")
-    return table.groupBy(F.sha2(canonical(F.col("known")), 256).alias("digest")).agg(F.min("licence").alias("licence"))
+    bodies = table.select("licence", F.explode(without_heads(F.col("known"))).alias("body"))
+    forms = bodies.select("licence", canonical(F.col("body")).alias("form")).filter("form != ''")
+    return forms.groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("licence").alias("licence"))
 
 
 def scan_licences(docs: DataFrame, licences: list[tuple[str, str]] = KNOWN_LICENCES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -76,11 +94,9 @@ def scan_licences(docs: DataFrame, licences: list[tuple[str, str]] = KNOWN_LICEN
     """
     known = small(known_digests(docs.sparkSession, licences))
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    # A line is looked up by digest only if its canonical length is that of a known text.
-    longest = max(len(text) for _, text in licences) * 2
-    lines = F.filter(F.split("_text", "\n"), lambda x: (F.length(x) > 1) & (F.length(x) <= longest))
+    lines = F.filter(F.split("_text", "\n"), lambda x: F.length(x) > 1)
     parts = F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part")))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("_text").alias("part")))
+    whole = F.transform(without_heads(F.col("_text")), lambda x: F.struct(F.lit(True).alias("whole"), x.alias("part")))
     found = (
         texts.select("_id", F.explode(F.concat(whole, parts)).alias("p"))
         .select("_id", "p.whole", F.sha2(canonical(F.col("p.part")), 256).alias("digest"))
