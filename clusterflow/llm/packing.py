@@ -15,12 +15,13 @@ tokens and, as attention within documents grows with the square of their lengths
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from struct import pack
 
-import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,23 +46,42 @@ class WordTokens(dict[str, bytes]):
     """Token ids of parts of texts without white space, little-endian with 32 bits each.
 
     The vocabulary never joins text across white space, so a text is encoded part by part, and
-    each part only once.
+    each part only once. Words of common letters go straight to the model, letter by letter as the
+    tokenizer would hand them over; that takes a quarter of the time of its general way.
     """
 
-    LIMIT = 500_000
+    # Parts held before the older ones make way; those that come again stay.
+    LIMIT = 600_000
+    # Letters up to U+00FF, then punctuation.
+    WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
+        self.older: dict[str, bytes] = {}
+        prepared = (tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str)
+        self.letters = {i: prepared[1](prepared[0](chr(i)))[0][0] for i in range(256) if self.WORD.fullmatch(chr(i))}
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= self.LIMIT:
+            self.older = dict(self)
             self.clear()
-        self[part] = ids = little_endian(self.tokenizer.encode(part, add_special_tokens=False).ids)
+        ids = self.older.get(part)
+        if ids is None:
+            ids = self.encode(part)
+        self[part] = ids
         return ids
 
+    def encode(self, part: str) -> bytes:
+        word = self.WORD.fullmatch(part)
+        if word is None:
+            return little_endian(self.tokenizer.encode(part, add_special_tokens=False).ids)
+        if word[2]:
+            return self[word[1]] + self[word[2]]
+        return little_endian([token.id for token in self.tokenizer.model.tokenize(part.translate(self.letters))])
+
 
 def little_endian(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return pack(f"<{len(ids)}I", *ids)
 
 
 @dataclass
@@ -146,7 +166,7 @@ def deal(sequences: list[list[Piece]], size: int, step_tokens: int) -> list[list
     return groups
 
 
-def pack(source: Iterator[Piece], sizes: tuple[int, ...], step_tokens: int, first_id: int, last: bool) -> Iterator[tuple]:
+def pack_pieces(source: Iterator[Piece], sizes: tuple[int, ...], step_tokens: int, first_id: int, last: bool) -> Iterator[tuple]:
     """Rows of ``PIECES``. Pieces that fill no sequence have no ``sequence_id``, unless this is the ``last`` pass."""
     sequence_id = step_id = first_id
     held: list[Piece] = []
@@ -198,7 +218,7 @@ def pack_documents(
     full unless it is the last one of its task, which is to be padded to the largest size.
 
     A null text is packed as an empty one, which has only its ``end``. Repeated rows are packed one by one.
-    The tokenizer must drop white space and never join text across it.
+    The tokenizer must drop white space, and take letters in a row as one word.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(f.read(), end))
@@ -212,10 +232,10 @@ def pack_documents(
             yield Piece(doc_id, 0, ids, len(ids) // TOKEN_BYTES)
 
     def packed(source: Iterator[tuple]) -> Iterator[tuple]:
-        return pack(encode(source), sizes, step_tokens, first_id(False), False)
+        return pack_pieces(encode(source), sizes, step_tokens, first_id(False), False)
 
     def packed_again(source: Iterator[tuple]) -> Iterator[tuple]:
-        return pack((Piece(*row) for row in source), sizes, step_tokens, first_id(True), True)
+        return pack_pieces((Piece(*row) for row in source), sizes, step_tokens, first_id(True), True)
 
     once = materialize(map_rows(docs, [id_col, text_col], packed, PIECES))
     unfilled = once.filter("sequence_id is null")
