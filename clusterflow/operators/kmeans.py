@@ -13,6 +13,9 @@ moves all groups that have not converged yet:
    written to the job's folder below ``spark.checkpoint.dir`` and read back. The plan of the
    next round therefore starts from a small table instead of the whole history, a lost
    executor never replays rounds, and a stopped fit resumes from its last round on disk.
+
+A group of at most ``TASK_VALUES`` coordinates doesn't need that: its points go to one task, which runs
+all rounds in memory. Thousands of small groups are thus fitted side by side in a single job.
 """
 
 from __future__ import annotations
@@ -21,17 +24,25 @@ import os
 import re
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ..functions.vectors import dist, nearest
 from ..runtime import completed, list_dirs, new_work_dir, save, small
+from . import kmeans_kernels
+
+cloudpickle.register_pickle_by_value(kmeans_kernels)
 
 # Largest total number of centroid coordinates (sum of k·d over groups) that is broadcast.
 BROADCAST_CELL_LIMIT = 20_000_000
-# A round that moves no centroid further than rounding does would only repeat itself.
-STANDSTILL = 1e-11
+# A round that moves no centroid further than rounding does, measured against the largest coordinate,
+# would only repeat itself.
+STANDSTILL = 1e-14
+# Coordinates of a group that one task fits by itself: 16 MB.
+TASK_VALUES = 2_000_000
 
 
 def pack_centroids(centroids: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -211,6 +222,24 @@ def _moved(state: DataFrame, assigned: DataFrame, group_cols: list[str], width:
     return by_group.select(*g, "_held.*", "_members").withColumn("_new", mean).withColumn("_shift", shift)
 
 
+def _split_by_size(points: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Keys of the groups that fit into a task, and of the others if there are any."""
+    values = points.groupBy(*keys).agg(F.sum(F.size("features")).alias("_values")).persist(StorageLevel.MEMORY_AND_DISK)
+    fits = F.col("_values") <= TASK_VALUES
+    more = values.filter(~fits).limit(1).count() > 0
+    return values.filter(fits).select(*keys), values.filter(~fits).select(*keys) if more else None
+
+
+def _in_tasks(points: DataFrame, models: DataFrame, keys: list[str], kernel, schema: StructType, path: str) -> DataFrame:
+    """Apply ``kernel`` to the points and models of each group in one task, and keep the result in ``path``."""
+    spark = points.sparkSession
+    if completed(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    # Models may stem from the same points, whose columns they must not be taken for.
+    own = models.select(*(F.col(c).alias(c) for c in models.columns))
+    return save(points.groupBy(*keys).cogroup(own.groupBy(*keys)).applyInArrow(kernel, schema), path)
+
+
 def lloyd(
     points: DataFrame,
     seeds: DataFrame,
@@ -227,8 +256,9 @@ def lloyd(
     A round assigns every point to its nearest centroid (ties to the lowest cluster) and
     moves each centroid to its members' mean, keeping it when empty. A group stops after
     the first round in which every centroid moved less than ``eps``, or after ``max_iter``
-    rounds; once nothing moves any more, the rest of these are counted without being run. Only groups that have seeds and at least one point are fitted. With ``point_cols``,
-    some of the group columns, several models share the points that agree with them there.
+    rounds; once nothing moves any more, the rest of these are counted without being run. Only groups
+    that have seeds and at least one point are fitted. With ``point_cols``, some of the group columns,
+    several models share the points that agree with them there.
 
     The state is a table of one row per group holding its k centroids. Points of groups that
     have stopped leave the cache once they are more than half of it. With ``work_dir`` naming
@@ -240,35 +270,56 @@ def lloyd(
     of_points = point_cols or g
     pts = points.select(*of_points, "features").persist(StorageLevel.MEMORY_AND_DISK)
     work_dir = work_dir or new_work_dir(spark, "lloyd")
-    cached, width = pts.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("features")), F.lit(0))).first()
+    in_task, in_rounds = _split_by_size(pts, of_points)
+
+    max_iter_col = F.col(max_iter) if isinstance(max_iter, str) else F.lit(int(max_iter))
+    eps_col = F.col(eps) if isinstance(eps, str) else F.lit(float(eps))
+    params = seeds.select(*g, max_iter_col.cast("int").alias("_max_iter"), eps_col.cast("double").alias("_eps"))
+    params = params.groupBy(*g).agg(F.min("_max_iter").alias("_max_iter"), F.min("_eps").alias("_eps"))
+    start = pack_centroids(seeds, g).join(params, g).select(
+        *g,
+        F.col("_cents").alias("cents"),
+        F.col("_cents").alias("prev"),
+        F.lit(0).alias("rounds"),
+        F.lit(False).alias("converged"),
+        F.lit(0).cast("long").alias("points"),
+        "_max_iter",
+        "_eps",
+    )
+    kernel = kmeans_kernels.fit_models(to_arrow_schema(start.schema))
+    state = _in_tasks(pts.join(in_task, of_points, "left_semi"), start.join(in_task, of_points, "left_semi"), of_points, kernel, start.schema, os.path.join(work_dir, "whole"))
+    if in_rounds:
+        large = pts.join(in_rounds, of_points, "left_semi")
+        state = state.unionByName(_in_rounds(large, start.join(in_rounds, of_points, "left_semi"), g, of_points, work_dir))
+    pts.unpersist()
+    model = state.select(
+        *g,
+        F.explode(F.arrays_zip(F.col("cents").alias("c"), F.col("prev").alias("p"))).alias("_z"),
+        "rounds",
+        "converged",
+    ).select(
+        *g,
+        F.col("_z.c.cluster").alias("cluster"),
+        F.col("_z.c.centroid").alias("centroid"),
+        F.col("_z.p.centroid").alias("prev_centroid"),
+        "rounds",
+        "converged",
+    )
+    return LloydResult(model, g, work_dir)
+
 
+def _in_rounds(points: DataFrame, start: DataFrame, g: list[str], of_points: list[str], work_dir: str) -> DataFrame:
+    """The state of every group of ``start`` after its last round, with one job per round."""
+    spark = points.sparkSession
+    pts = points.persist(StorageLevel.MEMORY_AND_DISK)
+    cached, width = pts.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("features")), F.lit(0))).first()
     rounds_on_disk = _done_rounds(spark, work_dir)
-    if rounds_on_disk:
-        r = rounds_on_disk[-1]
-        state = spark.read.parquet(os.path.join(work_dir, f"round={r}"))
-    else:
-        r = 0
-        max_iter_col = F.col(max_iter) if isinstance(max_iter, str) else F.lit(int(max_iter))
-        eps_col = F.col(eps) if isinstance(eps, str) else F.lit(float(eps))
-        params = seeds.select(*g, max_iter_col.cast("int").alias("_max_iter"), eps_col.cast("double").alias("_eps"))
-        params = params.groupBy(*g).agg(F.min("_max_iter").alias("_max_iter"), F.min("_eps").alias("_eps"))
-        fitted_groups = pts.select(*of_points).distinct()
-        start = (
-            pack_centroids(seeds.join(fitted_groups, of_points, "left_semi"), g)
-            .join(params, g)
-            .select(
-                *g,
-                F.col("_cents").alias("cents"),
-                F.col("_cents").alias("prev"),
-                F.lit(0).alias("rounds"),
-                F.lit(False).alias("converged"),
-                F.lit(0).cast("long").alias("points"),
-                "_max_iter",
-                "_eps",
-            )
-        )
-        state = save(start, os.path.join(work_dir, "round=0"))
+    r = rounds_on_disk[-1] if rounds_on_disk else 0
+    path = os.path.join(work_dir, f"round={r}")
+    state = spark.read.parquet(path) if rounds_on_disk else save(start, path)
     broadcast = _cells_of(state) <= BROADCAST_CELL_LIMIT
+    largest = F.array_max(F.transform("cents", lambda c: F.array_max(F.transform(c["centroid"], F.abs))))
+    stands = (F.col("_shift") <= F.lit(STANDSTILL) * largest) & (F.col("_eps") <= F.col("_shift"))
 
     running = ~F.col("converged") & (F.col("rounds") < F.col("_max_iter"))
     more = state.filter(running).limit(1).count() > 0
@@ -284,7 +335,7 @@ def lloyd(
             *g,
             F.when(running, F.col("_new")).otherwise(F.col("cents")).alias("cents"),
             F.when(running, F.col("cents")).otherwise(F.col("prev")).alias("prev"),
-            F.when(running & (F.col("_shift") <= STANDSTILL) & (F.col("_eps") <= F.col("_shift")), F.col("_max_iter"))
+            F.when(running & stands, F.col("_max_iter"))
             .otherwise(F.col("rounds") + running.cast("int"))
             .alias("rounds"),
             F.when(running, F.col("_shift") < F.col("_eps")).otherwise(F.col("converged")).alias("converged"),
@@ -303,20 +354,7 @@ def lloyd(
             pts.unpersist()
             pts = fewer
     pts.unpersist()
-    model = state.select(
-        *g,
-        F.explode(F.arrays_zip(F.col("cents").alias("c"), F.col("prev").alias("p"))).alias("_z"),
-        "rounds",
-        "converged",
-    ).select(
-        *g,
-        F.col("_z.c.cluster").alias("cluster"),
-        F.col("_z.c.centroid").alias("centroid"),
-        F.col("_z.p.centroid").alias("prev_centroid"),
-        "rounds",
-        "converged",
-    )
-    return LloydResult(model, g, work_dir)
+    return state
 
 
 def fit_report(points: DataFrame, result: LloydResult) -> DataFrame:
@@ -352,9 +390,10 @@ def lloyd_daily(
     warm-started from the previous day's result (the first day from ``seeds``).
 
     ``points`` is ``(<group>, day int, features)`` with ``day`` the recording day (days since
-    1970-01-01); a group's days run from its first to its last point day. Every step runs one
-    Lloyd round for every unfinished group, each on its own current day, so all groups
-    advance together and a step is one aggregation over the points.
+    1970-01-01); a group's days run from its first to its last point day. A group that fits into a
+    task is refitted there day by day. For the others, every step runs one Lloyd round for every
+    unfinished group, each on its own current day, so all groups advance together and a step is
+    one aggregation over the points.
 
     Sizes need an assignment to a day's final centroids; that assignment is the first round
     of the next day, so it is counted there for the points of the previous day (one closing
@@ -364,6 +403,22 @@ def lloyd_daily(
     spark = points.sparkSession
     g = list(group_cols)
     work_dir = work_dir or new_work_dir(spark, "daily")
+    points = points.select(*g, "day", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    in_task, in_rounds = _split_by_size(points, g)
+    packed_seeds = pack_centroids(seeds, g).withColumnRenamed("_cents", "cents")
+    schema = StructType([*seeds.select(*g).schema.fields, *StructType.fromDDL("day int, cluster int, centroid array<double>, size long").fields])
+    kernel = kmeans_kernels.fit_days(to_arrow_schema(schema), max_iter, eps)
+    models = _in_tasks(points.join(in_task, g, "left_semi"), packed_seeds.join(in_task, g, "left_semi"), g, kernel, schema, os.path.join(work_dir, "whole"))
+    if in_rounds:
+        large = _daily_in_rounds(points.join(in_rounds, g, "left_semi"), seeds, g, max_iter, eps, work_dir)
+        models = models.unionByName(large)
+    points.unpersist()
+    return DailyResult(models, work_dir)
+
+
+def _daily_in_rounds(points: DataFrame, seeds: DataFrame, g: list[str], max_iter: int, eps: float, work_dir: str) -> DataFrame:
+    """``(<group>, day, cluster, centroid, size)`` of every group, with one job per round."""
+    spark = points.sparkSession
     # Sorted by day, so that a step skips cached batches of days that no group has reached.
     pts = points.select(*g, "day", "features").sortWithinPartitions("day").persist(StorageLevel.MEMORY_AND_DISK)
     width = max_width(pts)
@@ -452,7 +507,4 @@ def lloyd_daily(
         *g, F.col("sizes_day").alias("day"), F.explode("sizes").alias("_c")
     ).select(*g, "day", "_c.cluster", F.col("_c.size").alias("size"))
     keys = [*g, "day", "cluster"]
-    return DailyResult(
-        models.join(sizes, keys, "left").select(*keys, "centroid", F.coalesce("size", F.lit(0)).cast("long").alias("size")),
-        work_dir,
-    )
+    return models.join(sizes, keys, "left").select(*keys, "centroid", F.coalesce("size", F.lit(0)).cast("long").alias("size"))

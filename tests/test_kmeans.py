@@ -8,6 +8,7 @@ import shutil
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from support import duck
 
@@ -34,7 +35,15 @@ def numpy_lloyd(x, c, max_iter=400, eps=0.001):
     return c, rounds, converged, labels
 
 
-def test_lloyd_matches_numpy_with_ties_and_empty_clusters(spark):
+@pytest.fixture(params=["in tasks", "in rounds"])
+def way(request, monkeypatch):
+    """How groups are fitted: each in a task of its own, or all together in one job per round."""
+    if request.param == "in rounds":
+        monkeypatch.setattr(km, "TASK_VALUES", 0)
+    return request.param
+
+
+def test_lloyd_matches_numpy_with_ties_and_empty_clusters(spark, way):
     rng = np.random.default_rng(11)
     x = np.vstack([rng.normal(size=(20, 2)), rng.normal(loc=5, size=(20, 2))])
     seeds = np.array([[0.0, 0.0], [0.0, 0.0], [5.0, 5.0], [100.0, 100.0]])  # a tie and an empty cluster
@@ -50,7 +59,8 @@ def test_lloyd_matches_numpy_with_ties_and_empty_clusters(spark):
     assert got[3].centroid == [100.0, 100.0]
 
 
-def test_groups_that_stop_apart_resume_and_have_wide_vectors(spark, scratch_dir):
+def test_groups_that_stop_apart_resume_and_have_wide_vectors(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(km, "TASK_VALUES", 0)
     rng = np.random.default_rng(5)
     # A small wide group runs on while a large one, on two places only, stops early.
     line = np.sort(rng.uniform(0, 100, size=60))
@@ -74,6 +84,23 @@ def test_groups_that_stop_apart_resume_and_have_wide_vectors(spark, scratch_dir)
     for n in (0, 1):
         shutil.copytree(os.path.join(whole, f"round={n}"), os.path.join(stopped, f"round={n}"))
     assert fit(stopped) == got
+    # The wide group in rounds, the other one in a task.
+    monkeypatch.setattr(km, "TASK_VALUES", 1000)
+    both = fit(os.path.join(scratch_dir, "both"))
+    assert both.keys() == got.keys()
+    for key, r in both.items():
+        assert np.allclose(r.centroid, got[key].centroid, atol=1e-9)
+        assert (r.rounds, r.converged) == (got[key].rounds, got[key].converged)
+
+
+def test_tiny_coordinates_move_until_they_stand_still(spark, way):
+    x = np.random.default_rng(9).uniform(0, 1e-12, size=(200, 1))
+    pts = spark.createDataFrame([(1, p) for p in x.tolist()], "g long, features array<double>")
+    sd = spark.createDataFrame([(1, j, p) for j, p in enumerate(x[:4].tolist())], "g long, cluster int, centroid array<double>")
+    got = sorted(km.lloyd(pts, sd, ["g"], 60, 0.0).centroids().collect(), key=lambda r: r.cluster)
+    centres = numpy_lloyd(x, x[:4], 60, 0.0)[0]
+    assert np.allclose([r.centroid for r in got], centres, rtol=1e-9, atol=0)
+    assert {(r.rounds, r.converged) for r in got} == {(60, False)}
 
 
 def test_kmeans_first_k_matches_numpy(spark, sf001):
@@ -181,7 +208,7 @@ def numpy_daily(days, x, seeds):
     return out
 
 
-def test_daily_refit_matches_numpy(spark, scratch_dir):
+def test_daily_refit_matches_numpy(spark, scratch_dir, way):
     rng = np.random.default_rng(21)
     groups = {}
     rows = []
