@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 from ..functions.vectors import dist, nearest
 from ..runtime import completed, list_dirs, new_work_dir, save, small
 from . import kmeans_kernels
+from .whole_groups import fit_in_tasks, split_by_size
 
 cloudpickle.register_pickle_by_value(kmeans_kernels)
 
@@ -222,24 +223,6 @@ def _moved(state: DataFrame, assigned: DataFrame, group_cols: list[str], width:
     return by_group.select(*g, "_held.*", "_members").withColumn("_new", mean).withColumn("_shift", shift)
 
 
-def _split_by_size(points: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Keys of the groups that fit into a task, and of the others if there are any."""
-    values = points.groupBy(*keys).agg(F.sum(F.size("features")).alias("_values")).persist(StorageLevel.MEMORY_AND_DISK)
-    fits = F.col("_values") <= TASK_VALUES
-    more = values.filter(~fits).limit(1).count() > 0
-    return values.filter(fits).select(*keys), values.filter(~fits).select(*keys) if more else None
-
-
-def _in_tasks(points: DataFrame, models: DataFrame, keys: list[str], kernel, schema: StructType, path: str) -> DataFrame:
-    """Apply ``kernel`` to the points and models of each group in one task, and keep the result in ``path``."""
-    spark = points.sparkSession
-    if completed(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    # Models may stem from the same points, whose columns they must not be taken for.
-    own = models.select(*(F.col(c).alias(c) for c in models.columns))
-    return save(points.groupBy(*keys).cogroup(own.groupBy(*keys)).applyInArrow(kernel, schema), path)
-
-
 def lloyd(
     points: DataFrame,
     seeds: DataFrame,
@@ -270,7 +253,7 @@ def lloyd(
     of_points = point_cols or g
     pts = points.select(*of_points, "features").persist(StorageLevel.MEMORY_AND_DISK)
     work_dir = work_dir or new_work_dir(spark, "lloyd")
-    in_task, in_rounds = _split_by_size(pts, of_points)
+    in_task, in_rounds = split_by_size(pts, of_points, F.sum(F.size("features")), TASK_VALUES)
 
     max_iter_col = F.col(max_iter) if isinstance(max_iter, str) else F.lit(int(max_iter))
     eps_col = F.col(eps) if isinstance(eps, str) else F.lit(float(eps))
@@ -287,7 +270,7 @@ def lloyd(
         "_eps",
     )
     kernel = kmeans_kernels.fit_models(to_arrow_schema(start.schema))
-    state = _in_tasks(pts.join(in_task, of_points, "left_semi"), start.join(in_task, of_points, "left_semi"), of_points, kernel, start.schema, os.path.join(work_dir, "whole"))
+    state = fit_in_tasks(pts.join(in_task, of_points, "left_semi"), start.join(in_task, of_points, "left_semi"), of_points, kernel, start.schema, os.path.join(work_dir, "whole"))
     if in_rounds:
         large = pts.join(in_rounds, of_points, "left_semi")
         state = state.unionByName(_in_rounds(large, start.join(in_rounds, of_points, "left_semi"), g, of_points, work_dir))
@@ -404,11 +387,11 @@ def lloyd_daily(
     g = list(group_cols)
     work_dir = work_dir or new_work_dir(spark, "daily")
     points = points.select(*g, "day", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    in_task, in_rounds = _split_by_size(points, g)
+    in_task, in_rounds = split_by_size(points, g, F.sum(F.size("features")), TASK_VALUES)
     packed_seeds = pack_centroids(seeds, g).withColumnRenamed("_cents", "cents")
     schema = StructType([*seeds.select(*g).schema.fields, *StructType.fromDDL("day int, cluster int, centroid array<double>, size long").fields])
     kernel = kmeans_kernels.fit_days(to_arrow_schema(schema), max_iter, eps)
-    models = _in_tasks(points.join(in_task, g, "left_semi"), packed_seeds.join(in_task, g, "left_semi"), g, kernel, schema, os.path.join(work_dir, "whole"))
+    models = fit_in_tasks(points.join(in_task, g, "left_semi"), packed_seeds.join(in_task, g, "left_semi"), g, kernel, schema, os.path.join(work_dir, "whole"))
     if in_rounds:
         large = _daily_in_rounds(points.join(in_rounds, g, "left_semi"), seeds, g, max_iter, eps, work_dir)
         models = models.unionByName(large)

@@ -68,3 +68,8 @@ def first_rows(df: DataFrame, group_cols: list[str], order_col: str, k_col: str,
         .withColumn("rank", (F.col("_rank") - 1).cast("int"))
         .drop("_rank")
     )
+
+
+def numbered_groups(df: DataFrame, group_cols: list[str], number_col: str = "g") -> DataFrame:
+    """Every group once, with a whole number of its own for operators that take a single group column."""
+    return materialize(df.select(*group_cols).distinct().withColumn(number_col, F.monotonically_increasing_id()))

@@ -53,3 +53,34 @@ def products(judged: DataFrame, cells: DataFrame) -> DataFrame:
     right = ready.join(whole, ready["right_id"] == whole["matrix_id"]).select("job_id", F.col("i").alias("p"), "j", F.col("value").alias("y"))
     total = left.join(right, ["job_id", "p"]).groupBy("job_id", "i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("value"))
     return total.withColumn("value", F.when(F.abs("value") < ZERO_BELOW, 0.0).otherwise(F.col("value")))
+
+
+def job_report(jobs: DataFrame, matrices: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(job_id, goal, reason, bad_cells, n_rows, n_cols)`` of every job on supplied matrices.
+
+    ``reason`` is null if the job can be computed, and the shape is then that of its result. ``bad_cells`` counts
+    the cells of its matrices that lie outside them or aren't finite, whatever the reason.
+    """
+    shapes = matrices.select("matrix_id", "n_rows", "n_cols")
+    outside = ~F.col("i").between(0, F.col("n_rows") - 1) | ~F.col("j").between(0, F.col("n_cols") - 1)
+    bad = outside | F.isnan("value") | (F.abs("value") == float("inf"))
+    counted = shapes.join(cells.join(shapes, "matrix_id").groupBy("matrix_id").agg(F.count_if(bad).alias("bad")), "matrix_id", "left")
+    left, right = (
+        counted.select(F.col("matrix_id").alias(f"{side}_id"), *(F.col(c).alias(f"{side}_{c}") for c in ("n_rows", "n_cols", "bad")))
+        for side in ("left", "right")
+    )
+    joined = jobs.join(left, "left_id", "left").join(right, "right_id", "left")
+    fits = F.when(F.col("goal") == "multiply", F.col("left_n_cols") == F.col("right_n_rows")).otherwise(
+        (F.col("left_n_rows") == F.col("left_n_cols")) & (F.col("right_n_rows") == F.col("left_n_rows"))
+    )
+    right_bad = F.when(F.col("left_id") != F.col("right_id"), F.col("right_bad"))
+    bad_cells = F.coalesce("left_bad", F.lit(0)) + F.coalesce(right_bad, F.lit(0))
+    reason = (
+        F.when(~F.col("goal").isin("symnmf", "multiply"), "goal")
+        .when(F.col("left_n_rows").isNull() | F.col("right_n_rows").isNull(), "missing matrix")
+        .when(~fits, "shape")
+        .when(bad_cells > 0, "bad cell")
+    )
+    judged = joined.select("job_id", "goal", reason.alias("reason"), bad_cells.cast("long").alias("bad_cells"), "left_n_rows", "right_n_cols")
+    shape = [F.when(F.col("reason").isNull(), F.col(c)).alias(name) for c, name in (("left_n_rows", "n_rows"), ("right_n_cols", "n_cols"))]
+    return judged.select("job_id", "goal", "reason", "bad_cells", *shape)

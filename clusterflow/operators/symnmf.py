@@ -17,6 +17,8 @@ A fit stops after the first update whose squared Frobenius change is below ``tol
 ``max_updates``. Every update is written to the job's folder below ``spark.checkpoint.dir``;
 the next round reads it back, so plans stay flat over hundreds of rounds and a stopped fit
 resumes from its last update.
+
+The updates of a group whose W fits into a task all run there instead, with W kept in memory.
 """
 
 from __future__ import annotations
@@ -26,20 +28,27 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ..functions.vectors import uniform
 from ..runtime import BROADCAST_ROW_LIMIT, completed, list_dirs, materialize, new_work_dir, save
-from . import graph
+from . import graph, symnmf_kernels, tiles
 from . import tile_kernels as K
-from . import tiles
+from .whole_groups import fit_in_tasks, split_by_size
+
+cloudpickle.register_pickle_by_value(symnmf_kernels)
 
 BETA = 0.5
 TOL = 1e-4
 MAX_UPDATES = 300
 DEFAULT_SEED = 1234
+# Cells of W that one task holds: 32 MB.
+TASK_CELLS = 4_000_000
+STATE = "g long, id long, h array<double>, updates int, converged boolean"
 
 
 def start_bound(mean_w: Column, k: Column) -> Column:
@@ -183,6 +192,14 @@ def fit(
 
     The rules for stopping and resuming are those of ``iterate``.
     """
+    spark = points.sparkSession
+    work_dir = work_dir or new_work_dir(spark, "symnmf")
+    in_task, in_updates = split_by_size(points, ["g"], F.count("*") * F.count("*"), TASK_CELLS)
+    scaled = graph.with_scale(points, scale).join(in_task, "g", "left_semi").select("g", "id", "features", "aux")
+    whole = _whole(scaled, h0.join(in_task, "g", "left_semi"), symnmf_kernels.of_points, max_updates, tol, work_dir)
+    if in_updates is None:
+        return SymNMFResult(whole, work_dir)
+    points, scale, h0 = (x.join(in_updates, "g", "left_semi") for x in (points, scale, h0))
     pts = points.select("g", "id", "features").persist(StorageLevel.MEMORY_AND_DISK)
     scl = scale.select("g", "id", "value").persist(StorageLevel.MEMORY_AND_DISK)
     # The points are cut into blocks once; each update shuffles only H.
@@ -196,17 +213,33 @@ def fit(
     result = iterate(h0, advance, max_updates, tol, work_dir)
     pts.unpersist()
     scl.unpersist()
-    return result
+    return SymNMFResult(whole.unionByName(result.state), work_dir)
+
+
+def _whole(rows: DataFrame, h0: DataFrame, products, max_updates: int, tol: float, work_dir: str) -> DataFrame:
+    """The final state of groups whose W fits into a task; ``products`` makes W H from their ``rows``."""
+    schema = StructType.fromDDL(STATE)
+    kernel = symnmf_kernels.fit_group(products, to_arrow_schema(schema), max_updates, tol, BETA)
+    return fit_in_tasks(rows, h0.select("g", "id", "h"), ["g"], kernel, schema, os.path.join(work_dir, "whole"))
 
 
 def fit_graph(
     cells: DataFrame, h0: DataFrame, max_updates: int = MAX_UPDATES, tol: float = TOL, work_dir: str | None = None
 ) -> SymNMFResult:
     """As ``fit``, for supplied matrices W as cells ``(g, i, j, value)``, each place once."""
+    work_dir = work_dir or new_work_dir(cells.sparkSession, "symnmf")
+    # A graph without cells is small as well, so the groups are those of the factors.
+    sizes = cells.groupBy("g").agg(F.count("*").alias("_cells")).unionByName(h0.groupBy("g").agg(F.sum(F.size("h")).alias("_cells")))
+    in_task, in_updates = split_by_size(sizes, ["g"], F.sum("_cells"), TASK_CELLS)
+    parts = (x.join(in_task, "g", "left_semi") for x in (cells.select("g", "i", "j", "value"), h0))
+    whole = _whole(*parts, symnmf_kernels.of_cells, max_updates, tol, work_dir)
+    if in_updates is None:
+        return SymNMFResult(whole, work_dir)
+    cells, h0 = (x.join(in_updates, "g", "left_semi") for x in (cells, h0))
     held = cells.persist(StorageLevel.MEMORY_AND_DISK)
     result = iterate(h0, lambda h, few: graph_step(held, h, few), max_updates, tol, work_dir)
     held.unpersist()
-    return result
+    return SymNMFResult(whole.unionByName(result.state), work_dir)
 
 
 def iterate(

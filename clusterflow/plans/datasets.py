@@ -8,23 +8,31 @@ the usable current versions of ``clean_points``; k per dataset is ``target_k``,
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.vectors import canonical
 from ..operators import kmeans as km
 from ..operators import seeding
 from ..operators import silhouette as sil
-from ..operators.positions import first_rows, with_positions
+from ..operators import symnmf as nmf
+from ..operators.neighbours import neighbour_graph
+from ..operators.positions import first_rows, numbered_groups, with_positions
+from ..operators.twister import sequence_draws
 from ..runtime import materialize, small, table
 from ..sources import feature_rows as fr
 
 DATASET = ["dataset_id"]
 
 
+def _clean_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean points, for jobs that read them a single time."""
+    return fr.clean_points(table(spark, base_dir, "feature_rows"), table(spark, base_dir, "datasets"))
+
+
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean points, computed once per job and read back from the checkpoint folder."""
-    return materialize(fr.clean_points(table(spark, base_dir, "feature_rows"), table(spark, base_dir, "datasets")))
+    return materialize(_clean_once(spark, base_dir))
 
 
 def _seeds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,7 +46,7 @@ def _seeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_rows_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One clean current version per point; unusable current versions are left out."""
-    return _clean(spark, base_dir)
+    return _clean_once(spark, base_dir)
 
 
 def validate_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,7 +61,7 @@ def latest_point_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def points_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean point count and declared width of every dataset."""
-    return fr.points_shape(_clean(spark, base_dir), table(spark, base_dir, "datasets"))
+    return fr.points_shape(_clean_once(spark, base_dir), table(spark, base_dir, "datasets"))
 
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,18 +71,18 @@ def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per dataset and UTC ingestion day: clean points received over 24 hours after recording."""
-    return fr.late_arrivals(_clean(spark, base_dir))
+    return fr.late_arrivals(_clean_once(spark, base_dir))
 
 
 def point_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """0-based position of every clean point within its dataset by ascending point_id."""
-    clean = _clean(spark, base_dir).select("point_id", "dataset_id")
+    clean = _clean_once(spark, base_dir).select("point_id", "dataset_id")
     return with_positions(clean, DATASET, "point_id").select("point_id", "dataset_id", "position")
 
 
 def points_to_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean points as one row per coordinate ``(point_id, dataset_id, dim, value)``."""
-    return to_cells(_clean(spark, base_dir))
+    return to_cells(_clean_once(spark, base_dir))
 
 
 def to_cells(points: DataFrame) -> DataFrame:
@@ -93,7 +101,7 @@ def from_cells(cells: DataFrame) -> DataFrame:
 
 def repeated_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of two or more distinct clean points of one dataset with equal coordinates."""
-    clean = _clean(spark, base_dir)
+    clean = _clean_once(spark, base_dir)
     return (
         clean.groupBy("dataset_id", canonical(F.col("features")).alias("_coords"))
         .agg(
@@ -111,24 +119,24 @@ def repeated_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assign_to_seed_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest supplied seed centroid of every clean point and the Euclidean distance to it."""
-    assigned = km.assign(_clean(spark, base_dir), _seeds(spark, base_dir), DATASET)
+    assigned = km.assign(_clean_once(spark, base_dir), _seeds(spark, base_dir), DATASET)
     return assigned.select("point_id", "dataset_id", "cluster", F.sqrt("d2").alias("distance"))
 
 
 def update_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     """One Lloyd update from the supplied seeds; empty clusters keep the seed."""
-    moved = km.update_centroids(_clean(spark, base_dir), _seeds(spark, base_dir), DATASET)
+    moved = km.update_centroids(_clean_once(spark, base_dir), _seeds(spark, base_dir), DATASET)
     return moved.select("dataset_id", "cluster", "size", "centroid")
 
 
 def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members of every supplied seed cluster, empty clusters included."""
-    return km.cluster_sizes(_clean(spark, base_dir), _seeds(spark, base_dir), DATASET)
+    return km.cluster_sizes(_clean_once(spark, base_dir), _seeds(spark, base_dir), DATASET)
 
 
 def centroid_shift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance each seed centroid moves in one update, and the largest move per dataset."""
-    moved = km.update_centroids(_clean(spark, base_dir), _seeds(spark, base_dir), DATASET)
+    moved = km.update_centroids(_clean_once(spark, base_dir), _seeds(spark, base_dir), DATASET)
     return moved.select(
         "dataset_id", "cluster", "shift", F.max("shift").over(Window.partitionBy("dataset_id")).alias("max_shift")
     )
@@ -217,6 +225,49 @@ def tag_cluster_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelled.groupBy("dataset_id", "tag", "cluster").agg(F.count(F.lit(1)).alias("points"))
 
 
+TIE = 1e-9
+
+
+def cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every first-k k-means cluster for people to interpret: size, typical point, spread, nearest cluster, prevailing tag.
+
+    Distances within 1e-9 are ties, which the smallest id wins. Empty clusters are listed too.
+    """
+    clean, result = _first_k_fit(spark, base_dir, 400)
+    keys = ["dataset_id", "cluster"]
+    centres = materialize(result.final_centroids())
+    members = materialize(km.assign(clean, centres, DATASET).select(*keys, "point_id", "tag", F.sqrt("d2").alias("distance")))
+    spread = members.groupBy(*keys).agg(
+        F.count("*").alias("size"), F.avg("distance").alias("mean_distance"), F.max("distance").alias("max_distance"), F.min("distance").alias("_least")
+    )
+    typical = members.join(small(spread.select(*keys, "_least")), keys).filter(F.col("distance") <= F.col("_least") + TIE)
+    typical = typical.groupBy(*keys).agg(F.min("point_id").alias("typical_point"))
+    tags = members.filter("tag is not null").groupBy(*keys, "tag").agg(F.count("*").alias("_n"))
+    tags = tags.groupBy(*keys).agg(F.max(F.struct("_n", (-F.col("tag")).alias("_tag"))).alias("_top"))
+    others = F.transform(
+        F.filter("_cents", lambda c: c["cluster"] != F.col("cluster")),
+        lambda c: F.struct(c["cluster"].alias("cluster"), km.dist(c["centroid"], F.col("centroid")).alias("d")),
+    )
+    least = F.array_min(F.transform("_others", lambda o: o["d"]))
+    near = F.get(F.filter("_others", lambda o: o["d"] <= least + TIE), F.lit(0))["cluster"]
+    beside = centres.join(km.pack_centroids(centres, DATASET), "dataset_id").withColumn("_others", others).select(*keys, near.alias("nearest_cluster"))
+
+    def length(name: str) -> Column:
+        return F.when(F.col(name) < TIE, 0.0).otherwise(F.col(name)).alias(name)
+
+    found = beside.join(spread, keys, "left").join(typical, keys, "left").join(tags, keys, "left")
+    return found.select(
+        *keys,
+        F.coalesce("size", F.lit(0)).cast("long").alias("size"),
+        "typical_point",
+        length("mean_distance"),
+        length("max_distance"),
+        "nearest_cluster",
+        (-F.col("_top._tag")).cast("int").alias("top_tag"),
+        F.coalesce("_top._n", F.lit(0)).cast("long").alias("top_tag_points"),
+    )
+
+
 # -------------------------------------------------------------- distance-weighted seeding
 
 
@@ -238,7 +289,7 @@ def seed_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def uniform_pick(spark: SparkSession, base_dir: str, seed: int = seeding.DEFAULT_SEED) -> DataFrame:
     """One clean point per dataset drawn uniformly at random (reproducible by seed)."""
-    picked = seeding.uniform_pick(_points_by_id(_clean(spark, base_dir)), DATASET, "id", seed)
+    picked = seeding.uniform_pick(_points_by_id(_clean_once(spark, base_dir)), DATASET, "id", seed)
     return picked.select("dataset_id", F.col("id").alias("point_id"))
 
 
@@ -319,11 +370,12 @@ def choose_k(spark: SparkSession, base_dir: str) -> DataFrame:
     outlier has 1 there. Scores within 1e-9 of the best are ties, which the smallest k wins.
     """
     labelled = materialize(_elbow_labels(spark, base_dir).filter("k > 1").drop("d2"))
-    model = F.col("dataset_id") * (ELBOW_MAX_K + 1) + F.col("k")
-    scores = sil.exact(labelled.select(model.alias("g"), "id", "features", F.col("cluster").alias("label")))
+    number = numbered_groups(labelled, ["dataset_id", "k"])
+    models = labelled.join(small(number), ["dataset_id", "k"])
+    scores = number.join(sil.exact(models.select("g", "id", "features", F.col("cluster").alias("label"))), "g")
     sizes = labelled.groupBy("dataset_id", "k", "cluster").agg(F.count(F.lit(1)).alias("size"))
     sizes = sizes.groupBy("dataset_id", "k").agg(F.min("size").alias("smallest"))
-    scored = sizes.withColumn("g", model).join(scores, "g").select("dataset_id", "k", "silhouette", "smallest")
+    scored = sizes.join(scores, ["dataset_id", "k"]).select("dataset_id", "k", "silhouette", "smallest")
     whole = Window.partitionBy("dataset_id")
     tied = F.when(F.col("silhouette") >= F.max("silhouette").over(whole) - 1e-9, F.col("k"))
     return scored.withColumn("_tied", tied).select(
@@ -403,3 +455,37 @@ def centroid_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return today.join(yesterday, ["dataset_id", "day", "cluster"]).select(
         "dataset_id", "day", "cluster", km.dist(F.col("_now"), F.col("_before")).alias("drift")
     )
+
+
+# ------------------------------------------------------------------------- soft memberships
+
+NEIGHBOURS = 10
+FACTOR_SEED = 1234
+
+
+def dataset_factors(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Soft memberships of every clean point: SymNMF of its dataset's nearest-neighbour graph.
+
+    Points without any similar neighbour are left out, and so are datasets that have no more than k others.
+    """
+    clean = _clean(spark, base_dir)
+    points = clean.select(F.col("dataset_id").alias("g"), F.col("point_id").alias("id"), "features")
+    cells = materialize(neighbour_graph(points, NEIGHBOURS))
+    degree = cells.groupBy("g", F.col("i").alias("id")).agg(F.sum("value").alias("degree")).filter("degree > 0")
+    n = degree.groupBy("g").agg(F.count("*").alias("n")).join(_k_of(spark, base_dir).withColumnRenamed("dataset_id", "g"), "g").filter("n > k")
+    nodes = with_positions(degree.join(n, "g"), ["g"], "id")
+    of_i, of_j = (nodes.select("g", F.col("id").alias(c), F.col("position").alias(f"_{c}"), F.col("degree").alias(f"_d{c}")) for c in ("i", "j"))
+    w = cells.join(of_i, ["g", "i"]).join(of_j, ["g", "j"]).select(
+        "g", F.col("_i").alias("i"), F.col("_j").alias("j"), (F.col("value") / F.sqrt(F.col("_di") * F.col("_dj"))).alias("value")
+    )
+    w = materialize(w)
+    mean = w.groupBy("g").agg(F.sum("value").alias("_sum"))
+    start = nodes.join(mean, "g").withColumn("_bound", nmf.start_bound(F.col("_sum") / (F.col("n") * F.col("n")), F.col("k")))
+    draws = sequence_draws(nodes, F.col("position") * F.col("k"), F.col("k"), FACTOR_SEED)
+    h0 = start.select("g", F.col("position").alias("id"), "_bound", draws.alias("_u")).select(
+        "g", "id", F.transform("_u", lambda u: u * F.col("_bound")).alias("h")
+    )
+    factors = nmf.fit_graph(w, h0, work_dir=work_dir).factors.withColumnRenamed("id", "position")
+    return nodes.join(factors, ["g", "position"]).select(
+        F.col("id").alias("point_id"), F.col("g").alias("dataset_id"), "h", (F.array_position("h", F.array_max("h")) - 1).cast("int").alias("cluster")
+    )

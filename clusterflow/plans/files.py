@@ -83,3 +83,13 @@ def runs_of(spark: SparkSession, base_dir: str, goals: list[str]) -> DataFrame:
     return validated_runs(spark, base_dir).filter(
         (F.col("status") == F.lit(rr.OK)) & F.col("goal").isin(*goals)
     ).drop("status")
+
+
+def text_file_points(spark: SparkSession, point_files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Points of uploaded text files, and why the others were rejected.
+
+    ``folder`` holds the files as ``point_files.write_text`` stores them; ``point_files`` tells their kinds and pairs.
+    """
+    lines = pf.read_text(spark, folder)
+    judged = materialize(pf.file_verdicts(point_files, lines))
+    return pf.upload_points(point_files, lines, judged), pf.rejected_uploads(point_files, lines, judged)

@@ -6,12 +6,12 @@ point ids are the 0-based line indices of ``points_file_ingest``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph
 from ..operators import symnmf as nmf
-from ..operators.products import dense_rows, judged_products, products, summed
+from ..operators.products import ZERO_BELOW, dense_rows, job_report, judged_products, products, summed
 from ..runtime import materialize, table
 from . import files
 
@@ -126,3 +126,34 @@ def graph_factors(spark: SparkSession, base_dir: str, work_dir: str | None = Non
 def failed_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(job_id, reason)`` of every factorization that can't run."""
     return _factorizations(spark, base_dir).filter("reason is not null").select("job_id", "reason")
+
+
+def matrix_job_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each job on supplied matrices can be computed, and if not, what is wrong with them."""
+    return job_report(*(table(spark, base_dir, name) for name in ("matrix_jobs", "matrices", "matrix_cells")))
+
+
+def community_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size of every community of the supplied graphs, its weight within and to others, and the one it is linked to most."""
+    factors = materialize(graph_factors(spark, base_dir).select("job_id", "id", "cluster", F.size("h").alias("k")))
+    jobs = table(spark, base_dir, "matrix_jobs").select("job_id", F.col("left_id").alias("matrix_id"))
+    of_i, of_j = (factors.select("job_id", F.col("id").alias(c), F.col("cluster").alias(f"c{c}")) for c in ("i", "j"))
+    cells = summed(table(spark, base_dir, "matrix_cells").join(jobs, "matrix_id", "left_semi")).join(jobs, "matrix_id")
+    links = cells.join(of_i, ["job_id", "i"]).join(of_j, ["job_id", "j"]).groupBy("job_id", "ci", "cj").agg(F.sum("value").alias("weight"))
+    per_cluster = links.groupBy("job_id", F.col("ci").alias("cluster")).agg(
+        F.sum(F.when(F.col("ci") == F.col("cj"), F.col("weight"))).alias("inner_weight"),
+        F.sum(F.when(F.col("ci") != F.col("cj"), F.col("weight"))).alias("outer_weight"),
+        F.array_sort(F.collect_list(F.when(F.col("ci") != F.col("cj"), F.struct("cj", "weight")))).alias("others"),
+    )
+    most = F.array_max(F.transform("others", lambda o: o["weight"]))
+    linked = F.when(most > ZERO_BELOW, F.get(F.filter("others", lambda o: o["weight"] >= most - ZERO_BELOW), F.lit(0))["cj"])
+    nodes = factors.groupBy("job_id", "cluster").agg(F.count("*").alias("nodes"))
+    clusters = factors.groupBy("job_id").agg(F.max("k").alias("k")).select("job_id", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("cluster"))
+
+    def weight(name: str) -> Column:
+        return F.when(F.abs(name) > ZERO_BELOW, F.col(name)).otherwise(0.0).alias(name)
+
+    found = clusters.join(nodes, ["job_id", "cluster"], "left").join(per_cluster, ["job_id", "cluster"], "left")
+    return found.select(
+        "job_id", "cluster", F.coalesce("nodes", F.lit(0)).cast("long").alias("nodes"), weight("inner_weight"), weight("outer_weight"), linked.alias("linked_cluster")
+    )

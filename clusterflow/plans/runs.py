@@ -18,6 +18,7 @@ from ..operators import kmeans as km
 from ..operators import seeding
 from ..operators import silhouette as sil
 from ..operators import symnmf as nmf
+from ..operators.positions import numbered_groups
 from ..runtime import materialize, small, table
 from ..sources import point_files as pf
 from ..sources import run_requests as rr
@@ -254,9 +255,6 @@ def symnmf_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------- analysis
 
-METHOD_CODES = {"kmeans": 0, "nmf": 1}
-
-
 def _analysis(spark: SparkSession, base_dir: str, start: str) -> DataFrame:
     """``(run_id, method, silhouette)`` of k-means and SymNMF labels of each analysis run."""
     runs, points, scale, ids = _factor_inputs(spark, base_dir, ["analysis"])
@@ -265,18 +263,12 @@ def _analysis(spark: SparkSession, base_dir: str, start: str) -> DataFrame:
     km_labels = km.assign(points, fitted.last_centroids(), ["g"]).select("g", "id", "cluster")
     h0 = nmf.stand_in_start(ids) if start == "stand_in" else nmf.random_start(ids)
     nmf_labels = nmf.hard_labels(nmf.fit(points, scale, h0).factors)
-    # One tile pass scores both clusterings: each run appears twice, under 2 g + method.
-    labelled = km_labels.withColumn("_m", F.lit(METHOD_CODES["kmeans"])).unionByName(
-        nmf_labels.withColumn("_m", F.lit(METHOD_CODES["nmf"]))
-    )
-    both = labelled.join(points, ["g", "id"]).select(
-        (F.col("g") * 2 + F.col("_m")).alias("g"), "id", "features", F.col("cluster").alias("label")
-    )
-    scores = sil.exact(both).select(
-        (F.floor(F.col("g") / 2)).cast("long").alias(RUN),
-        F.when(F.pmod(F.col("g"), F.lit(2)) == METHOD_CODES["nmf"], F.lit("nmf")).otherwise(F.lit("kmeans")).alias("method"),
-        "silhouette",
-    )
+    labelled = km_labels.withColumn("method", F.lit("kmeans")).unionByName(nmf_labels.withColumn("method", F.lit("nmf")))
+    labelled = labelled.join(points, ["g", "id"]).withColumnRenamed("g", RUN)
+    # One tile pass scores both clusterings, each as a group of its own.
+    number = numbered_groups(labelled, [RUN, "method"])
+    both = labelled.join(small(number), [RUN, "method"]).select("g", "id", "features", F.col("cluster").alias("label"))
+    scores = number.join(sil.exact(both), "g").select(RUN, "method", "silhouette")
     complete = scores.groupBy(RUN).agg(F.count(F.lit(1)).alias("_methods")).filter(F.col("_methods") == 2)
     return scores.join(complete.select(RUN), RUN, "left_semi")
 

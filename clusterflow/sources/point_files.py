@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import finite_number, whole_number
 from ..functions.vectors import fmt4_line
 from ..operators.positions import with_positions
+from ..runtime import materialize
 
 POINTS = "points"
 KEYS_LEFT = "keys_left"
@@ -164,22 +165,26 @@ def keyed_pairs(point_files: DataFrame) -> DataFrame:
 
 
 def pair_status(point_files: DataFrame, point_lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
-    """Every pair ``(left_file_id, right_file_id, reason)``; reason is null for an accepted pair."""
+    """Every pair ``(left_file_id, right_file_id, reason, first_bad_line)``; reason is null for an accepted pair.
+
+    The reason names the half at fault, and the line is one of that half.
+    """
     verdicts = verdicts if verdicts is not None else file_verdicts(point_files, point_lines)
-    left = verdicts.select(F.col("file_id").alias("left_file_id"), F.col("status").alias("_ls"))
+    left = verdicts.select(F.col("file_id").alias("left_file_id"), F.col("status").alias("_ls"), F.col("first_bad_line").alias("_ll"))
     right = verdicts.select(
-        F.col("file_id").alias("right_file_id"), F.col("status").alias("_rs"), F.col("kind").alias("_rk")
+        F.col("file_id").alias("right_file_id"), F.col("status").alias("_rs"), F.col("kind").alias("_rk"), F.col("first_bad_line").alias("_rl")
     )
     reason = (
         F.when(F.col("_rs").isNull() | (F.col("_rk") != F.lit(KEYS_RIGHT)), F.lit("missing_partner"))
         .when(F.col("_ls") != F.lit("ok"), F.concat(F.lit("left_"), F.col("_ls")))
         .when(F.col("_rs") != F.lit("ok"), F.concat(F.lit("right_"), F.col("_rs")))
     )
+    at_fault = F.when(F.col("_ls") != F.lit("ok"), F.col("_ll")).otherwise(F.col("_rl"))
     return (
         keyed_pairs(point_files)
         .join(left, "left_file_id", "left")
         .join(right, "right_file_id", "left")
-        .select("left_file_id", "right_file_id", reason.alias("reason"))
+        .select("left_file_id", "right_file_id", reason.alias("reason"), at_fault.alias("first_bad_line"))
     )
 
 
@@ -268,18 +273,50 @@ def points_to_text(points: DataFrame, group_col: str = "file_id") -> DataFrame:
     return points.select(group_col, "id", fmt4_line(F.col("features")).alias("line"))
 
 
-def write_text(lines: DataFrame, out_dir: str, group_col: str = "file_id") -> None:
-    """Write one folder of text per group, its lines in ``id`` order.
+def write_text(lines: DataFrame, out_dir: str, group_col: str = "file_id", order_col: str = "id") -> None:
+    """Write the ``line`` column as one UTF-8 text file per group, below ``<out_dir>/<group_col>=<group>``.
 
-    Lines are range-partitioned on ``(group, id)`` so a large group is written by many tasks;
-    its part files, read in name order, hold the lines in ``id`` order.
+    Each file is written by one task from rows sorted by ``order_col``, which are spilled if they are many.
     """
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartitionByRange(n, group_col, "id")
-        .sortWithinPartitions(group_col, "id")
+        lines.repartition(group_col)
+        .sortWithinPartitions(group_col, order_col)
         .select(group_col, "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(group_col)
-        .text(out_dir)
+        .text(out_dir, lineSep="\n")
+    )
+
+
+def read_text(spark: SparkSession, folder: str, group_col: str = "file_id") -> DataFrame:
+    """``(<group>, line_no, text)`` of text files stored as ``write_text`` does; only a line feed ends a line.
+
+    Large files are read in many splits at once. A split knows its file and where in it it starts, and its lines
+    come in order, so counting the lines of each split is enough to number those of a whole file. If a group has
+    several files, they follow each other by name.
+    """
+    place = [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start")]
+    row = F.monotonically_increasing_id().alias("_row")
+    lines = materialize(spark.read.text(folder, lineSep="\n").select(F.col(group_col).cast("long"), *place, row, F.col("value").alias("text")))
+    split = [group_col, "_path", "_start"]
+    splits = lines.groupBy(*split).agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy(group_col).orderBy("_path", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))).drop("_lines")
+    line_no = F.col("_row") - F.col("_first") + F.col("_before") + 1
+    return lines.join(offsets, split).select(group_col, line_no.alias("line_no"), "text")
+
+
+def upload_points(point_files: DataFrame, point_lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``(file_id, id, key, features)`` of all accepted uploads; a keyed pair has the id of its left file."""
+    plain = file_points(point_files, point_lines, verdicts).select("file_id", "id", F.lit(None).cast("long").alias("key"), "features")
+    keyed = keyed_points(point_files, point_lines, verdicts)
+    return plain.unionByName(keyed.select(F.col("left_file_id").alias("file_id"), F.col("position").alias("id"), "key", "features"))
+
+
+def rejected_uploads(point_files: DataFrame, point_lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``(file_id, reason, line_no)`` of every rejected file or pair, with the line at fault if there is one."""
+    plain = rejected_files(point_files, point_lines, verdicts).filter(F.col("kind") == POINTS)
+    pairs = rejected_pairs(point_files, point_lines, verdicts)
+    return plain.select("file_id", "reason", F.col("first_bad_line").alias("line_no")).unionByName(
+        pairs.select(F.col("left_file_id").alias("file_id"), "reason", F.col("first_bad_line").alias("line_no"))
     )

@@ -114,7 +114,9 @@ def dense_step(w, h):
     return out
 
 
-def test_symnmf_step_and_fit(spark, groups):
+@pytest.mark.parametrize(("task_cells", "most"), [(0, 6), (nmf.TASK_CELLS, nmf.MAX_UPDATES)])
+def test_symnmf_step_and_fit(spark, groups, monkeypatch, task_cells, most):
+    monkeypatch.setattr(nmf, "TASK_CELLS", task_cells)
     x = groups[7]
     pts = as_df(spark, {7: x})
     scale = graph.inverse_sqrt_degrees(graph.degrees(pts))
@@ -131,10 +133,10 @@ def test_symnmf_step_and_fit(spark, groups):
     stepped = {row.id: row.h for row in nmf.step(pts, scale, nmf.stand_in_start(ids)).collect()}
     assert np.allclose([stepped[i] for i in range(len(x))], dense_step(w, h0), atol=1e-12)
 
-    result = nmf.fit(pts, scale, nmf.stand_in_start(ids))
+    result = nmf.fit(pts, scale, nmf.stand_in_start(ids), most)
     h = h0
     expected_updates = 0
-    for _ in range(nmf.MAX_UPDATES):
+    for _ in range(most):
         new = dense_step(w, h)
         expected_updates += 1
         change = ((new - h) ** 2).sum()
@@ -144,7 +146,7 @@ def test_symnmf_step_and_fit(spark, groups):
     got = {row.id: row.h for row in result.factors.collect()}
     assert np.allclose([got[i] for i in range(len(x))], h, atol=1e-9)
     status = result.groups.collect()[0]
-    assert status.updates == expected_updates and status.converged
+    assert (status.updates, status.converged) == (expected_updates, bool(change < nmf.TOL))
 
 
 def brute_silhouette(x, labels):

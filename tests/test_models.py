@@ -119,7 +119,9 @@ def test_suspect_tags(spark, vectors, base_dir):
     assert {r["point_id"]: (r["tag"], r["suggested_tag"], r["silhouette"]) for r in ds.suspect_tags(spark, base_dir).collect()} == expected
 
 
-def test_factors_of_supplied_graphs(spark, tmp_path):
+@pytest.mark.parametrize("task_cells", [0, nmf.TASK_CELLS])
+def test_factors_of_supplied_graphs(spark, tmp_path, monkeypatch, task_cells):
+    monkeypatch.setattr(nmf, "TASK_CELLS", task_cells)
     rng = np.random.default_rng(4)
     w = np.where(rng.random((12, 12)) < 0.4, rng.random((12, 12)), 0.0)
     w[5], w[:, 5] = 0.0, 0.0  # a node without cells
@@ -148,9 +150,10 @@ def test_factors_of_supplied_graphs(spark, tmp_path):
     assert {(r["job_id"], r["updates"], r["converged"]) for r in got} == {(1, updates, bool(change < nmf.TOL))}
     assert {r["job_id"] for r in mx.failed_factors(spark, str(tmp_path)).collect()} == {2, 3}
     # A second start in the same folder goes on from the last update instead of beginning anew.
-    assert len(os.listdir(work_dir)) == updates + 1
+    kept = os.listdir(work_dir)
+    assert len([name for name in kept if name.startswith("update=")]) == (0 if task_cells else updates + 1)
     assert mx.graph_factors(spark, str(tmp_path), work_dir).count() == 12
-    assert len(os.listdir(work_dir)) == updates + 1
+    assert sorted(os.listdir(work_dir)) == sorted(kept)
 
 
 def test_kmeans_pp_report(spark, tmp_path):
