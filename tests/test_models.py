@@ -189,3 +189,59 @@ def test_kmeans_pp_report(spark, tmp_path):
     assert report[2] == report[6] == ["Invalid number of clusters!"]
     assert report[3] == report[5] == ["An Error Has Occurred"]
     assert report[4] == ["Invalid maximum iteration!"]
+
+
+def test_cluster_profiles(spark, vectors, base_dir):
+    want = {}
+    for d, x in vectors.items():
+        if len(x) <= 3:
+            continue
+        centres = fitted(x, x[:3])
+        away, between = distances(x, centres), distances(centres, centres)
+        labels = away.argmin(axis=1)
+        tags = [(i + (i % 10 == 0) * 25) // 25 if d == 1 else None for i in range(len(x))]
+        for c in range(3):
+            mine = np.flatnonzero(labels == c)
+            others = [o for o in range(3) if o != c]
+            near = min(others, key=lambda o: (round(between[c, o], 9), o))
+            counts = sorted((-[tags[i] for i in mine].count(t), t) for t in {tags[i] for i in mine} - {None})
+            top = (counts[0][1], -counts[0][0]) if counts else (None, 0)
+            own = away[mine, c]
+            typical = d * 1000 + min(i for i, a in zip(mine, own) if a <= own.min() + 1e-9) if len(mine) else None
+            spread = (pytest.approx(own.mean(), abs=1e-9), pytest.approx(own.max(), abs=1e-9)) if len(mine) else (None, None)
+            want[d, c] = (len(mine), typical, *spread, near, *top)
+    got = {(r["dataset_id"], r["cluster"]): tuple(r)[2:] for r in ds.cluster_profiles(spark, base_dir).collect()}
+    assert got == want
+
+
+def test_reports_on_matrix_jobs_and_communities(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    w = np.where(rng.random((15, 15)) < 0.3, rng.random((15, 15)), 0.0)
+    h = rng.random((15, 4))
+    h[:, 3] = 0.0
+    cells = [(m, i, j, float(v)) for m, a in ((1, w), (2, h)) for (i, j), v in np.ndenumerate(a) if v]
+    cells += [(3, 2, 0, 1.0), (3, 0, 0, float("nan")), (3, 0, -1, float("inf")), (3, 1, 1, 1.0)]
+    jobs = [(1, "symnmf", 1, 2), (2, "Symnmf", 3, 3), (3, "multiply", 3, 9), (4, "multiply", 1, 3), (5, "symnmf", 2, 2), (6, "multiply", 3, 3), (7, "multiply", 1, 2)]
+    tables = {
+        "matrices": ([(1, 15, 15), (2, 15, 4), (3, 2, 2)], "matrix_id long, n_rows long, n_cols long"),
+        "matrix_cells": (cells, "matrix_id long, i long, j long, value double"),
+        "matrix_jobs": (jobs, "job_id long, goal string, left_id long, right_id long"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert sorted(tuple(r) for r in mx.matrix_job_report(spark, str(tmp_path)).collect()) == [
+        (1, "symnmf", None, 0, 15, 4),
+        (2, "Symnmf", "goal", 3, None, None),
+        (3, "multiply", "missing matrix", 3, None, None),
+        (4, "multiply", "shape", 3, None, None),
+        (5, "symnmf", "shape", 0, None, None),
+        (6, "multiply", "bad cell", 3, None, None),
+        (7, "multiply", None, 0, 15, 4),
+    ]
+    labels = np.array([r["cluster"] for r in sorted(mx.graph_factors(spark, str(tmp_path)).collect(), key=lambda r: r["id"])])
+    want = {}
+    for c in range(4):
+        to = [w[np.ix_(labels == c, labels == o)].sum() for o in range(4)]
+        others = [(-to[o], o) for o in range(4) if o != c and to[o] > 0]
+        want[c] = ((labels == c).sum(), pytest.approx(to[c]), pytest.approx(sum(to) - to[c], abs=1e-9), min(others)[1] if others else None)
+    assert {r["cluster"]: tuple(r)[2:] for r in mx.community_report(spark, str(tmp_path)).collect()} == want
