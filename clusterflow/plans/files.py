@@ -6,6 +6,8 @@ Each function takes ``(spark, base_dir)`` where ``base_dir`` holds ``point_files
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,75 +16,87 @@ from ..sources import point_files as pf
 from ..sources import run_requests as rr
 
 
-def _files(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    return table(spark, base_dir, "point_files"), table(spark, base_dir, "point_lines")
+class Uploads:
+    """Uploaded files with the requests made on them; what is derived from the files is computed once."""
+
+    def __init__(self, files: DataFrame, lines: DataFrame, requests: DataFrame) -> None:
+        self.files, self.lines, self.requests = files, lines, requests
+
+    @classmethod
+    def read(cls, spark: SparkSession, base_dir: str) -> Uploads:
+        """The tables ``point_files``, ``point_lines`` and ``run_requests``."""
+        return cls(*(table(spark, base_dir, name) for name in ("point_files", "point_lines", "run_requests")))
+
+    @classmethod
+    def read_checked(cls, spark: SparkSession, base_dir: str) -> Uploads:
+        """The tables ``study_files``, ``study_lines`` and ``study_runs``, whose files were checked by their owners."""
+        return cls(*(table(spark, base_dir, name) for name in ("study_files", "study_lines", "study_runs")))
+
+    def asked(self, requests: DataFrame) -> Uploads:
+        """The same files, parsed already, with other requests."""
+        other = Uploads(self.files, self.lines, requests)
+        for name in ("verdicts", "points", "keyed", "sizes"):
+            other.__dict__[name] = getattr(self, name)
+        return other
 
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        return materialize(pf.file_verdicts(self.files, self.lines))
 
-def verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdict of every uploaded file, computed once per job."""
-    return materialize(pf.file_verdicts(*_files(spark, base_dir)))
+    @cached_property
+    def points(self) -> DataFrame:
+        """``(file_id, id, features)`` of every accepted points file."""
+        return materialize(pf.file_points(self.files, self.lines, self.verdicts))
 
+    @cached_property
+    def keyed(self) -> DataFrame:
+        """``(left_file_id, key, position, features)`` of every accepted keyed pair."""
+        return materialize(pf.keyed_points(self.files, self.lines, self.verdicts))
 
-def file_points(spark: SparkSession, base_dir: str, judged: DataFrame | None = None) -> DataFrame:
-    """``(file_id, id, features)`` of every accepted points file, computed once per job."""
-    judged = judged if judged is not None else verdicts(spark, base_dir)
-    return materialize(pf.file_points(*_files(spark, base_dir), judged))
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """Number of points of every usable input."""
+        return materialize(rr.input_sizes(self.files, self.verdicts, self.keyed, pf.pair_status(self.files, self.lines, self.verdicts)))
 
+    @cached_property
+    def validated(self) -> DataFrame:
+        """Every request with its verdict and resolved parameters."""
+        return materialize(rr.validate_runs(self.requests, self.files, self.lines, self.sizes))
 
-def keyed_points(spark: SparkSession, base_dir: str, judged: DataFrame | None = None) -> DataFrame:
-    """``(left_file_id, key, position, features)`` of every accepted keyed pair, computed once."""
-    judged = judged if judged is not None else verdicts(spark, base_dir)
-    return materialize(pf.keyed_points(*_files(spark, base_dir), judged))
+    def runs(self, goals: list[str]) -> DataFrame:
+        """Valid requests of the goals: ``(run_id, goal, file_id, second_file_id, k, max_iter, eps, n)``."""
+        return self.validated.filter((F.col("status") == rr.OK) & F.col("goal").isin(*goals)).drop("status", "failed_check")
 
 
 def points_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered numeric points of every points file that parses whole."""
-    return file_points(spark, base_dir)
+    return Uploads.read(spark, base_dir).points
 
 
 def points_file_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line counts, width, status and first bad line of every uploaded file."""
-    return pf.file_verdicts(*_files(spark, base_dir))
+    return Uploads.read(spark, base_dir).verdicts
 
 
 def keyed_pair_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One point per key of each accepted keyed pair, left columns then right, in key order."""
-    return pf.keyed_points(*_files(spark, base_dir))
+    return Uploads.read(spark, base_dir).keyed
 
 
 def keyed_pair_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept, repeated, unmatched and matched key counts per accepted keyed pair."""
-    return pf.keyed_pair_report(*_files(spark, base_dir), verdicts(spark, base_dir))
+    uploads = Uploads.read(spark, base_dir)
+    return pf.keyed_pair_report(uploads.files, uploads.lines, uploads.verdicts)
 
 
 def points_to_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every accepted points file as headerless four-decimal text lines."""
-    return pf.points_to_text(file_points(spark, base_dir))
-
-
-def validated_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every run request with its verdict and resolved parameters, computed once per job."""
-    point_files, point_lines = _files(spark, base_dir)
-    judged = verdicts(spark, base_dir)
-    sizes = rr.input_sizes(
-        point_files,
-        judged,
-        keyed_points(spark, base_dir, judged),
-        pf.pair_status(point_files, point_lines, judged),
-    )
-    return materialize(rr.validate_runs(table(spark, base_dir, "run_requests"), point_files, point_lines, sizes))
+    return pf.points_to_text(Uploads.read(spark, base_dir).points)
 
 
 def run_request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether every run request may run, or the one-line error it ends with."""
-    return validated_runs(spark, base_dir).select("run_id", "status", "k", "max_iter", "eps", "n")
-
-
-def runs_of(spark: SparkSession, base_dir: str, goals: list[str]) -> DataFrame:
-    """Valid runs of the given goals: ``(run_id, goal, file_id, second_file_id, k, max_iter, eps, n)``."""
-    return validated_runs(spark, base_dir).filter(
-        (F.col("status") == F.lit(rr.OK)) & F.col("goal").isin(*goals)
-    ).drop("status")
+    return Uploads.read(spark, base_dir).validated.select("run_id", "status", "k", "max_iter", "eps", "n")
 
 
 def text_file_points(spark: SparkSession, point_files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

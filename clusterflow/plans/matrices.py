@@ -19,7 +19,7 @@ FILE = "file_id"
 
 
 def _points(spark: SparkSession, base_dir: str) -> DataFrame:
-    return files.file_points(spark, base_dir).withColumnRenamed(FILE, "g")
+    return files.Uploads.read(spark, base_dir).points.withColumnRenamed(FILE, "g")
 
 
 def _by_file(df: DataFrame) -> DataFrame:

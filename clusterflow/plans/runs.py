@@ -19,26 +19,20 @@ from ..operators import seeding
 from ..operators import silhouette as sil
 from ..operators import symnmf as nmf
 from ..operators.positions import numbered_groups
-from ..runtime import materialize, small, table
-from ..sources import point_files as pf
+from ..runtime import materialize, small
 from ..sources import run_requests as rr
-from . import files
+from .files import Uploads
 
 RUN = "run_id"
 KMEANS_SILHOUETTE_ROUNDS = 300
 KMEANS_EPS = 0.001
 
 
-def _runs(spark: SparkSession, base_dir: str, goals: list[str]) -> DataFrame:
-    return files.runs_of(spark, base_dir, goals)
-
-
-def run_points(spark: SparkSession, base_dir: str, goals: list[str]) -> tuple[DataFrame, DataFrame]:
+def run_points(uploads: Uploads, goals: list[str]) -> tuple[DataFrame, DataFrame]:
     """``(runs, points)``: valid runs of the goals and their points ``(g, id, features)``
     with ``g`` the run id; computed once per job."""
-    runs = materialize(_runs(spark, base_dir, goals))
-    points = files.file_points(spark, base_dir)
-    run_pts = points.join(small(runs.select(F.col(RUN).alias("g"), "file_id")), "file_id").select("g", "id", "features")
+    runs = materialize(uploads.runs(goals))
+    run_pts = uploads.points.join(small(runs.select(F.col(RUN).alias("g"), "file_id")), "file_id").select("g", "id", "features")
     return runs, materialize(run_pts)
 
 
@@ -54,7 +48,12 @@ def _first_k(points: DataFrame, runs: DataFrame) -> DataFrame:
 
 def kmeans_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final centroids of every valid kmeans run, first-k seeded Lloyd k-means."""
-    runs, points = run_points(spark, base_dir, ["kmeans"])
+    return kmeans_centroids(Uploads.read(spark, base_dir))
+
+
+def kmeans_centroids(uploads: Uploads) -> DataFrame:
+    """``(run_id, cluster, centroid)`` of every valid kmeans run."""
+    runs, points = run_points(uploads, ["kmeans"])
     result = km.lloyd(points, _first_k(points, runs), ["g"], "max_iter", "eps")
     return result.final_centroids().select(F.col("g").alias(RUN), "cluster", "centroid")
 
@@ -63,8 +62,8 @@ def kmeans_pp_runs(spark: SparkSession, base_dir: str, seed: int = seeding.DEFAU
     """Every valid kmeanspp run: the keyed pair joined into points, k seeds drawn by distance
     weights (reproducible per run and seed), then Lloyd rounds with the run's max_iter and eps.
     Returns the seed key of every cluster in pick order and the final centroid."""
-    runs = materialize(_runs(spark, base_dir, ["kmeanspp"]))
-    keyed = files.keyed_points(spark, base_dir)
+    uploads = Uploads.read(spark, base_dir)
+    runs, keyed = materialize(uploads.runs(["kmeanspp"])), uploads.keyed
     points = materialize(
         runs.select(F.col(RUN).alias("g"), F.col("file_id").alias("left_file_id"))
         .join(keyed, "left_file_id")
@@ -99,12 +98,12 @@ def twister_draws(n: Column, k: Column, seed: int = seeding.DEFAULT_SEED) -> Col
 def kmeans_pp_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The text report of every k-means++ request on checked files, ``(run_id, line_no, line)``:
     the seed keys in pick order, then a line for each final centroid, or one line with an error."""
-    point_files, point_lines, requests = (table(spark, base_dir, f"study_{name}") for name in ("files", "lines", "runs"))
-    judged = materialize(pf.file_verdicts(point_files, point_lines))
-    keyed = materialize(pf.keyed_points(point_files, point_lines, judged))
-    sizes = rr.input_sizes(point_files, judged, keyed, pf.pair_status(point_files, point_lines, judged))
-    runs = materialize(rr.validate_runs(requests.filter("goal = 'kmeanspp'"), point_files, point_lines, sizes))
+    return kmeans_pp_lines(Uploads.read_checked(spark, base_dir))
+
 
+def kmeans_pp_lines(uploads: Uploads) -> DataFrame:
+    """The report lines ``(run_id, line_no, line)`` of every k-means++ request."""
+    runs, keyed = uploads.validated.filter("goal = 'kmeanspp'"), uploads.keyed
     spec = runs.filter(F.col("status") == rr.OK).select(F.col(RUN).alias("g"), F.col("file_id").alias("left_file_id"), "k", "max_iter", "eps", "n")
     points = materialize(keyed.join(small(spec.select("g", "left_file_id")), "left_file_id").select("g", F.col("key").alias("id"), "features"))
     drawn = seeding.seeds_from_draws(points, spec.select("g", twister_draws(F.col("n"), F.col("k")).alias("draws")), ["g"])
@@ -141,7 +140,7 @@ def centroid_lines(centroids: DataFrame) -> DataFrame:
 
 def error_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(run_id, line)``: the one-line error of every failed run."""
-    return files.validated_runs(spark, base_dir).filter(F.col("status") != F.lit(rr.OK)).select(
+    return Uploads.read(spark, base_dir).validated.filter(F.col("status") != F.lit(rr.OK)).select(
         RUN, F.col("status").alias("line")
     )
 
@@ -160,7 +159,12 @@ def matrix_goal_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     fails and has no rows. Zero cells are generated next to the points, one row of the
     matrix per point, so no task holds a whole matrix.
     """
-    runs, points = run_points(spark, base_dir, rr.MATRIX_GOALS)
+    return matrix_cells(Uploads.read(spark, base_dir))
+
+
+def matrix_cells(uploads: Uploads) -> DataFrame:
+    """``(run_id, i, j, value)`` as ``matrix_goal_runs`` returns them."""
+    runs, points = run_points(uploads, rr.MATRIX_GOALS)
     goal_of = runs.select(F.col(RUN).alias("g"), "goal")
     by_goal = {
         goal: points.join(goal_of.filter(F.col("goal") == F.lit(goal)), "g", "left_semi") for goal in rr.MATRIX_GOALS
@@ -198,10 +202,10 @@ def matrix_lines(cells: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------------- SymNMF
 
 
-def _factor_inputs(spark: SparkSession, base_dir: str, goals: list[str]):
+def _factor_inputs(uploads: Uploads, goals: list[str]):
     """Runs whose file can be normalized: ``(runs, points, scale, ids)`` with ``ids`` =
     ``(g, id, k, b)`` and b = 2 sqrt(mean(W) / k)."""
-    runs, points = run_points(spark, base_dir, goals)
+    runs, points = run_points(uploads, goals)
     scale = materialize(graph.inverse_sqrt_degrees(graph.degrees(points)))
     points = points.join(scale.select("g").distinct(), "g", "left_semi")
     totals = graph.norm_totals(points, scale)
@@ -214,57 +218,63 @@ def _factor_inputs(spark: SparkSession, base_dir: str, goals: list[str]):
 
 def init_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random starting factors H0, uniform on [0, b), for every valid symnmf run."""
-    _, _, _, ids = _factor_inputs(spark, base_dir, ["symnmf"])
+    _, _, _, ids = _factor_inputs(Uploads.read(spark, base_dir), ["symnmf"])
     return nmf.random_start(ids).select(F.col("g").alias(RUN), "id", "h")
 
 
 def symnmf_step(spark: SparkSession, base_dir: str) -> DataFrame:
     """One SymNMF update of the fixed stand-in start, for every valid symnmf run."""
-    _, points, scale, ids = _factor_inputs(spark, base_dir, ["symnmf"])
+    _, points, scale, ids = _factor_inputs(Uploads.read(spark, base_dir), ["symnmf"])
     return nmf.step(points, scale, nmf.stand_in_start(ids)).select(F.col("g").alias(RUN), "id", "h")
 
 
-def _fit(spark: SparkSession, base_dir: str, goals: list[str], start: str) -> nmf.SymNMFResult:
-    _, points, scale, ids = _factor_inputs(spark, base_dir, goals)
+def symnmf_result(uploads: Uploads, start: str) -> nmf.SymNMFResult:
+    """SymNMF of every valid symnmf run; ``start`` is "stand_in" or "random"."""
+    _, points, scale, ids = _factor_inputs(uploads, ["symnmf"])
     h0 = nmf.stand_in_start(ids) if start == "stand_in" else nmf.random_start(ids)
     return nmf.fit(points, scale, h0)
 
 
 def symnmf_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """SymNMF of every valid symnmf run from the stand-in start, until settled."""
-    return _fit(spark, base_dir, ["symnmf"], "stand_in").report().withColumnRenamed("g", RUN)
+    return symnmf_result(Uploads.read(spark, base_dir), "stand_in").report().withColumnRenamed("g", RUN)
 
 
 def factor_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hard label of every point from the settled stand-in-start factors."""
-    result = _fit(spark, base_dir, ["symnmf"], "stand_in")
+    result = symnmf_result(Uploads.read(spark, base_dir), "stand_in")
     return nmf.hard_labels(result.factors).withColumnRenamed("g", RUN)
 
 
 def symnmf(spark: SparkSession, base_dir: str) -> DataFrame:
     """Soft memberships H of every valid symnmf run from a seeded random start."""
-    return _fit(spark, base_dir, ["symnmf"], "random").factors.withColumnRenamed("g", RUN)
+    return symnmf_result(Uploads.read(spark, base_dir), "random").factors.withColumnRenamed("g", RUN)
 
 
 def symnmf_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid symnmf run: H from a random start, with updates, convergence and the
     four-decimal text line of each row."""
-    report = _fit(spark, base_dir, ["symnmf"], "random").report()
+    report = symnmf_result(Uploads.read(spark, base_dir), "random").report()
     return report.select(F.col("g").alias(RUN), "id", "h", "updates", "converged", fmt4_line(F.col("h")).alias("line"))
 
 
 # ------------------------------------------------------------------------------- analysis
 
-def _analysis(spark: SparkSession, base_dir: str, start: str) -> DataFrame:
-    """``(run_id, method, silhouette)`` of k-means and SymNMF labels of each analysis run."""
-    runs, points, scale, ids = _factor_inputs(spark, base_dir, ["analysis"])
+def both_clusterings(uploads: Uploads, start: str) -> DataFrame:
+    """``(run_id, method, id, features, cluster)`` of the points of each analysis run under k-means and SymNMF."""
+    runs, points, scale, ids = _factor_inputs(uploads, ["analysis"])
     spec = runs.withColumn("max_iter", F.lit(KMEANS_SILHOUETTE_ROUNDS)).withColumn("eps", F.lit(KMEANS_EPS))
     fitted = km.lloyd(points, _first_k(points, spec), ["g"], "max_iter", "eps")
     km_labels = km.assign(points, fitted.last_centroids(), ["g"]).select("g", "id", "cluster")
     h0 = nmf.stand_in_start(ids) if start == "stand_in" else nmf.random_start(ids)
     nmf_labels = nmf.hard_labels(nmf.fit(points, scale, h0).factors)
     labelled = km_labels.withColumn("method", F.lit("kmeans")).unionByName(nmf_labels.withColumn("method", F.lit("nmf")))
-    labelled = labelled.join(points, ["g", "id"]).withColumnRenamed("g", RUN)
+    return materialize(labelled.join(points, ["g", "id"]).withColumnRenamed("g", RUN))
+
+
+def analysis_scores(uploads: Uploads, start: str) -> DataFrame:
+    """``(run_id, method, silhouette)`` of k-means and SymNMF labels of each analysis run."""
+    labelled = both_clusterings(uploads, start)
     # One tile pass scores both clusterings, each as a group of its own.
     number = numbered_groups(labelled, [RUN, "method"])
     both = labelled.join(small(number), [RUN, "method"]).select("g", "id", "features", F.col("cluster").alias("label"))
@@ -275,7 +285,7 @@ def _analysis(spark: SparkSession, base_dir: str, start: str) -> DataFrame:
 
 def analysis_given_start(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silhouettes of first-k k-means and of SymNMF from the stand-in start, per analysis run."""
-    return _analysis(spark, base_dir, "stand_in")
+    return analysis_scores(Uploads.read(spark, base_dir), "stand_in")
 
 
 def report_lines(scores: DataFrame) -> DataFrame:
@@ -294,12 +304,12 @@ def score_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def analysis_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid analysis run with SymNMF from a seeded random start: its two report lines."""
-    return report_lines(_analysis(spark, base_dir, "random"))
+    return report_lines(analysis_scores(Uploads.read(spark, base_dir), "random"))
 
 
 def compare_clusterings(spark: SparkSession, base_dir: str) -> DataFrame:
     """k-means and SymNMF silhouettes of each analysis run side by side, with the better one."""
-    scores = _analysis(spark, base_dir, "random")
+    scores = analysis_scores(Uploads.read(spark, base_dir), "random")
     wide = scores.groupBy(RUN).agg(
         F.max(F.when(F.col("method") == F.lit("kmeans"), F.col("silhouette"))).alias("kmeans"),
         F.max(F.when(F.col("method") == F.lit("nmf"), F.col("silhouette"))).alias("nmf"),

@@ -273,7 +273,7 @@ def points_to_text(points: DataFrame, group_col: str = "file_id") -> DataFrame:
     return points.select(group_col, "id", fmt4_line(F.col("features")).alias("line"))
 
 
-def write_text(lines: DataFrame, out_dir: str, group_col: str = "file_id", order_col: str = "id") -> None:
+def write_text(lines: DataFrame, out_dir: str, group_col: str = "file_id", order_col: str = "id", mode: str = "errorifexists") -> None:
     """Write the ``line`` column as one UTF-8 text file per group, below ``<out_dir>/<group_col>=<group>``.
 
     Each file is written by one task from rows sorted by ``order_col``, which are spilled if they are many.
@@ -282,7 +282,7 @@ def write_text(lines: DataFrame, out_dir: str, group_col: str = "file_id", order
         lines.repartition(group_col)
         .sortWithinPartitions(group_col, order_col)
         .select(group_col, "line")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy(group_col)
         .text(out_dir, lineSep="\n")
     )

@@ -50,9 +50,9 @@ def input_sizes(point_files: DataFrame, verdicts: DataFrame, keyed: DataFrame, p
 
 
 def validate_runs(run_requests: DataFrame, point_files: DataFrame, point_lines: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
-    """One row per run: ``(run_id, goal, file_id, status, k, max_iter, eps, n)``.
+    """One row per run: ``(run_id, goal, file_id, second_file_id, status, k, max_iter, eps, n, failed_check)``.
 
-    ``status`` is ``ok`` or the one-line error. ``max_iter`` defaults to 400 and ``eps`` to
+    ``failed_check`` names the first check that failed: goal, k, max_iter, eps, file or k range. ``status`` is ``ok`` or the one-line error. ``max_iter`` defaults to 400 and ``eps`` to
     0.001 for k-means; k-means++ needs an explicit ``eps``. ``sizes`` is the table of
     ``input_sizes``, derived from the files when not given.
     """
@@ -104,19 +104,20 @@ def validate_runs(run_requests: DataFrame, point_files: DataFrame, point_lines:
         "left",
     ).select(runs["*"], sizes.n.alias("n"))
 
-    def fail(specific: str) -> F.Column:
-        return F.when(is_kmeans, F.lit(specific)).otherwise(F.lit(GENERIC_ERROR))
-
     k_fits = (F.col("_k") > 1) & (F.col("_k") < F.col("n"))
-    status = (
-        F.when(~goal.isin(*GOALS), F.lit(GENERIC_ERROR))
-        .when(~F.col("_k_ok"), fail(BAD_K))
-        .when(~F.col("_m_ok"), fail(BAD_MAX_ITER))
-        .when(~F.col("_e_ok"), fail(BAD_EPS))
-        .when(F.col("n").isNull() | (F.col("n") < 1), F.lit(GENERIC_ERROR))
-        .when(~k_fits, fail(BAD_K))
-        .otherwise(F.lit(OK))
+    failed = (
+        F.when(~goal.isin(*GOALS), "goal")
+        .when(~F.col("_k_ok"), "k")
+        .when(~F.col("_m_ok"), "max_iter")
+        .when(~F.col("_e_ok"), "eps")
+        .when(F.col("n").isNull() | (F.col("n") < 1), "file")
+        .when(~k_fits, "k range")
     )
+    joined = joined.withColumn("failed_check", failed)
+    status = F.when(F.col("failed_check").isNull(), OK)
+    for message, checks in ((BAD_K, ["k", "k range"]), (BAD_MAX_ITER, ["max_iter"]), (BAD_EPS, ["eps"])):
+        status = status.when(is_kmeans & F.col("failed_check").isin(*checks), message)
+    status = status.otherwise(GENERIC_ERROR)
     return joined.select(
         "run_id",
         "goal",
@@ -127,4 +128,5 @@ def validate_runs(run_requests: DataFrame, point_files: DataFrame, point_lines:
         F.col("_max_iter").try_cast("int").alias("max_iter"),
         F.col("_eps").cast("double").alias("eps"),
         F.col("n").cast("long").alias("n"),
+        "failed_check",
     )

@@ -1,18 +1,13 @@
 """The clean points table and seed assignments, kept up to date as feature rows arrive.
 
-``feature_rows`` files are read as a stream. A stateful streaming aggregation keeps, per
-``point_id``, the version with the latest ``ingested_at`` (``max_by``); its state lives in
-Spark's state store under the query's checkpoint folder, so late rows, corrections and
-repeated deliveries are resolved by Spark and a restarted query resumes where it stopped.
-
-In update mode every micro-batch emits the current version of each point it touched. The
-``foreachBatch`` sink judges those versions (quarantine reason), assigns usable ones to the
-nearest supplied seed centroid, and writes them as one change set ``batch_id=<n>`` below
-the output folder. Writing a batch overwrites only its own folder, so a batch replayed
-after a failure replaces its earlier attempt instead of adding to it.
-
-The tables readers use are views over the change sets: the latest change per point wins.
-A correction replaces the earlier row, a quarantined correction removes the point, and
+``feature_rows`` files are read as a stream that keeps no state, however many points there are. The
+``foreachBatch`` sink takes the latest version of each point in a micro-batch, judges it (quarantine
+reason), assigns it to the nearest supplied seed centroid if it is usable, and writes all of them as one
+change set ``batch_id=<n>`` below the output folder. Writing a batch overwrites only its own folder, so a
+batch replayed after a failure replaces its earlier attempt instead of adding to it.
+
+The tables readers use are views over the change sets: the version with the latest ``ingested_at`` wins,
+also if an older one arrives after it. A correction replaces the earlier row, a quarantined correction removes the point, and
 hourly counts move with it.
 """
 
@@ -24,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.vectors import unusable_reason
+from ..functions.vectors import nearest, unusable_reason
 from ..operators import kmeans as km
 from ..sources.feature_rows import CLEAN_COLUMNS, utc_hour
 
@@ -40,18 +35,19 @@ def _write_changes(datasets: DataFrame, seeds: DataFrame | None, out_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         dims = datasets.select("dataset_id", "dims")
+        latest = batch.groupBy("point_id").agg(F.max_by(F.struct(*VERSION_FIELDS), F.col("ingested_at")).alias("v"))
         judged = (
-            batch.select("point_id", "v.*")
+            latest.select("point_id", "v.*")
             .join(dims, "dataset_id", "left")
             .withColumn("reason", unusable_reason(F.col("features"), F.col("dims")))
             .drop("dims")
         )
-        usable = judged.filter(F.col("reason").isNull())
         if seeds is not None:
-            assigned = km.assign(usable, seeds, ["dataset_id"]).select(
-                "point_id", "cluster", F.sqrt("d2").alias("distance")
-            )
-            judged = judged.join(assigned, "point_id", "left")
+            # Each row is assigned where it is; without seeds or a usable vector there is no cluster.
+            packed = km.pack_centroids(seeds, ["dataset_id"])
+            near = F.when(F.col("reason").isNull(), nearest(F.col("features"), F.col("_cents")))
+            judged = judged.join(packed, "dataset_id", "left").withColumn("_near", near)
+            judged = judged.withColumn("cluster", F.col("_near.cluster")).withColumn("distance", F.sqrt("_near.d2")).drop("_near", "_cents")
         else:
             judged = judged.withColumn("cluster", F.lit(None).cast("int")).withColumn(
                 "distance", F.lit(None).cast("double")
@@ -89,11 +85,8 @@ def start(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source_dir)
-    latest = rows.groupBy("point_id").agg(
-        F.max_by(F.struct(*VERSION_FIELDS), F.col("ingested_at")).alias("v")
-    )
     writer = (
-        latest.writeStream.outputMode("update")
+        rows.writeStream.outputMode("append")
         .foreachBatch(_write_changes(datasets, seeds, out_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -107,7 +100,7 @@ def current_versions(spark: SparkSession, out_dir: str) -> DataFrame:
     fields = [c for c in changes.columns if c not in ("point_id", "batch_id")]
     return (
         changes.groupBy("point_id")
-        .agg(F.max_by(F.struct(*fields), F.col("batch_id")).alias("_v"))
+        .agg(F.max_by(F.struct(*fields), F.col("ingested_at")).alias("_v"))
         .select("point_id", "_v.*")
     )
 
