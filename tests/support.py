@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 
 PROJECT_TABLES = ["datasets", "feature_rows", "seed_centroids", "point_files", "point_lines", "run_requests"]
 
@@ -46,3 +47,30 @@ def assert_same(spark_df, duck_rows: list[tuple]) -> None:
     assert len(left) == len(right)
     for a, b in zip(left, right):
         assert a == b, (a, b)
+
+
+def distances(x, y):
+    return np.sqrt(((x[:, None, :] - y[None, :, :]) ** 2).sum(axis=2))
+
+
+def fitted(x, centroids, max_iter=400, eps=0.001):
+    for _ in range(max_iter):
+        labels = distances(x, centroids).argmin(axis=1)
+        new = np.array([x[labels == c].mean(axis=0) if (labels == c).any() else centroids[c] for c in range(len(centroids))])
+        shift = np.sqrt(((new - centroids) ** 2).sum(axis=1)).max()
+        centroids = new
+        if shift < eps:
+            break
+    return centroids
+
+
+def silhouettes(x, labels):
+    """Silhouette of every point and the nearest other label."""
+    d, out = distances(x, x), []
+    for i, own in enumerate(labels):
+        means = [(d[i, labels == c].mean(), c) for c in np.unique(labels) if c != own]
+        b, other = min(means)
+        mates = (labels == own).sum() - 1
+        a = d[i, labels == own].sum() / mates if mates else 0.0
+        out.append((0.0 if not mates or max(a, b) == 0 else (b - a) / max(a, b), other))
+    return out

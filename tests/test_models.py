@@ -8,6 +8,8 @@ import os
 import numpy as np
 import pytest
 
+from support import distances, fitted, silhouettes
+
 from clusterflow.operators import seeding
 from clusterflow.operators import symnmf as nmf
 from clusterflow.plans import datasets as ds
@@ -17,10 +19,6 @@ from clusterflow.plans import runs as rn
 DAY = dt.datetime(2026, 1, 2)
 
 
-def distances(x, y):
-    return np.sqrt(((x[:, None, :] - y[None, :, :]) ** 2).sum(axis=2))
-
-
 def seeds_of(x, draws, power):
     """Positions that the draws lead to, one running sum over all weights at a time."""
     chosen, weights = [], np.ones(len(x))
@@ -32,29 +30,6 @@ def seeds_of(x, draws, power):
     return chosen
 
 
-def fitted(x, centroids, max_iter=400, eps=0.001):
-    for _ in range(max_iter):
-        labels = distances(x, centroids).argmin(axis=1)
-        new = np.array([x[labels == c].mean(axis=0) if (labels == c).any() else centroids[c] for c in range(len(centroids))])
-        shift = np.sqrt(((new - centroids) ** 2).sum(axis=1)).max()
-        centroids = new
-        if shift < eps:
-            break
-    return centroids
-
-
-def silhouettes(x, labels):
-    """Silhouette of every point and the nearest other label."""
-    d, out = distances(x, x), []
-    for i, own in enumerate(labels):
-        means = [(d[i, labels == c].mean(), c) for c in np.unique(labels) if c != own]
-        b, other = min(means)
-        mates = (labels == own).sum() - 1
-        a = d[i, labels == own].sum() / mates if mates else 0.0
-        out.append((0.0 if not mates or max(a, b) == 0 else (b - a) / max(a, b), other))
-    return out
-
-
 @pytest.fixture(scope="module")
 def vectors():
     rng = np.random.default_rng(9)
