@@ -1,7 +1,7 @@
 """NumPy kernels run inside ``mapInArrow`` on tiles of point pairs.
 
 A tile row holds two blocks of one group: ``ids_i``/``x_i``/``aux_i`` and
-``ids_j``/``x_j``/``aux_j``, with vectors flattened row-major and ``bi <= bj``. A tile with
+``ids_j``/``x_j``/``aux_j``, with vectors flattened row-major. A tile with
 ``bi == bj`` pairs a block with itself. Every kernel reads one tile at a time, so memory per
 task is a few block-sized matrices however large the group is.
 

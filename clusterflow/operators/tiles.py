@@ -2,7 +2,7 @@
 
 An exact all-pairs operator over N points costs O(N^2) whatever the engine. Spreading it
 evenly is what matters, so the points of each group are cut into blocks and every pair of
-blocks ``bi <= bj`` of a group becomes one tile, computed by a NumPy kernel inside
+blocks of a group becomes one tile, computed by a NumPy kernel inside
 ``mapInArrow`` (see ``tile_kernels``):
 
 * a point's block is ``pmod(xxhash64(id), nb)`` with ``nb = ceil(n / BLOCK_ROWS)`` for its
@@ -72,10 +72,16 @@ def point_blocks(points: DataFrame, block_rows: int | None = None) -> tuple[Data
 
 
 def tile_list(counts: DataFrame) -> DataFrame:
-    """``(g, bi, bj)`` for every pair of blocks ``bi <= bj`` of each group, spread evenly."""
+    """``(g, bi, bj)`` for every two blocks of each group once, and each block with itself, spread evenly.
+
+    The blocks stand in a circle and each one is paired with the half of them that follows, so that no block has
+    more tiles than another (but for one, if their number is even).
+    """
+    following = F.expr("sequence(0, cast(if(nb % 2 = 0 and bi >= nb / 2, nb / 2 - 1, floor(nb / 2)) as int))")
     pairs = counts.select("g", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bi"), "nb").select(
-        "g", "bi", F.explode(F.sequence(F.col("bi"), F.col("nb") - 1)).alias("bj")
+        "g", "bi", "nb", F.explode(following).alias("_step")
     )
+    pairs = pairs.select("g", "bi", F.pmod(F.col("bi") + F.col("_step"), F.col("nb")).cast("int").alias("bj"))
     return pairs.repartition(tile_partitions(counts.sparkSession), "g", "bi", "bj")
 
 
@@ -153,8 +159,3 @@ def rect_tiles(rows: DataFrame, cols: DataFrame, block_rows: int | None = None)
 def run(points: DataFrame, kernel, schema: str | StructType | DataType, block_rows: int | None = None) -> DataFrame:
     """Apply a tile kernel to every tile of ``points`` (``g, id, features[, aux]``)."""
     return tiles(points, block_rows).mapInArrow(kernel, schema)
-
-
-def as_group(df: DataFrame, group_col: str) -> DataFrame:
-    """Rename ``group_col`` to the kernels' group column ``g``."""
-    return df.withColumnRenamed(group_col, "g")

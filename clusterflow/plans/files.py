@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..runtime import materialize, table
+from ..runtime import materialize, new_work_dir, table
 from ..sources import point_files as pf
 from ..sources import run_requests as rr
 
@@ -69,8 +69,9 @@ class Uploads:
 
 
 def points_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ordered numeric points of every points file that parses whole."""
-    return Uploads.read(spark, base_dir).points
+    """Ordered numeric points of every points file that parses whole; the other files are listed beside them."""
+    uploads = Uploads.read(spark, base_dir)
+    return pf.write_file_points(uploads.files, uploads.lines, new_work_dir(spark, "file-points"), uploads.verdicts)[0]
 
 
 def points_file_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,8 +91,10 @@ def keyed_pair_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def points_to_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every accepted points file as headerless four-decimal text lines."""
-    return pf.points_to_text(Uploads.read(spark, base_dir).points)
+    """Every accepted points file as headerless four-decimal text lines, also written as one text file each."""
+    lines = materialize(pf.points_to_text(Uploads.read(spark, base_dir).points))
+    pf.write_text(lines, new_work_dir(spark, "text"))
+    return lines
 
 
 def run_request_validation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -138,13 +138,6 @@ def centroid_lines(centroids: DataFrame) -> DataFrame:
     return centroids.select(RUN, (F.col("cluster") + 1).cast("int").alias("line_no"), fmt4_line(F.col("centroid")).alias("line"))
 
 
-def error_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(run_id, line)``: the one-line error of every failed run."""
-    return Uploads.read(spark, base_dir).validated.filter(F.col("status") != F.lit(rr.OK)).select(
-        RUN, F.col("status").alias("line")
-    )
-
-
 # ------------------------------------------------------------------------- matrix goals
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import finite_number, whole_number
 from ..functions.vectors import fmt4_line
 from ..operators.positions import with_positions
-from ..runtime import materialize
+from ..runtime import materialize, save
 
 POINTS = "points"
 KEYS_LEFT = "keys_left"
@@ -141,17 +141,13 @@ def rejected_files(point_files: DataFrame, point_lines: DataFrame, verdicts: Dat
     )
 
 
-def write_file_points(point_files: DataFrame, point_lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def write_file_points(point_files: DataFrame, point_lines: DataFrame, out_dir: str, verdicts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Write ``points`` (accepted files) and ``rejected`` tables under ``out_dir``.
 
     Both are rebuilt from the whole input, so a rerun leaves the same tables.
     """
-    spark = point_files.sparkSession
-    points_path = os.path.join(out_dir, "points")
-    rejected_path = os.path.join(out_dir, "rejected")
-    file_points(point_files, point_lines).write.mode("overwrite").parquet(points_path)
-    rejected_files(point_files, point_lines).write.mode("overwrite").parquet(rejected_path)
-    return spark.read.parquet(points_path), spark.read.parquet(rejected_path)
+    points = save(file_points(point_files, point_lines, verdicts), os.path.join(out_dir, "points"))
+    return points, save(rejected_files(point_files, point_lines, verdicts), os.path.join(out_dir, "rejected"))
 
 
 # ------------------------------------------------------------------------ keyed pairs

@@ -8,6 +8,7 @@ from support import assert_same, duck
 
 from clusterflow.plans import datasets as ds
 from clusterflow.plans import datasets_sql as sql
+from clusterflow.sources import feature_rows as fr
 
 
 @pytest.mark.parametrize(
@@ -67,3 +68,11 @@ def test_repeated_coordinates_groups(spark, sf001):
     for g in groups:
         assert g.size == len(g.point_ids) >= 2
         assert g.first_point_id == min(g.point_ids)
+
+
+def test_written_tables_hold_every_point_once(spark, odd, scratch_dir):
+    rows, datasets = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("feature_rows", "datasets"))
+    for _ in range(2):
+        clean, quarantined = fr.write_ingest(rows, datasets, scratch_dir)
+    assert_same(clean, duck(sql.CLEAN_POINTS, odd))
+    assert clean.count() + quarantined.count() == rows.select("point_id").distinct().count()

@@ -213,6 +213,7 @@ def test_reports_on_matrix_jobs_and_communities(spark, tmp_path):
         (6, "multiply", "bad cell", 3, None, None),
         (7, "multiply", None, 0, 15, 4),
     ]
+    assert {r["job_id"] for r in mx.failed_products(spark, str(tmp_path)).collect()} == {3, 4, 6}
     labels = np.array([r["cluster"] for r in sorted(mx.graph_factors(spark, str(tmp_path)).collect(), key=lambda r: r["id"])])
     want = {}
     for c in range(4):

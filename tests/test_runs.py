@@ -14,6 +14,7 @@ from support import distances, fitted, silhouettes
 
 from clusterflow.operators import symnmf as nmf
 from clusterflow.plans import answers as an
+from clusterflow.plans import matrices as mx
 from clusterflow.plans import runs as rn
 from clusterflow.plans.files import Uploads
 
@@ -87,6 +88,11 @@ def test_matrix_goals(spark, base_dir, w):
     assert all(np.allclose(got[i], m, atol=1e-12) for i, m in ((1, a), (2, np.diag(d)), (3, norm)))
 
 
+def test_files_that_cannot_be_normalized_are_reported(spark, base_dir):
+    assert {tuple(r) for r in mx.failed_normalizations(spark, base_dir).collect()} == {(2, 1)}
+    assert {r.file_id for r in mx.diagonal_power(spark, base_dir).collect()} == {1, 5}
+
+
 def test_analysis_from_the_stand_in_start(spark, base_dir, x, w):
     h = np.array([[2 * np.sqrt(w[2].mean() / 3) * (1 + (i + c) % 3) / 4 for c in range(3)] for i in range(27)])
     for _ in range(nmf.MAX_UPDATES):
