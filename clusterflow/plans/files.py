@@ -76,7 +76,8 @@ def points_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def points_file_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line counts, width, status and first bad line of every uploaded file."""
-    return Uploads.read(spark, base_dir).verdicts
+    uploads = Uploads.read(spark, base_dir)
+    return pf.file_verdicts(uploads.files, uploads.lines)
 
 
 def keyed_pair_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
