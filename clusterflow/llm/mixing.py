@@ -65,7 +65,7 @@ def mix_sources(
     """How many words of each document the mix takes.
 
     ``docs`` has ``doc_id``, ``source``, ``size`` (words) and ``weight`` (quality, above 0);
-    further columns are ignored. Returns ``doc_id, size, source_size, target, copies, taken``:
+    further columns are ignored. Returns ``doc_id, size, source_size, target, taken, copies``:
     ``copies`` is how often the whole document is taken and ``taken`` is ``copies * size``.
     A source's taken words differ from its target by half a document at most. Documents
     without words are never sampled; an empty table gives an empty result. Repeated ids get
@@ -92,5 +92,5 @@ def mix_sources(
     return (
         ordered.join(plan, match)
         .withColumn("copies", F.col("_epochs") + sampled.cast("long"))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
     )
