@@ -6,12 +6,15 @@ more data than the texts themselves, so short phrases lead to the places worth l
 1. Every document offers a few of its ``PHRASE``-word phrases, chosen by content: the one
    with the smallest hash in each window. Equal windows therefore offer the same phrase.
 2. Phrases that two documents offer are recurring.
-3. Each batch of documents is a shard: its recurring phrases are compiled into one
-   Aho-Corasick automaton, and the whole texts of the shard are streamed through it, which
-   finds every occurrence.
+3. Each batch of documents is a shard: the recurring phrases that its documents offer are
+   compiled into one Aho-Corasick automaton, and the whole texts of the shard are streamed
+   through it, which finds every occurrence, also of phrases that only another document offers.
 4. The windows around the occurrences are confirmed against all other documents, and the
    words of those that start in an earlier document are removed.
 
+A phrase is written with one of ``LETTERS`` per word, so that it is a number in the tables and a
+string for the automaton. Different phrases that are written alike only lead to more windows.
+
 Exact copies of a whole text are settled by their digest and don't take part in the rest.
 """
 
@@ -31,7 +34,10 @@ from clusterflow.runtime import materialize, new_work_dir, save
 
 WINDOW = 50
 PHRASE = 10
+# A shard ends at this many documents or characters.
 SHARD_DOCUMENTS = 500
+SHARD_CHARACTERS = 10_000_000
+LETTERS = 64
 # List values up to which a table is sent to every task: 16 MB. A row counts as ten of them.
 BROADCAST_VALUES = 2_000_000
 
@@ -53,48 +59,69 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[: len(values) - width + 1], low[width - size :])
 
 
+def letters(hashes: np.ndarray) -> np.ndarray:
+    """The letter of each word, as a number below ``LETTERS``."""
+    return hashes % np.uint64(LETTERS)
+
+
+def written(codes: np.ndarray) -> str:
+    """Letters as a string, from the character ``0`` on."""
+    return (codes + np.uint64(ord("0"))).astype(np.uint8).tobytes().decode("ascii")
+
+
 def offered_phrases(hashes: np.ndarray, window: int = WINDOW, phrase: int = PHRASE) -> np.ndarray:
-    """Hashes of the phrases that a document offers; none if it is shorter than a window."""
+    """The phrases that a document offers, as numbers; none if it is shorter than a window."""
     if len(hashes) < window:
-        return np.empty(0, np.uint64)
-    return np.unique(window_minima(mix(sequence_hashes(hashes, phrase)), window - phrase + 1))
+        return np.empty(0, np.int64)
+    codes, n = letters(hashes), len(hashes) - phrase + 1
+    numbers = np.zeros(n, np.uint64)
+    for at in range(phrase):
+        numbers = numbers * np.uint64(LETTERS) + codes[at : at + n]
+    ranks, first = np.unique(mix(numbers), return_index=True)
+    least = np.unique(window_minima(mix(numbers), window - phrase + 1))
+    return numbers[first[np.searchsorted(ranks, least)]].view(np.int64)
 
 
-def _signed(values: np.ndarray) -> list[int]:
-    return values.view(np.int64).tolist()
+def spelled(numbers: np.ndarray, phrase: int = PHRASE) -> list[str]:
+    """Phrases as strings, from their numbers."""
+    powers = np.uint64(LETTERS) ** np.arange(phrase - 1, -1, -1, dtype=np.uint64)
+    together = written((numbers.astype(np.uint64)[:, None] // powers % np.uint64(LETTERS)).ravel())
+    return [together[at : at + phrase] for at in range(0, len(together), phrase)]
 
 
-def candidate_windows(shard: list[tuple], window: int = WINDOW, phrase: int = PHRASE) -> Iterator[tuple[int, int, int]]:
-    """``(window hash, doc_id, first word)`` around the recurring phrases of a few documents.
+def candidate_windows(shard: list[tuple], window: int = WINDOW, phrase: int = PHRASE) -> Iterator[tuple]:
+    """``(window hash, doc_id, first word, further first words)`` around recurring phrases.
 
-    ``shard`` has ``(doc_id, text, recurring phrase hashes)``. Words are written as single
-    characters, so the automaton steps once a word; what two words might share is told apart
-    when the windows are confirmed by their full hashes.
+    ``shard`` has ``(doc_id, text, recurring phrases)``. A window that a document holds several
+    times is one row; the last field is null for all others.
     """
-    automaton, texts = ahocorasick.Automaton(), []
-    for doc_id, text, recurring in shard:
-        hashes = word_hashes(words(text))
-        symbols = ((hashes % np.uint64(0x10_0000)) + np.uint64(0x1_0000)).astype("<u4").tobytes().decode("utf-32-le")
-        offered = mix(sequence_hashes(hashes, phrase))
-        for at in np.flatnonzero(np.isin(offered, np.array(recurring, np.int64).view(np.uint64))).tolist():
-            automaton.add_word(symbols[at : at + phrase], phrase)
-        texts.append((doc_id, hashes, symbols))
-    if not len(automaton):
+    recurring = np.unique(np.concatenate([np.array(phrases, np.int64) for _, _, phrases in shard] or [np.empty(0, np.int64)]))
+    if not len(recurring):
         return
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for spelling in spelled(recurring, phrase):
+        automaton.add_word(spelling)
     automaton.make_automaton()
-    for doc_id, hashes, symbols in texts:
-        ends = np.fromiter((end for end, _ in automaton.iter(symbols)), np.int64)
+    for doc_id, text, _ in shard:
+        hashes = word_hashes(words(text))
         n = len(hashes) - window + 1
-        if n <= 0 or not len(ends):
+        if n <= 0:
             continue
+        ends = np.fromiter((end for end, _ in automaton.iter(written(letters(hashes)))), np.int64)
         # A window that begins at i holds the phrase if i <= end - phrase + 1 and i + window > end.
         steps = np.zeros(n + 1, np.int64)
         np.add.at(steps, np.clip(ends - window + 1, 0, n), 1)
         np.add.at(steps, np.clip(ends - phrase + 2, 0, n), -1)
         starts = np.flatnonzero(np.cumsum(steps[:n]) > 0)
-        found = sequence_hashes(hashes, window)[starts]
-        for key, at in zip(_signed(found), starts.tolist(), strict=True):
-            yield key, doc_id, at
+        found, first, times = np.unique(sequence_hashes(hashes, window)[starts], return_inverse=True, return_counts=True)
+        places = np.split(starts[np.argsort(first, kind="stable")], np.cumsum(times)[:-1]) if len(found) < len(starts) else None
+        if places is None:
+            firsts = np.empty(len(found), np.int64)
+            firsts[first] = starts
+            yield from ((key, doc_id, at, None) for key, at in zip(found.view(np.int64).tolist(), firsts.tolist(), strict=True))
+        else:
+            for key, at in zip(found.view(np.int64).tolist(), places, strict=True):
+                yield key, doc_id, int(at[0]), at[1:].tolist() or None
 
 
 def ranges(starts: list[int], window: int) -> list[int]:
@@ -119,8 +146,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def offer(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             found = words(text)
-            offered = offered_phrases(word_hashes(found), window, phrase) if len(found) >= window else np.empty(0, np.uint64)
-            yield doc_id, len(found), hashlib.sha256(b" ".join(found)).hexdigest(), _signed(offered)
+            offered = offered_phrases(word_hashes(found), window, phrase) if len(found) >= window else np.empty(0, np.int64)
+            yield doc_id, len(found), hashlib.sha256(b" ".join(found)).hexdigest(), offered
 
     kind = dict(docs.dtypes)["doc_id"]
     offers = materialize(map_rows(docs, ["doc_id", "text"], offer, f"doc_id {kind}, n_words long, digest string, phrases array<long>"))
@@ -132,15 +159,17 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def locate(rows: Iterator[tuple]) -> Iterator[tuple]:
         shard: list[tuple] = []
+        characters = 0
         for row in rows:
             shard.append(row)
-            if len(shard) == SHARD_DOCUMENTS:
+            characters += len(row[1])
+            if len(shard) == SHARD_DOCUMENTS or characters >= SHARD_CHARACTERS:
                 yield from candidate_windows(shard, window, phrase)
-                shard = []
+                shard, characters = [], 0
         yield from candidate_windows(shard, window, phrase)
 
     with_phrases = docs.select("doc_id", "text").join(light(lists, "phrases"), "doc_id")
-    windows = map_rows(with_phrases, ["doc_id", "text", "phrases"], locate, f"hash long, doc_id {kind}, first int")
+    windows = map_rows(with_phrases, ["doc_id", "text", "phrases"], locate, f"hash long, doc_id {kind}, first int, further array<int>")
     windows = save(windows, new_work_dir(docs.sparkSession, "windows"))
     # Minima are combined before the shuffle and the join back can be split, so a window that a
     # large part of the documents holds doesn't meet in one task.
@@ -151,7 +180,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for doc_id, starts in rows:
             yield doc_id, ranges(starts, window)
 
-    starts = repeated.groupBy("doc_id").agg(F.collect_list("first").alias("starts"))
+    places = F.concat(F.collect_list("first"), F.flatten(F.collect_list("further")))
+    starts = repeated.groupBy("doc_id").agg(places.alias("starts"))
     removed = map_rows(starts, ["doc_id", "starts"], join_up, f"doc_id {kind}, removed array<long>")
     cut = F.coalesce(F.aggregate("removed", F.lit(0).cast("long"), lambda a, x: x - a), F.lit(0))
     first_of = firsts.withColumnRenamed("doc_id", "first_id")
@@ -207,21 +237,24 @@ def remove_repeats(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     Other columns stay as they are. Texts that lose nothing are unchanged, also null ones.
     """
-    changed = found.filter("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("whole").alias("_whole"), F.col("removed").alias("_removed"))
-    changed = changed.dropDuplicates(["_id"])
     names = docs.columns
+    # Longer than every column of the table, so none has these names.
+    longest = max(names, key=len)
+    key, whole, removed = (f"{longest}_{name}" for name in ("id", "whole", "removed"))
+    changed = found.filter("n_removed > 0").dropDuplicates(["doc_id"])
+    changed = changed.select(F.col("doc_id").alias(key), F.col("whole").alias(whole), F.col("removed").alias(removed))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         at = names.index("text")
-        for *row, whole, removed in rows:
-            if whole:
+        for *row, copied, stretches in rows:
+            if copied:
                 continue
-            if removed:
-                row[at] = kept_text(row[at], removed)
+            if stretches:
+                row[at] = kept_text(row[at], stretches)
                 if not words(row[at]):
                     continue
             yield tuple(row)
 
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
-    joined = docs.join(light(changed, "_removed"), docs["doc_id"] == F.col("_id"), "left")
-    return map_rows(joined, [*names, "_whole", "_removed"], cut, schema)
+    joined = docs.join(light(changed, removed), docs["doc_id"] == changed[key], "left")
+    return map_rows(joined, [*names, whole, removed], cut, schema)
