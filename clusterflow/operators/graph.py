@@ -38,8 +38,8 @@ def point_stats(points: DataFrame) -> DataFrame:
 
 
 def degrees(points: DataFrame) -> DataFrame:
-    """``(g, id, degree)``."""
-    return point_stats(points).select("g", "id", "degree")
+    """``(g, id, degree)``; points too far apart for a similarity above 0 are never compared."""
+    return tiles.run_near(points, K.row_sums, tiles.DEGREES).groupBy("g", "id").agg(F.sum("degree").alias("degree"))
 
 
 def isolated(points: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def norm_totals(points: DataFrame, scale: DataFrame) -> DataFrame:
     """``(g, n, sum_w, sum_sq_diff)``: the sum of W over all N^2 cells and the squared
     Frobenius distance between A and W, for groups with a scale."""
     scaled = with_scale(points, scale)
-    partial = tiles.run(scaled, K.norm_totals, tiles.NORM_TOTALS)
+    partial = tiles.run_near(scaled, K.norm_totals, tiles.NORM_TOTALS)
     sums = partial.groupBy("g").agg(F.sum("sum_w").alias("sum_w"), F.sum("sum_sq_diff").alias("sum_sq_diff"))
     counts = scaled.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
     return counts.join(sums, "g").select("g", "n", "sum_w", "sum_sq_diff")

@@ -97,12 +97,13 @@ def step(points: DataFrame, scale: DataFrame, h: DataFrame, blocks: tuple[DataFr
 
     ``points`` are ``(g, id, features)``, ``scale`` is ``(g, id, value)`` with value =
     degree^-1/2, and ``h`` is ``(g, id, h)``. ``blocks`` optionally holds the points already
-    cut into blocks (``tiles.point_blocks``) for exactly the groups of ``h``, so that only
-    the k values per point are shuffled. ``few`` is that of ``updated``.
+    cut into blocks (``tiles.point_blocks``) and the tiles to compute, for exactly the groups of
+    ``h``, so that only the k values per point are shuffled; ``scale`` then also has each point's
+    block ``b``. ``few`` is that of ``updated``.
     """
-    aux = scale.join(h, ["g", "id"]).select("g", "id", F.concat(F.array("value"), F.col("h")).alias("aux"))
+    aux = scale.join(h, ["g", "id"]).withColumn("aux", F.concat(F.array("value"), F.col("h"))).drop("value", "h")
     if blocks is None:
-        partial = tiles.run(points.join(aux, ["g", "id"]), K.w_times_h, tiles.WH)
+        partial = tiles.run_near(points.join(aux, ["g", "id"]), K.w_times_h, tiles.WH)
     else:
         partial = tiles.tiles_with_aux(*blocks, aux).mapInArrow(K.w_times_h, tiles.WH)
     return updated(h, partial, few)
@@ -200,18 +201,19 @@ def fit(
     if in_updates is None:
         return SymNMFResult(whole, work_dir)
     points, scale, h0 = (x.join(in_updates, "g", "left_semi") for x in (points, scale, h0))
-    pts = points.select("g", "id", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    scl = scale.select("g", "id", "value").persist(StorageLevel.MEMORY_AND_DISK)
-    # The points are cut into blocks once; each update shuffles only H.
-    blocks, counts = (materialize(x) for x in tiles.point_blocks(pts))
+    # The points are cut into blocks by place once, and far blocks never meet; each update shuffles only H.
+    pts = materialize(tiles.placed(points.select("g", "id", "features")))
+    scl = scale.select("g", "id", "value").join(pts.select("g", "id", "b"), ["g", "id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks, counts = tiles.point_blocks(pts)
+    blocks = materialize(blocks)
+    pairs = materialize(tiles.near_tiles(blocks, counts))
 
     def advance(h: DataFrame, few: bool) -> DataFrame:
         active = h.select("g").distinct()
-        left = [x.join(active, "g", "left_semi") for x in (pts, scl, blocks, counts)]
+        left = [x.join(active, "g", "left_semi") for x in (pts, scl, blocks, pairs)]
         return step(left[0], left[1], h, (left[2], left[3]), few)
 
     result = iterate(h0, advance, max_updates, tol, work_dir)
-    pts.unpersist()
     scl.unpersist()
     return SymNMFResult(whole.unionByName(result.state), work_dir)
 

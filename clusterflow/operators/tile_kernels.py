@@ -40,6 +40,14 @@ def sq_distances(xi: np.ndarray, xj: np.ndarray) -> np.ndarray:
     return out
 
 
+def bounding_boxes(batches):
+    """Least and greatest value of every coordinate per block: ``(g, b, low, high)``."""
+    for batch in batches:
+        points = [np.asarray(x.values, dtype=np.float64).reshape(len(ids.values), -1) for ids, x in zip(batch.column("ids"), batch.column("x"), strict=True)]
+        edges = [pa.array([edge(x, axis=0) for x in points], type=pa.list_(pa.float64())) for edge in (np.min, np.max)]
+        yield pa.RecordBatch.from_arrays([batch.column("g"), batch.column("b"), *edges], names=["g", "b", "low", "high"])
+
+
 def _tiles(batches):
     """Yield ``(g, same_block, ids_i, x_i, aux_i, ids_j, x_j, aux_j)`` for every tile."""
     for batch in batches:
@@ -94,6 +102,14 @@ def pair_cells(kind: str):
     return kernel
 
 
+def row_sums(batches):
+    """Per point and tile: the sum of its similarities, as ``(g, id, degree)``."""
+    for g, same, ids_i, x_i, _, ids_j, x_j, _ in _tiles(batches):
+        a = _similarity(sq_distances(x_i, x_j), ids_i, ids_j)
+        for ids, sums in [(ids_i, a.sum(axis=1))] if same else [(ids_i, a.sum(axis=1)), (ids_j, a.sum(axis=0))]:
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), g)), pa.array(ids), pa.array(sums)], names=["g", "id", "degree"])
+
+
 def point_stats(batches):
     """Per point and tile: similarity row sum and the smallest squared distance to another
     point. Emits ``(g, id, degree, nearest_sq)``; sums and minima over tiles give the totals."""

@@ -11,6 +11,9 @@ blocks of a group becomes one tile, computed by a NumPy kernel inside
   of partitions before the blocks are joined to it, so tiles of one hot group spread over
   all tasks. Joins are on ``(g, block)``, a key with no hot values; AQE broadcasts the
   block table when it is small;
+* work on similarities alone skips most tiles of spread-out points: ``placed`` cuts the blocks
+  by place instead of by hash, and ``near_tiles`` drops every two blocks whose bounding boxes are
+  so far apart that each similarity between them is exactly 0;
 * kernels reduce inside the tile (row sums, W·H, per-label distance sums) so only
   O(N · nb) rows are shuffled, except where the caller asks for the matrix cells.
 """
@@ -22,19 +25,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from ..runtime import materialize
 from . import tile_kernels
+from .positions import with_positions
 
 cloudpickle.register_pickle_by_value(tile_kernels)
 
 # Points per block. A tile holds two blocks and the kernel a few block-by-block matrices:
 # 512 x 512 doubles is 2 MB.
 BLOCK_ROWS = 512
+# exp(-d2 / 2) is 0 in doubles from a squared distance of about 1,490.3 on; the rest is for rounding.
+REACH_SQ = 1500.0
+# Side of the grid cells by which points are ordered: the reach.
+CELL_SIDE = 39.0
+# Groups with fewer blocks than this have too few tiles for ordering their points to pay.
+PLACED_FROM = 8
 # Upper bound on the partitions of the tile list.
 MAX_TILE_PARTITIONS = 20_000
 
 CELLS = "g long, i long, j long, value double"
+DEGREES = "g long, id long, degree double"
 POINT_STATS = "g long, id long, degree double, nearest_sq double"
 NORM_TOTALS = "g long, sum_w double, sum_sq_diff double"
+BOXES = "g long, b int, low array<double>, high array<double>"
 WH = "g long, id long, c int, value double"
 LABEL_SUMS = "g long, id long, label long, dist_sum double"
 
@@ -45,8 +58,25 @@ def _block_counts(points: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
+def placed(points: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """``points`` with a column ``b``: blocks of neighbouring points instead of hashed ones.
+
+    Points stand in the order of their grid cells, one coordinate after the other, and then of
+    their ids, so a cell with very many points is cut as well. Coordinates that stay within a
+    cell don't matter to the order.
+    """
+    cells = F.transform("features", lambda x: F.floor(x / F.lit(CELL_SIDE)))
+    ordered = with_positions(points.withColumn("_place", F.struct(cells.alias("cells"), F.col("id").alias("id"))), ["g"], "_place")
+    return ordered.withColumn("b", F.floor(F.col("position") / F.lit(block_rows or BLOCK_ROWS)).cast("int")).drop("_place", "position")
+
+
+def _block_of(points: DataFrame):
+    """The column ``b`` of placed points, else a block by the hash of the id."""
+    return F.col("b") if "b" in points.columns else F.pmod(F.xxhash64("id"), F.col("nb")).cast("int").alias("b")
+
+
 def point_blocks(points: DataFrame, block_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Cut ``(g, id, features[, aux])`` into blocks.
+    """Cut ``(g, id, features[, aux][, b])`` into blocks, by ``b`` if there is one.
 
     Returns ``(blocks, counts)``: blocks are ``(g, b, ids, x, aux)`` with rows sorted by id
     and vectors flattened; counts are ``(g, n, nb)``.
@@ -57,7 +87,7 @@ def point_blocks(points: DataFrame, block_rows: int | None = None) -> tuple[Data
     # partition of the join, so a group holding a third of all points is not one task.
     keyed = points.join(counts.select("g", "nb"), "g").select(
         "g",
-        F.pmod(F.xxhash64("id"), F.col("nb")).cast("int").alias("b"),
+        _block_of(points),
         F.struct(F.col("id"), F.col("features"), aux.alias("aux")).alias("_p"),
     )
     blocks = keyed.groupBy("g", "b").agg(F.array_sort(F.collect_list("_p")).alias("_rows"))
@@ -85,54 +115,56 @@ def tile_list(counts: DataFrame) -> DataFrame:
     return pairs.repartition(tile_partitions(counts.sparkSession), "g", "bi", "bj")
 
 
+def near_tiles(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """The tiles of ``tile_list`` in which a similarity above 0 is possible."""
+    boxes = blocks.select("g", "b", "ids", "x").mapInArrow(tile_kernels.bounding_boxes, BOXES)
+    side_i, side_j = (boxes.select("g", *(F.col(c).alias(f"{c}{side}") for c in ("b", "low", "high"))) for side in "ij")
+    # Along each coordinate, one box ends before the other begins, or they overlap.
+    apart = F.zip_with(
+        F.zip_with("lowi", "highj", lambda a, b: a - b), F.zip_with("lowj", "highi", lambda a, b: a - b), lambda a, b: F.greatest(a, b, F.lit(0.0))
+    )
+    gap_sq = F.aggregate(apart, F.lit(0.0), lambda total, x: total + x * x)
+    found = tile_list(counts).join(side_i, ["g", "bi"]).join(side_j, ["g", "bj"]).filter(gap_sq <= F.lit(REACH_SQ))
+    return found.select("g", "bi", "bj").repartition(tile_partitions(counts.sparkSession), "g", "bi", "bj")
+
+
 def tile_partitions(spark) -> int:
     """Partitions of a tile list: a few per core, so tiles of one group spread over every
     task slot without counting them first."""
     return max(1, min(MAX_TILE_PARTITIONS, 4 * spark.sparkContext.defaultParallelism))
 
 
-def tiles(points: DataFrame, block_rows: int | None = None) -> DataFrame:
-    """Tiles ``(g, bi, bj, ids_i, x_i, aux_i, ids_j, x_j, aux_j)`` over ``(g, id, features[, aux])``."""
-    blocks, counts = point_blocks(points, block_rows)
-    side_i = blocks.select(
-        "g", F.col("b").alias("bi"), F.col("ids").alias("ids_i"), F.col("x").alias("x_i"), F.col("aux").alias("aux_i")
-    )
-    side_j = blocks.select(
-        "g", F.col("b").alias("bj"), F.col("ids").alias("ids_j"), F.col("x").alias("x_j"), F.col("aux").alias("aux_j")
+def _paired(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The blocks of both sides next to each other for every ``(g, bi, bj)``."""
+    side_i, side_j = (
+        blocks.select("g", F.col("b").alias(f"b{side}"), *(F.col(c).alias(f"{c}_{side}") for c in ("ids", "x", "aux"))) for side in "ij"
     )
-    return tile_list(counts).join(side_i, ["g", "bi"]).join(side_j, ["g", "bj"]).select(
+    return pairs.join(side_i, ["g", "bi"]).join(side_j, ["g", "bj"]).select(
         "g", "bi", "bj", "ids_i", "x_i", "aux_i", "ids_j", "x_j", "aux_j"
     )
 
 
-def aux_blocks(aux: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per-point values ``(g, id, aux)`` cut into the same blocks as ``point_blocks`` made from
-    ``counts``: ``(g, b, aux)`` flattened in id order, aligned with the blocks' ``ids``."""
-    keyed = aux.join(counts.select("g", "nb"), "g").select(
-        "g", F.pmod(F.xxhash64("id"), F.col("nb")).cast("int").alias("b"), F.struct("id", "aux").alias("_p")
-    )
-    return keyed.groupBy("g", "b").agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list("_p")), lambda p: p["aux"])).alias("aux")
-    )
+def tiles(points: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """Tiles ``(g, bi, bj, ids_i, x_i, aux_i, ids_j, x_j, aux_j)`` over ``(g, id, features[, aux])``."""
+    blocks, counts = point_blocks(points, block_rows)
+    return _paired(tile_list(counts), blocks)
 
 
-def tiles_with_aux(blocks: DataFrame, counts: DataFrame, aux: DataFrame) -> DataFrame:
-    """Tiles over blocks cut once (``point_blocks``, e.g. materialized) with fresh per-point
-    ``aux`` values. Only the aux values are shuffled; the coordinates are not cut again.
-    Every point of the groups in ``counts`` must have an aux row."""
-    fresh = aux_blocks(aux, counts)
-    both = blocks.drop("aux").join(fresh, ["g", "b"])
-    side_i = both.select(
-        "g", F.col("b").alias("bi"), F.col("ids").alias("ids_i"), F.col("x").alias("x_i"), F.col("aux").alias("aux_i")
-    )
-    side_j = both.select(
-        "g", F.col("b").alias("bj"), F.col("ids").alias("ids_j"), F.col("x").alias("x_j"), F.col("aux").alias("aux_j")
-    )
-    return tile_list(counts).join(side_i, ["g", "bi"]).join(side_j, ["g", "bj"]).select(
-        "g", "bi", "bj", "ids_i", "x_i", "aux_i", "ids_j", "x_j", "aux_j"
+def aux_blocks(aux: DataFrame) -> DataFrame:
+    """Per-point values ``(g, id, b, aux)`` cut into their blocks ``b``: ``(g, b, aux)`` flattened
+    in id order, aligned with the ``ids`` that ``point_blocks`` gives for the same ``b``."""
+    return aux.groupBy("g", "b").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("id", "aux"))), lambda p: p["aux"])).alias("aux")
     )
 
 
+def tiles_with_aux(blocks: DataFrame, pairs: DataFrame, aux: DataFrame) -> DataFrame:
+    """The tiles ``pairs`` over blocks cut once (``point_blocks``, e.g. materialized) with fresh
+    per-point ``aux`` values. Only the aux values are shuffled; the coordinates are not cut again.
+    Every point of the groups in ``pairs`` must have an aux row with its block ``b``."""
+    return _paired(pairs, blocks.drop("aux").join(aux_blocks(aux), ["g", "b"]))
+
+
 def rect_tiles(rows: DataFrame, cols: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Tiles pairing every block of ``rows`` with every block of ``cols`` in the same group.
 
@@ -159,3 +191,12 @@ def rect_tiles(rows: DataFrame, cols: DataFrame, block_rows: int | None = None)
 def run(points: DataFrame, kernel, schema: str | StructType | DataType, block_rows: int | None = None) -> DataFrame:
     """Apply a tile kernel to every tile of ``points`` (``g, id, features[, aux]``)."""
     return tiles(points, block_rows).mapInArrow(kernel, schema)
+
+
+def run_near(points: DataFrame, kernel, schema: str | StructType | DataType, block_rows: int | None = None) -> DataFrame:
+    """As ``run``, for kernels to which a similarity of 0 adds nothing: far blocks of large groups never meet."""
+    if _block_counts(points, block_rows or BLOCK_ROWS).filter(F.col("nb") >= PLACED_FROM).isEmpty():
+        return run(points, kernel, schema, block_rows)
+    blocks, counts = point_blocks(placed(points, block_rows), block_rows)
+    blocks = materialize(blocks)
+    return _paired(near_tiles(blocks, counts), blocks).mapInArrow(kernel, schema)
