@@ -1,11 +1,23 @@
-"""Products of matrices that are stored as cells, many at once."""
+"""Products of matrices that are stored as cells, many at once.
+
+The cells are gathered into square blocks, and pairs of blocks are multiplied with NumPy. What is
+shuffled grows with the pairs of blocks; a join of single cells would make a row of every
+multiplication.
+"""
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import product_kernels
+
+cloudpickle.register_pickle_by_value(product_kernels)
+
 ZERO_BELOW = 1e-9
+# Rows and columns of a block: a full one holds 2 MB of values.
+BLOCK_SIDE = 512
 
 
 def judged_products(jobs: DataFrame, matrices: DataFrame, cells: DataFrame, square: bool = False) -> DataFrame:
@@ -48,13 +60,27 @@ def products(judged: DataFrame, cells: DataFrame) -> DataFrame:
     for one place add up, and values within ``ZERO_BELOW`` of 0 count as 0.
     """
     ready = judged.filter("reason is null")
-    whole = summed(cells)
-    left = ready.join(whole, ready["left_id"] == whole["matrix_id"]).select("job_id", "i", F.col("j").alias("p"), F.col("value").alias("x"))
-    right = ready.join(whole, ready["right_id"] == whole["matrix_id"]).select("job_id", F.col("i").alias("p"), "j", F.col("value").alias("y"))
-    total = left.join(right, ["job_id", "p"]).groupBy("job_id", "i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("value"))
+    side = BLOCK_SIDE
+    left = _blocks(ready, cells, "left_id", side).toDF("job_id", "bi", "bp", "i", "p", "x")
+    right = _blocks(ready, cells, "right_id", side).toDF("job_id", "bp", "bj", "q", "j", "y")
+    # A tall matrix has many blocks for one inner block; AQE splits such a key.
+    pairs = left.join(right, ["job_id", "bp"]).select("job_id", "bi", "bj", "i", "p", "x", "q", "j", "y")
+    parts = pairs.mapInArrow(product_kernels.multiply(side), "job_id long, bi long, bj long, places array<int>, totals array<double>")
+    block = ["job_id", "bi", "bj"]
+    total = parts.repartition(*block).sortWithinPartitions(*block).mapInArrow(product_kernels.add_up(side), "job_id long, i long, j long, value double")
     return total.withColumn("value", F.when(F.abs("value") < ZERO_BELOW, 0.0).otherwise(F.col("value")))
 
 
+def _blocks(jobs: DataFrame, cells: DataFrame, matrix: str, side: int) -> DataFrame:
+    """The blocks of the matrix that each job names in ``matrix``: job, row and column of the block, and
+    three lists with row, column and value of its cells."""
+    wanted = jobs.select("job_id", F.col(matrix).alias("matrix_id"))
+    row, column = (F.floor(F.col(c) / F.lit(side)) for c in ("i", "j"))
+    within = F.struct(*((F.col(c) % side).cast("int").alias(c) for c in ("i", "j")), "value")
+    held = summed(cells.join(wanted, "matrix_id", "left_semi")).groupBy("matrix_id", row.alias("r"), column.alias("c")).agg(F.collect_list(within).alias("held"))
+    return held.join(wanted, "matrix_id").select("job_id", "r", "c", "held.i", "held.j", "held.value")
+
+
 def job_report(jobs: DataFrame, matrices: DataFrame, cells: DataFrame) -> DataFrame:
     """``(job_id, goal, reason, bad_cells, n_rows, n_cols)`` of every job on supplied matrices.
 

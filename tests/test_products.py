@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 
+from clusterflow.operators import products as pr
 from clusterflow.operators.products import judged_products, products
 from clusterflow.plans import datasets as ds
 from clusterflow.sources import point_files as pf
@@ -29,6 +31,21 @@ def test_products_and_their_refusals(spark):
     assert np.allclose(got, x @ y)
 
 
+@pytest.mark.parametrize("share", [0.02, 0.3, 1.0])
+def test_products_over_many_blocks(spark, monkeypatch, share):
+    monkeypatch.setattr(pr, "BLOCK_SIDE", 8)
+    rng = np.random.default_rng(4)
+    x, y = (rng.integers(1, 9, size) * (rng.random(size) < share) * rng.choice([-1.0, 1.0], size) for size in ((37, 50), (50, 19)))
+    cells = spark.createDataFrame([(m, i, j, float(v)) for m, a in ((1, x), (2, y)) for (i, j), v in np.ndenumerate(a) if v], "matrix_id long, i long, j long, value double")
+    judged = spark.createDataFrame([(5, 1, 2, None), (6, 1, 2, None), (7, 2, 1, "the shapes don't fit")], "job_id long, left_id long, right_id long, reason string")
+    rows = products(judged, cells).collect()
+    # A place has a row if two stored cells meet in it, also if the sum is 0.
+    met = (x != 0).astype(int) @ (y != 0).astype(int) > 0
+    expected = {(job, int(i), int(j)): (x @ y)[i, j] for job in (5, 6) for i, j in np.argwhere(met)}
+    assert len(rows) == len(expected)
+    assert {(r["job_id"], r["i"], r["j"]): r["value"] for r in rows} == expected
+
+
 def test_seeding_report_says_why_seeding_fails(spark, tmp_path):
     day = dt.datetime(2026, 1, 2)
     kinds = {1: [0.0, 1.0, 2.0, 3.0], 2: [0.0, 1.0], 3: [0.0, 0.0, 1.0, 1.0]}
