@@ -70,21 +70,17 @@ def start(
     file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over the Parquet files of ``source_dir`` (only those matching
-    ``file_glob`` when given); files are taken in arrival order.
+    ``file_glob`` when given, or lying in a folder that does); files are taken in arrival order.
 
     ``seeds`` is ``(dataset_id, cluster, centroid)`` (static) or None. With
     ``available_now`` the query processes what is there and stops; otherwise it keeps
     running. ``checkpoint_dir`` must be on storage shared by the cluster.
     """
-    reader = spark.readStream
-    static = spark.read
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-        static = static.option("pathGlobFilter", file_glob)
-    reader = reader.schema(static.parquet(source_dir).schema)
+    source = os.path.join(source_dir, file_glob) if file_glob else source_dir
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source_dir)
+    rows = reader.parquet(source)
     writer = (
         rows.writeStream.outputMode("append")
         .foreachBatch(_write_changes(datasets, seeds, out_dir))
