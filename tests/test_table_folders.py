@@ -43,6 +43,7 @@ def base_dir(spark, request, tmp_path_factory):
 def test_delivered_rows(spark, base_dir):
     assert sorted(r.point_id for r in st.feature_rows_stream_ingest(spark, base_dir).collect()) == [1, 2]
     assert sorted(map(tuple, st.stream_assign_clusters(spark, base_dir).collect())) == [(1, 7, 0, 1.0), (2, 7, 1, 1.0)]
+    assert sorted((r.cluster, r.points) for r in st.stream_cluster_counts(spark, base_dir).collect()) == [(0, 1), (1, 1)]
 
 
 def test_requests(spark, base_dir):
