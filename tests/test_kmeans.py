@@ -236,3 +236,13 @@ def test_daily_refit_matches_numpy(spark, scratch_dir, way):
     # Running again on the finished folder resumes at its end and changes nothing.
     again = {(r.g, r.day, r.cluster): r.size for r in km.lloyd_daily(pts, sd, ["g"], work_dir=work).models.collect()}
     assert again == {k: v.size for k, v in got.items()}
+
+
+def test_points_are_packed_by_group_and_day(spark, monkeypatch):
+    monkeypatch.setattr(km.kmeans_kernels, "PACKED_ROWS", 30)
+    rows = [(i % 3, (i * 7) % 5, [float(i), float(-i)]) for i in range(200)]
+    points = spark.createDataFrame(rows, "g long, day int, features array<double>")
+    blocks = km._packed_points(points.coalesce(1), ["g"]).collect()
+    found = [(b.g, day, b.x[2 * i : 2 * i + 2]) for b in blocks for i, day in enumerate(b.days)]
+    assert sorted(found) == sorted(rows)
+    assert len(blocks) == 9 and all(b.n <= 30 and b.days == sorted(b.days) for b in blocks)
