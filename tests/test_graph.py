@@ -5,6 +5,8 @@ Blocks are made tiny so that every group spans several blocks and tiles.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
@@ -183,3 +185,15 @@ def test_silhouette_exact_and_estimate(spark):
 
 def test_hoeffding_sample_size():
     assert sil.sample_size_for(sil.ESTIMATE_ERROR, 0.99) <= sil.ESTIMATE_SAMPLE
+
+
+def test_two_thousand_points_are_factored_in_a_task(spark, scratch_dir):
+    x = np.random.default_rng(3).normal(size=(2100, 2))
+    _, a = dense(x)
+    r = a.sum(axis=1) ** -0.5
+    scale = spark.createDataFrame([(1, i, float(v)) for i, v in enumerate(r)], "g long, id long, value double")
+    h0 = np.random.default_rng(4).uniform(0, 0.03, size=(len(x), 2))
+    start = spark.createDataFrame([(1, i, h.tolist()) for i, h in enumerate(h0)], "g long, id long, h array<double>")
+    got = {row.id: row.h for row in nmf.fit(as_df(spark, {1: x}), scale, start, 1, work_dir=scratch_dir).factors.collect()}
+    assert np.allclose([got[i] for i in range(len(x))], dense_step(a * r[:, None] * r[None, :], h0), atol=1e-12)
+    assert os.listdir(scratch_dir) == ["whole"]
