@@ -246,3 +246,28 @@ def test_points_are_packed_by_group_and_day(spark, monkeypatch):
     found = [(b.g, day, b.x[2 * i : 2 * i + 2]) for b in blocks for i, day in enumerate(b.days)]
     assert sorted(found) == sorted(rows)
     assert len(blocks) == 9 and all(b.n <= 30 and b.days == sorted(b.days) for b in blocks)
+
+
+def test_most_rounds_run_on_undecided_points(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(km, "TASK_VALUES", 0)
+    rng = np.random.default_rng(8)
+    x, seeds = rng.uniform(0, 100, size=(6000, 2)), np.array([[1.0, 1.0], [2.0, 2.0], [3.0, 1.0], [90.0, 5.0], [5.0, 4.0]])
+    days = np.sort(rng.integers(100, 130, size=len(x)))
+    pts = spark.createDataFrame([(1, int(d), p) for d, p in zip(days, x.tolist())], "g long, day int, features array<double>")
+    sd = spark.createDataFrame([(1, j, p) for j, p in enumerate(seeds.tolist())], "g long, cluster int, centroid array<double>")
+    got = sorted(km.lloyd(pts, sd, ["g"], work_dir=os.path.join(scratch_dir, "all")).centroids().collect(), key=lambda r: r.cluster)
+    c, rounds, converged, _ = numpy_lloyd(x, seeds)
+    assert np.allclose([r.centroid for r in got], c, atol=1e-9)
+    assert {(r.rounds, r.converged) for r in got} == {(rounds, converged)}
+    jobs = len(glob.glob(os.path.join(scratch_dir, "all", "round=*"))) - 1
+    assert 3 * jobs < 2 * rounds
+    daily = {(r.day, r.cluster): r for r in km.lloyd_daily(pts, sd, ["g"], work_dir=os.path.join(scratch_dir, "daily")).models.collect()}
+    expected, rounds = numpy_daily(days, x, seeds), 0
+    for day in range(100, 130):
+        seeds, more, *_ = numpy_lloyd(x[days <= day], seeds)
+        rounds += more
+    assert daily.keys() == expected.keys()
+    for key, (centroid, size) in expected.items():
+        assert np.allclose(daily[key].centroid, centroid, atol=1e-9) and daily[key].size == size
+    jobs = len(glob.glob(os.path.join(scratch_dir, "daily", "state", "step=*"))) - 1
+    assert 3 * jobs < 2 * rounds
