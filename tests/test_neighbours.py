@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clusterflow.operators import neighbours, twister
+from clusterflow.operators import neighbour_kernels, neighbours, twister
 from clusterflow.operators import symnmf as nmf
 from clusterflow.operators.neighbours import nearest_neighbours
 from clusterflow.operators.twister import sequence_draws
 from clusterflow.plans import datasets as ds
+from test_silhouette_disk import shuffled
 
 DAY = datetime.datetime(2026, 1, 1)
 
@@ -74,3 +75,24 @@ def test_dataset_factors(spark, tmp_path):
     assert [(r.point_id, r.dataset_id) for r in got] == [(1000 + 7 * i, 1) for i in held]
     assert np.allclose([r.h for r in got], h, atol=1e-9)
     assert [r.cluster for r in got] == h.argmax(axis=1).tolist()
+
+
+def test_points_are_not_copied_for_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 64)
+    points = spark.range(8000).select(F.lit(1).cast("long").alias("g"), "id", F.array(*(F.rand(i) for i in range(4))).alias("features"))
+    before = shuffled(spark)
+    assert nearest_neighbours(points, 10).count() == 80_000
+    written = sum(size for path, size in shuffled(spark).items() if path not in before)
+    assert written < 4 * 80_000 * 16
+
+
+@pytest.mark.parametrize("place", [0.0, 1e7, 1e200])
+def test_neighbours_far_from_the_origin_or_each_other(place):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 9, size=(300, 3)) / 8 + np.where(rng.random((300, 1)) < 0.5, place, 0.0)
+    ids, best = rng.permutation(300), (np.full((300, 10), np.inf), np.zeros((300, 10), np.int64))
+    for at in range(0, 300, 100):
+        neighbour_kernels.add_candidates(best, ids, x, ids[at : at + 100], x[at : at + 100])
+    with np.errstate(over="ignore"):
+        want = brute_neighbours(ids, x, 10)
+    assert {(int(i), int(o)): sq for i, row in zip(ids, zip(*best), strict=True) for sq, o in zip(*row, strict=True)} == want
