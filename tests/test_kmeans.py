@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from support import duck
+from support import distances, duck
 
 from clusterflow.operators import kmeans as km
 from clusterflow.operators import seeding
@@ -271,3 +271,16 @@ def test_most_rounds_run_on_undecided_points(spark, scratch_dir, monkeypatch):
         assert np.allclose(daily[key].centroid, centroid, atol=1e-9) and daily[key].size == size
     jobs = len(glob.glob(os.path.join(scratch_dir, "daily", "state", "step=*"))) - 1
     assert 3 * jobs < 2 * rounds
+
+
+def test_inertia_of_several_models_of_the_same_points(spark):
+    rng = np.random.default_rng(7)
+    # The groups differ in width, and the last one has no model.
+    groups = {1: rng.normal(size=(500, 3)), 2: rng.normal(size=(40, 1)), 3: np.ones((5, 2)), 4: np.ones((5, 2))}
+    rows = [(g, x.tolist()) for g, points in groups.items() for x in points]
+    points = spark.createDataFrame(rows, "g long, features array<double>").repartition(7)
+    models = {(g, k): groups[g][:k] for g in (1, 2, 3) for k in (1, 4)}
+    centroids = spark.createDataFrame([(g, k, c, x.tolist()) for (g, k), m in models.items() for c, x in enumerate(m)], "g long, k int, cluster int, centroid array<double>")
+    found = {(r.g, r.k): r.inertia for r in km.inertia(points, centroids, ["g", "k"], point_cols=["g"]).collect()}
+    assert found == pytest.approx({key: (distances(groups[key[0]], m).min(axis=1) ** 2).sum() for key, m in models.items()})
+    assert found[3, 1] == 0
