@@ -19,7 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterflow.llm.words import map_rows
@@ -117,28 +117,25 @@ def near_words(ordered: DataFrame) -> DataFrame:
     nodes = trie_nodes(ordered, "word", "place").withColumnRenamed("nodes", "ahead").join(
         trie_nodes(backward, "turned", "id").select(F.col("id").alias("place"), F.col("nodes").alias("behind")), "place"
     )
+    words = ordered.filter("word != ''").select("place", F.split("word", "").alias("letters"), (-F.col("n")).alias("rarity")).join(nodes, "place")
+    # Odd steps leave out a letter, even ones are the places between letters.
     last = F.size("ahead") - 1
-    letters = F.split("word", "")
+    steps = words.select("*", F.explode(F.sequence(F.lit(0), 2 * last)).alias("step"))
+    i, odd = F.shiftright("step", 1), F.col("step") % 2
     # Of equal letters side by side, leaving out any gives the same word: only the last one is counted.
-    left_out = F.transform(
-        F.sequence(F.lit(0), last - 1),
-        lambda i: F.struct(
-            F.col("ahead")[i].alias("p"),
-            F.col("behind")[last - 1 - i].alias("s"),
-            F.lit(True).alias("longer"),
-            (~F.get("letters", i).eqNullSafe(F.get("letters", i + 1))).cast("long").alias("counts"),
-        ),
+    last_of_equal = ~F.get("letters", i).eqNullSafe(F.get("letters", i + 1))
+    pairs = steps.select(
+        "place",
+        "rarity",
+        F.col("ahead")[i].alias("p"),
+        F.col("behind")[last - i - odd].alias("s"),
+        (odd == 1).alias("longer"),
+        ((odd == 1) & last_of_equal).cast("long").alias("counts"),
     )
-    between = F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.struct(
-            F.col("ahead")[i].alias("p"), F.col("behind")[last - i].alias("s"), F.lit(False).alias("longer"), F.lit(0).cast("long").alias("counts")
-        ),
-    )
-    words = ordered.filter("word != ''").select("place", letters.alias("letters"), (-F.col("n")).alias("rarity")).join(nodes, "place")
-    pairs = words.select("place", "rarity", F.inline(F.concat(left_out, between)))
+    # Most pairs hold a single word. They go before words are gathered, which costs far more than counting them.
+    shared = pairs.withColumn("size", F.count("*").over(Window.partitionBy("p", "s"))).filter("size > 1")
     member = F.struct("rarity", "place", "longer", "counts")
-    met = pairs.groupBy("p", "s").agg(F.array_sort(F.collect_list(member)).alias("met")).filter(F.size("met") > 1)
+    met = shared.groupBy("p", "s").agg(F.array_sort(F.collect_list(member)).alias("met"))
     longer = F.size(F.filter("met", lambda m: m["longer"]))
     shorter = F.size("met") - longer
     near = F.when(F.col("m.longer"), longer - 1 + shorter * F.col("m.counts")).otherwise(

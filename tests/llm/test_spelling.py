@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from clusterflow.llm.spelling import spelling_variants, word_counts
+from clusterflow.llm.spelling import near_words, sorted_by, spelling_variants, word_counts
 
 
 def near(a: str, b: str) -> bool:
@@ -47,3 +47,16 @@ def test_words_are_counted_over_whole_texts(spark):
 
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([], "word string, n long")).count() == 0
+
+
+def test_single_letters_and_an_empty_word(spark):
+    counts = [("", 50), ("a", 9), ("é", 4), ("aa", 30)]
+    got = {tuple(r) for r in spelling_variants(spark.createDataFrame(counts, "word string, n long")).collect()}
+    assert got == {("", None, "", 50, 0, None), ("a", "aa", "aa", 9, 2, 30), ("é", "a", "aa", 4, 1, 9), ("aa", None, "aa", 30, 1, None)}
+
+
+def test_only_words_that_meet_are_gathered(spark):
+    ordered = sorted_by(spark.createDataFrame([("hello", 9), ("hallo", 3)], "word string, n long"), "word")
+    plan = near_words(ordered)._jdf.queryExecution().executedPlan().toString()
+    before_gathering = plan[plan.index("partial_collect_list") :].split("Exchange")[0]
+    assert "Window" in before_gathering and "Filter" in before_gathering
