Shuffle the token counts of toxicity training once

Symptom: op10_toxic_passages shuffles almost as much as it reads.
Evidence: On 0.51 GB it wrote 424 MB to shuffles, of which only 113 MB carried the token counts of the training texts. The rest was the same table grouped by token again, twice for the whole sample and twice for each of five folds left out.
Fix: The counts are kept as one row per token with a column for each fold and label. Leaving out a fold is then a sum of columns, without a shuffle.
Effect: at 0.6 GB of input CPU 442 -> 383 s, shuffle 0.35 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 54 -> 41 MB; at 6 GB of input CPU 1342 -> 1229 s, shuffle 0.39 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 24.19 -> 24.19 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 41 -> 38 MB; with hot keys, at 0.6 GB of input CPU 365 -> 278 s, shuffle 0.17 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 41 -> 39 MB.

@@ -204,15 +204,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = MA
                 each = Counter()
         yield from ((w, fold, n * toxic, n * (not toxic)) for (w, fold, toxic), n in each.items())
 
-    def summed(counts: DataFrame, *by: str) -> DataFrame:
-        return counts.groupBy("token", *by).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-
     counts = map_rows(texts, ["text", "label", "fold"], count, "token string, fold int, toxic long, clean long")
-    counts = materialize(summed(counts, "fold"))
-    every = leanings(summed(counts))
+    # With all folds of a token in one row, leaving one out takes no further shuffle.
+    sums = [F.sum(F.when(F.col("fold") == k, F.col(c)).otherwise(0)).alias(f"{c}_{k}") for k in range(FOLDS) for c in ("toxic", "clean")]
+    counts = materialize(counts.groupBy("token").agg(*sums))
+
+    def without(left_out: int | None = None) -> DataFrame:
+        toxic, clean = (sum(F.col(f"{c}_{k}") for k in range(FOLDS) if k != left_out) for c in ("toxic", "clean"))
+        return counts.select("token", toxic.alias("toxic"), clean.alias("clean")).filter("toxic + clean > 0")
+
+    every = leanings(without())
     if not any(x[0] > 0 for x in every.tokens.values()):
         return ToxicityModel({}, -0.01, 1.0, -4.0, 0.0)
-    others = [leanings(summed(counts.filter(F.col("fold") != k))) for k in range(FOLDS)]
+    others = [leanings(without(k)) for k in range(FOLDS)]
     shared = docs.sparkSession.sparkContext.broadcast([(x.tokens, [x.drift(least) for least in LEANINGS]) for x in others])
 
     def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
